@@ -424,8 +424,4 @@ EXPECTED_SQL = {
     "last_commit_by_name": LAST_COMMIT_BY_NAME_SQL,
     "last_commit_by_slug": LAST_COMMIT_BY_SLUG_SQL,
     "commit_by_id": COMMIT_BY_ID_SQL,
-    "stream_extract_commits": EXTRACT_COMMITS_SQL,
-    "stream_monthly_language_share": MONTHLY_LANGUAGE_SHARE_SQL,
-    "stream_last_commit_per_repo": LAST_COMMIT_PER_REPO_SQL,
-    "stream_repo_daily_commits": REPO_DAILY_COMMITS_SQL,
 }
