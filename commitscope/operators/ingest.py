@@ -14,19 +14,25 @@ from commitscope.functions import commits as C
 from commitscope.functions import pairs as P
 
 
-def parse_commits(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+LINE_KEYS = ("shard", "line_no")
+ACCEPTED_FIELDS = ("commit", "repo_name", "seconds", "ts", "date")
+
+
+def parse_commits(lines: DataFrame, carry: tuple[str, ...] = (), keys=LINE_KEYS) -> DataFrame:
     """``shard, line_no, commit, repo_name, seconds, ts, reason`` for every commit line.
 
     ``reason`` is ``bad_json`` for a line that is not a JSON object, ``no_repo``
     when the first repository name is missing or empty, ``no_time`` when the
-    committer time is unusable, and null for an accepted line.  Columns named
-    in ``carry`` (such as the raw ``value``) are passed through.
+    committer time is unusable, and null for an accepted line.  The ``keys``
+    columns and those named in ``carry`` (such as the raw ``value``) are passed
+    through; jobs that do not need line keys pass ``keys=()`` so the scan reads
+    the line text alone.
 
     The line scan is a generator and each nested parse its own projection
     step, so every parse runs once per line; the optimizer keeps such
     non-cheap columns apart instead of inlining them into every use.
     """
-    keys = ("shard", "line_no", *carry)
+    keys = (*keys, *carry)
     fields = lines.select(
         *keys, "value", C.top_fields(F.col("value")).alias("commit", "committer_json", "names_json")
     )
@@ -60,7 +66,7 @@ def parse_commits(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _fenced(parsed: DataFrame) -> DataFrame:
+def fence(parsed: DataFrame) -> DataFrame:
     """Pass rows through a one-element generator so later filters stay above the parse.
 
     A filter on parsed columns would otherwise be pushed below the projections
@@ -69,31 +75,36 @@ def _fenced(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
+def accepted_commits(lines: DataFrame, keys=LINE_KEYS, fields=ACCEPTED_FIELDS) -> DataFrame:
+    """``<keys>, <fields>`` of the accepted lines; fields from ``commit, repo_name,
+    seconds, ts, date``.
+
+    Only the requested columns pass the filter, so unneeded ones are pruned all
+    the way down to the scan.
+    """
+    parsed = parse_commits(lines, keys=keys)
+    raw = [c for c in ("commit", "repo_name") if c in fields]
+    fenced = fence(parsed.select(*keys, *raw, "seconds", "reason"))
+    derived = {
+        "commit": F.col("commit"),
+        "repo_name": F.col("repo_name"),
+        "seconds": F.col("seconds"),
+        "ts": F.timestamp_seconds(F.col("seconds")),
+        "date": C.utc_day(F.col("seconds")),
+    }
+    return fenced.where(F.col("reason").isNull()).select(
+        *keys, *[derived[f].alias(f) for f in fields]
+    )
+
+
 def ingest_commits(lines: DataFrame) -> DataFrame:
     """``shard, line_no, repo_name, ts, reason``: one row per line, rejects explained."""
     return parse_commits(lines).select("shard", "line_no", "repo_name", "ts", "reason")
 
 
-def accepted_commits(lines: DataFrame) -> DataFrame:
-    """``shard, line_no, commit, repo_name, seconds, ts, date`` of the accepted lines."""
-    return (
-        _fenced(parse_commits(lines))
-        .where(F.col("reason").isNull())
-        .select(
-            "shard",
-            "line_no",
-            "commit",
-            "repo_name",
-            "seconds",
-            "ts",
-            C.utc_day(F.col("seconds")).alias("date"),
-        )
-    )
-
-
 def rejected_commits(lines: DataFrame) -> DataFrame:
     """Quarantine rows: ``shard, line_no, reason, value`` of every rejected line."""
-    parsed = _fenced(parse_commits(lines, carry=("value",))).where(F.col("reason").isNotNull())
+    parsed = fence(parse_commits(lines, carry=("value",))).where(F.col("reason").isNotNull())
     return parsed.select("shard", "line_no", "reason", "value")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope import schemas
+from commitscope.functions.commits import utc_day
 from commitscope.functions.languages import REPORT_LANGUAGES
 from commitscope.operators import activity as A
 from commitscope.operators import ingest as I
@@ -22,8 +23,8 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return src.commit_lines(spark, root)
 
 
-def _accepted(spark: SparkSession, root: str) -> DataFrame:
-    return I.accepted_commits(_lines(spark, root))
+def _accepted(spark: SparkSession, root: str, fields=("repo_name", "ts", "date")) -> DataFrame:
+    return I.accepted_commits(_lines(spark, root), keys=(), fields=fields)
 
 
 def ingest_commits(spark: SparkSession, root: str) -> DataFrame:
@@ -55,10 +56,10 @@ def extract_commits(
     base = out or fresh_dir(spark, "extract_commits")
     lines = _lines(spark, root)
     parsed = I.parse_commits(lines, carry=("value",))
-    fenced = I._fenced(parsed)
+    fenced = I.fence(parsed)
     accepted = fenced.where(F.col("reason").isNull()).select(
         "shard", "line_no", "repo_name", "ts", "seconds",
-        I.C.utc_day(F.col("seconds")).alias("date"),
+        utc_day(F.col("seconds")).alias("date"),
     )
     table = accepted.select(
         "shard", "line_no", "repo_name", "ts", "date", F.trunc("date", "month").alias("month")
@@ -76,12 +77,13 @@ def extract_commits(
 def commits_with_language(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted commit with its repository's dominant language and size."""
     languages = L.dominant_languages(src.repo_languages(spark, root))
-    return A.commits_with_language(_accepted(spark, root), languages)
+    accepted = I.accepted_commits(_lines(spark, root), fields=("repo_name", "date"))
+    return A.commits_with_language(accepted, languages)
 
 
 def repo_daily_commits(spark: SparkSession, root: str) -> DataFrame:
     """Commits per repository and UTC day."""
-    return A.repo_daily_commits(_accepted(spark, root))
+    return A.repo_daily_commits(_accepted(spark, root, ("repo_name", "date")))
 
 
 def last_commit_per_repo(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +98,8 @@ def repo_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_commit_repos(spark: SparkSession, root: str) -> DataFrame:
     """Repositories with commits but no language record (dropped by the share reports)."""
-    return A.unmatched_commit_repos(_accepted(spark, root), src.repo_languages(spark, root))
+    accepted = _accepted(spark, root, ("repo_name",))
+    return A.unmatched_commit_repos(accepted, src.repo_languages(spark, root))
 
 
 def read_epoch_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -119,14 +122,14 @@ def read_dated_pairs(spark: SparkSession, root: str) -> DataFrame:
 def write_epoch_pairs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write accepted commits as ``(repo,seconds)`` text in ten files; return the lines read back."""
     path = out or fresh_dir(spark, "write_epoch_pairs")
-    write_text(I.epoch_pair_lines(_accepted(spark, root)), path, parts=10)
+    write_text(I.epoch_pair_lines(_accepted(spark, root, ("repo_name", "seconds"))), path, parts=10)
     return spark.read.text(path)
 
 
 def write_dated_pairs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write accepted commits as ``(repo,MM-dd-yyyy)`` text; return the lines read back."""
     path = out or fresh_dir(spark, "write_dated_pairs")
-    write_text(I.dated_pair_lines(_accepted(spark, root)), path)
+    write_text(I.dated_pair_lines(_accepted(spark, root, ("repo_name", "date"))), path)
     return spark.read.text(path)
 
 
@@ -143,7 +146,7 @@ def load_repo_daily_commits(spark: SparkSession, root: str, out: str | None = No
 def build_last_commit_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fold the accepted commits into the stored last-commit table as a new snapshot."""
     path = out or fresh_dir(spark, "build_last_commit_table")
-    days = _accepted(spark, root).select("repo_name", "date")
+    days = _accepted(spark, root, ("repo_name", "date"))
     snapshot = T.fold_last_commit(src.last_commit(spark, root), days)
     write_snapshot(snapshot.select("id", "repo_name", "date"), path)
     return spark.read.schema(schemas.LAST_COMMIT).parquet(path)
@@ -174,7 +177,9 @@ def fold_daily_batches(spark: SparkSession, root: str, out: str | None = None) -
         path = f"{base}/round-{k:06d}"
         if not _round_done(spark, path):
             batch = A.daily_language_activity(
-                I.accepted_commits(lines.where(F.col("shard") == name)), languages, REPORT_LANGUAGES
+                I.accepted_commits(lines.where(F.col("shard") == name), keys=(), fields=("repo_name", "date")),
+                languages,
+                REPORT_LANGUAGES,
             )
             merged = batch if running is None else running.unionByName(batch).groupBy(
                 "lang", "date"

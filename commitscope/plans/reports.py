@@ -30,9 +30,9 @@ from commitscope.sources import tables as src
 REPORT_ORDER = ("date", "lang")
 
 
-def _accepted(spark: SparkSession, root: str) -> DataFrame:
+def _accepted(spark: SparkSession, root: str, fields=("repo_name", "date")) -> DataFrame:
     use_utc(spark)
-    return I.accepted_commits(src.commit_lines(spark, root))
+    return I.accepted_commits(src.commit_lines(spark, root), keys=(), fields=fields)
 
 
 def _dominant(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +149,7 @@ def approx_active_repos_per_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_commits_per_month(spark: SparkSession, root: str) -> DataFrame:
     """Accepted lines and approximate distinct commits per month."""
-    return A.approx_distinct_commits(_accepted(spark, root))
+    return A.approx_distinct_commits(_accepted(spark, root, ("commit", "date")))
 
 
 def last_commit_share(latest: DataFrame, languages: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def last_commit_share(latest: DataFrame, languages: DataFrame) -> DataFrame:
 
 
 def last_commit_language_share_frame(spark: SparkSession, root: str) -> DataFrame:
-    latest = A.last_commit_per_repo(_accepted(spark, root))
+    latest = A.last_commit_per_repo(_accepted(spark, root, ("repo_name", "ts", "date")))
     return last_commit_share(latest, _first(spark, root))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope import schemas
+from commitscope.functions.commits import utc_day
 from commitscope.functions.languages import REPORT_LANGUAGES
 from commitscope.operators import activity as A
 from commitscope.operators import ingest as I
@@ -103,11 +104,11 @@ def stream_extract_commits(spark: SparkSession, landing: str, out: str, checkpoi
     use_utc(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = I._fenced(I.parse_commits(batch, carry=("value",))).persist()
+        parsed = I.fence(I.parse_commits(batch, carry=("value",))).persist()
         try:
             accepted = parsed.where(F.col("reason").isNull()).select(
                 "shard", "line_no", "repo_name", "ts",
-                I.C.utc_day(F.col("seconds")).alias("date"),
+                utc_day(F.col("seconds")).alias("date"),
             )
             write_snapshot(accepted, f"{out}/commits/batch={batch_id:012d}", mode="overwrite")
             rejected = parsed.where(F.col("reason").isNotNull()).select(
@@ -139,7 +140,9 @@ def stream_last_commit_per_repo(spark: SparkSession, landing: str, table: str, c
     backwards, so late lines cannot lower a repository's latest time.
     """
     use_utc(spark)
-    accepted = I.accepted_commits(commit_line_stream(spark, landing))
+    accepted = I.accepted_commits(
+        commit_line_stream(spark, landing), keys=(), fields=("repo_name", "ts", "date")
+    )
     latest = accepted.groupBy("repo_name").agg(F.max(F.struct("ts", "date")).alias("l")).select(
         "repo_name", F.col("l.ts").alias("ts"), F.col("l.date").alias("date")
     )
@@ -167,7 +170,8 @@ def stream_repo_daily_commits(spark: SparkSession, landing: str, table: str, che
     ``repo_name`` and ``date``.
     """
     use_utc(spark)
-    counts = A.repo_daily_commits(I.accepted_commits(commit_line_stream(spark, landing)))
+    accepted = I.accepted_commits(commit_line_stream(spark, landing), keys=(), fields=("repo_name", "date"))
+    counts = A.repo_daily_commits(accepted)
     schema = "repo_name string, date date, commits bigint"
 
     def merge(changed: DataFrame, batch_id: int) -> None:
@@ -197,7 +201,8 @@ def stream_monthly_language_activity(
     stream = commit_line_stream(spark, landing)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        activity = A.monthly_language_activity(I.accepted_commits(batch), languages, keep)
+        accepted = I.accepted_commits(batch, keys=(), fields=("repo_name", "date"))
+        activity = A.monthly_language_activity(accepted, languages, keep)
         previous = previous_version(spark, table, MONTHLY_ACTIVITY, batch_id)
         merged = previous.unionByName(activity.select("date", "lang", "bytes", "per_lang")).groupBy(
             "date", "lang"
