@@ -6,12 +6,14 @@ the first entry of ``repo_name`` and ``committer.date``.  The date is usually
 object, sometimes the text ``yyyy-MM-dd HH:mm:ss UTC``; anything else has no
 usable time.
 
-The line is scanned once with ``json_tuple``, which streams over the tokens and
-hands back the three top-level fields as text (objects and arrays as their raw
-JSON), so a field of an unexpected JSON type never spoils the rest of the
-record.  Small follow-up parses read the nested values.  A line that is not a
-well-formed JSON object yields no fields; only for such lines is the whole
-text checked again, to tell an object without these fields from broken JSON.
+The line is parsed once with a narrow schema: ``commit`` and ``repo_name`` as
+text (an array comes back as its raw JSON) and ``committer.date`` as text (an
+object comes back as its raw JSON).  Spark keeps the other fields of a record
+when one field has an unexpected JSON type, so a bad field never spoils the
+rest.  One small follow-up parse reads the seconds of a date object, another
+the repository names.  A line that is not a well-formed JSON object yields no
+fields; only for such lines is the whole text checked again, to tell an
+object without these fields from broken JSON.
 """
 
 from __future__ import annotations
@@ -35,22 +37,30 @@ NO_TIME = "no_time"
 TEXT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 TEXT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss z"
 
-TOP_FIELDS = ("commit", "committer", "repo_name")
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("commit", T.StringType()),
+        T.StructField(
+            "committer", T.StructType([T.StructField("date", T.StringType())])
+        ),
+        T.StructField("repo_name", T.StringType()),
+    ]
+)
 
 _NAMES_SCHEMA = T.ArrayType(T.StringType())
 
 
-def top_fields(value: Column) -> Column:
-    """Generator of the raw ``commit, committer, repo_name`` texts of a line."""
-    return F.json_tuple(value, *TOP_FIELDS)
+def parse_line(value: Column) -> Column:
+    """The line parsed with :data:`LINE_SCHEMA` (one pass over the text)."""
+    return F.from_json(value, LINE_SCHEMA)
 
 
-def is_object(value: Column, commit: Column, committer: Column, names: Column) -> Column:
+def is_object(value: Column, commit: Column, date: Column, names: Column) -> Column:
     """True when the line is a well-formed JSON object.
 
     Any field found proves it; the full-text check runs only when none is.
     """
-    found = commit.isNotNull() | committer.isNotNull() | names.isNotNull()
+    found = commit.isNotNull() | date.isNotNull() | names.isNotNull()
     return F.when(found, F.lit(True)).otherwise(F.json_object_keys(value).isNotNull())
 
 
@@ -70,11 +80,6 @@ def parse_names(names_json: Column) -> Column:
     return F.from_json(names_json, _NAMES_SCHEMA)
 
 
-def committer_date(committer_json: Column) -> Column:
-    """Raw text of ``committer.date`` (object text, or the string itself), or null."""
-    return F.when(committer_json.startswith("{"), F.get_json_object(committer_json, "$.date"))
-
-
 def bounded_seconds(seconds: Column) -> Column:
     """Integer seconds kept only inside the years 1-9999, else null."""
     return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds)

@@ -15,6 +15,22 @@ from commitscope.functions import pairs as P
 
 
 LINE_KEYS = ("shard", "line_no")
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when they arrive in fewer splits than cores.
+
+    Parsing is the costly step and runs where the lines are.  An input made of
+    a few unsplittable files (one Parquet row group, one gzip file) would parse
+    in a few tasks; a round-robin exchange of the raw lines spreads it.  Input
+    that already has enough splits, as any large input has, is left alone.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 ACCEPTED_FIELDS = ("commit", "repo_name", "seconds", "ts", "date")
 
 
@@ -28,23 +44,21 @@ def parse_commits(lines: DataFrame, carry: tuple[str, ...] = (), keys=LINE_KEYS)
     through; jobs that do not need line keys pass ``keys=()`` so the scan reads
     the line text alone.
 
-    The line scan is a generator and each nested parse its own projection
-    step, so every parse runs once per line; the optimizer keeps such
-    non-cheap columns apart instead of inlining them into every use.
+    Each parse is its own projection step, so every parse runs once per line;
+    the optimizer keeps such non-cheap columns apart instead of inlining them
+    into every use (see :func:`fence` for filters).
     """
     keys = (*keys, *carry)
-    fields = lines.select(
-        *keys, "value", C.top_fields(F.col("value")).alias("commit", "committer_json", "names_json")
-    )
-    nested = fields.select(
+    line = spread(lines).select(*keys, "value", C.parse_line(F.col("value")).alias("j"))
+    nested = line.select(
         *keys,
         C.is_object(
-            F.col("value"), F.col("commit"), F.col("committer_json"), F.col("names_json")
+            F.col("value"), F.col("j.commit"), F.col("j.committer.date"), F.col("j.repo_name")
         ).alias("is_object"),
-        "commit",
-        "names_json",
-        C.parse_names(F.col("names_json")).alias("names"),
-        C.committer_date(F.col("committer_json")).alias("date_json"),
+        F.col("j.commit").alias("commit"),
+        F.col("j.repo_name").alias("names_json"),
+        C.parse_names(F.col("j.repo_name")).alias("names"),
+        F.col("j.committer.date").alias("date_json"),
     )
     values = nested.select(
         *keys,

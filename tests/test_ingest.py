@@ -137,5 +137,5 @@ def test_pair_round_trip(spark):
 
 def test_parse_runs_once_per_line(spark):
     plan = I.accepted_commits(lines_frame(spark, LINES))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("json_tuple") == 1
+    assert plan.count("from_json(StructField(commit") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
