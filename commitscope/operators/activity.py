@@ -141,3 +141,23 @@ def approx_distinct_commits(accepted: DataFrame, rsd: float = 0.01) -> DataFrame
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("commit", rsd).alias("commits"),
     )
+
+
+def language_coverage(accepted: DataFrame, records: DataFrame) -> DataFrame:
+    """Per UTC month: accepted commits, commits whose repository has a language
+    record, and the matched percentage.
+
+    ``date, commits, matched, percent_matched``.  Shows how much of the
+    activity the share reports can see at all; commits are reduced per
+    repository and month before the (semi) join.
+    """
+    counts = commits_per_repo(accepted, month_start(F.col("date")))
+    known = records.select("repo_name").distinct().withColumn("_known", F.lit(True))
+    joined = counts.join(known, "repo_name", "left")
+    monthly = joined.groupBy("date").agg(
+        F.sum("commits").alias("commits"),
+        F.coalesce(F.sum(F.when(F.col("_known"), F.col("commits"))), F.lit(0)).cast("bigint").alias("matched"),
+    )
+    return monthly.withColumn(
+        "percent_matched", F.try_divide(F.col("matched").cast("double"), F.col("commits").cast("double")) * 100.0
+    )

@@ -174,3 +174,33 @@ def epoch_pair_lines(accepted: DataFrame) -> DataFrame:
 def dated_pair_lines(accepted: DataFrame) -> DataFrame:
     """``value`` = ``(repo,MM-dd-yyyy)`` for accepted commits."""
     return accepted.select(P.dated_pair(F.col("repo_name"), F.col("date")).alias("value"))
+
+
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """``shard, reason, lines``: rejected lines per shard and reason."""
+    parsed = fence(parse_commits(lines, keys=("shard",)).select("shard", "reason"))
+    return parsed.where(F.col("reason").isNotNull()).groupBy("shard", "reason").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+
+
+def duplicate_commits(accepted: DataFrame) -> DataFrame:
+    """Commits exported more than once: ``commit, lines, shards, repos``.
+
+    ``lines`` counts accepted lines carrying the commit id, ``shards`` the
+    distinct shards they sit in and ``repos`` the distinct first repository
+    names.  Counted per commit and shard first (combined map-side), so a commit
+    repeated many times never gathers its lines in one place.
+    """
+    per_shard = accepted.groupBy("commit", "shard").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("repo_name").alias("names")
+    )
+    return (
+        per_shard.groupBy("commit")
+        .agg(
+            F.sum("n").alias("lines"),
+            F.count(F.lit(1)).alias("shards"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("names")))).cast("bigint").alias("repos"),
+        )
+        .where(F.col("lines") > 1)
+    )

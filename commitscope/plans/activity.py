@@ -189,3 +189,20 @@ def fold_daily_batches(spark: SparkSession, root: str, out: str | None = None) -
     if running is None:
         return spark.createDataFrame([], schemas.DAILY_ACTIVITY)
     return running
+
+
+def reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected commit lines per shard and reason, for checking an export."""
+    return I.reject_reasons(_lines(spark, root))
+
+
+def duplicate_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Commit ids exported more than once, with their line, shard and repository counts."""
+    accepted = I.accepted_commits(_lines(spark, root), keys=("shard",), fields=("commit", "repo_name"))
+    return I.duplicate_commits(accepted.where(F.col("commit").isNotNull()))
+
+
+def language_coverage_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's accepted commits whose repository has a language record."""
+    accepted = _accepted(spark, root, ("repo_name", "date"))
+    return A.language_coverage(accepted, src.repo_languages(spark, root))

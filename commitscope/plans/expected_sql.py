@@ -374,6 +374,22 @@ LAST_COMMIT_BY_SLUG_SQL = LAST_COMMIT_BY_NAME_SQL
 
 COMMIT_BY_ID_SQL = "SELECT id, repo_name, date FROM last_commit WHERE id = 3"
 
+REJECT_REASONS_SQL = "WITH " + PARSED_COMMITS_CTE + """
+SELECT shard, reason, CAST(count(*) AS BIGINT) AS lines
+FROM parsed_commits WHERE reason IS NOT NULL GROUP BY shard, reason"""
+
+DUPLICATE_COMMITS_SQL = "WITH " + PARSED_COMMITS_CTE + """
+SELECT commit_id AS commit, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT shard) AS BIGINT) AS shards, CAST(count(DISTINCT repo_name) AS BIGINT) AS repos
+FROM accepted WHERE commit_id IS NOT NULL GROUP BY commit_id HAVING count(*) > 1"""
+
+LANGUAGE_COVERAGE_PER_MONTH_SQL = "WITH " + PARSED_COMMITS_CTE + """
+SELECT CAST(date_trunc('month', date) AS DATE) AS date, CAST(count(*) AS BIGINT) AS commits,
+       CAST(count(*) FILTER (WHERE repo_name IN (SELECT repo_name FROM repo_languages)) AS BIGINT) AS matched,
+       (CAST(count(*) FILTER (WHERE repo_name IN (SELECT repo_name FROM repo_languages)) AS DOUBLE)
+        / CAST(count(*) AS DOUBLE)) * 100 AS percent_matched
+FROM accepted GROUP BY 1"""
+
 EXPECTED_SQL = {
     "commits_with_language": COMMITS_WITH_LANGUAGE_SQL,
     "daily_language_activity": DAILY_LANGUAGE_ACTIVITY_SQL,
@@ -424,4 +440,7 @@ EXPECTED_SQL = {
     "last_commit_by_name": LAST_COMMIT_BY_NAME_SQL,
     "last_commit_by_slug": LAST_COMMIT_BY_SLUG_SQL,
     "commit_by_id": COMMIT_BY_ID_SQL,
+    "reject_reasons": REJECT_REASONS_SQL,
+    "duplicate_commits": DUPLICATE_COMMITS_SQL,
+    "language_coverage_per_month": LANGUAGE_COVERAGE_PER_MONTH_SQL,
 }

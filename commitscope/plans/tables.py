@@ -187,3 +187,25 @@ def last_commit_by_slug(
 
 def commit_by_id(spark: SparkSession, root: str, row_id: int = 3) -> DataFrame:
     return Lk.commit_by_id(src.last_commit(spark, root), row_id)
+
+
+def write_langs_to_database(
+    spark: SparkSession, root: str, url: str, table: str = "langs", properties: dict | None = None
+) -> DataFrame:
+    """Append the ``langs`` table to a database table in batches and read it back."""
+    from commitscope.sinks.jdbc import append_table
+    from commitscope.sources.jdbc import read_table as read_jdbc
+
+    append_table(src.langs(spark, root), url, table, properties=properties)
+    return read_jdbc(spark, url, table, properties=properties)
+
+
+def read_last_commit_from_database(
+    spark: SparkSession, root: str, url: str, table: str = "last_commit", properties: dict | None = None
+) -> DataFrame:
+    """Store ``last_commit`` in a database table, then read it whole in parallel ranges of id."""
+    from commitscope.sinks.jdbc import append_table
+    from commitscope.sources.jdbc import read_table as read_jdbc
+
+    append_table(src.last_commit(spark, root), url, table, properties=properties)
+    return read_jdbc(spark, url, table, key="id", properties=properties)

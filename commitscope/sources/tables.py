@@ -60,3 +60,15 @@ def last_commit(spark: SparkSession, root: str) -> DataFrame:
 
 def row_edits(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "row_edits", ROW_EDITS)
+
+
+TABLES = (
+    "commit_lines", "repo_languages", "file_listing", "epoch_lines", "day_lines",
+    "langs", "last_commit", "row_edits",
+)
+
+
+def register_views(spark: SparkSession, root: str, names=TABLES) -> None:
+    """Register each input table of ``root`` as a temporary view for ``spark.sql``."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
