@@ -8,10 +8,14 @@ and restarted at any time:
 * output written by a micro-batch is keyed by the batch id and written with
   overwrite semantics, so a batch replayed after a failure replaces its own
   output instead of adding to it;
-* tables that are updated in place (latest commit, daily counts, the running
-  monthly aggregate) are kept as versioned snapshots ``v=<batch id>``; batch
-  ``n`` builds version ``n`` from the newest version below ``n``, so a replay
-  rebuilds the same version.
+* keyed tables that grow with the data (latest commit per repository, counts
+  per repository and day) are change logs: each micro-batch writes only the
+  keys it changed, under ``batch=<id>``, and readers take each key's row from
+  its newest batch (merge on read); :func:`compact_changes` folds the log into
+  a base snapshot;
+* the small running monthly aggregate is kept as versioned snapshots
+  ``v=<batch id>``; batch ``n`` builds version ``n`` from the newest version
+  below ``n``, so a replay rebuilds the same version.
 
 No watermark is used: late commits (old times in new shards) are never
 dropped, they update their own day and month.
@@ -35,8 +39,12 @@ LINE_SCHEMA = "shard string, line_no bigint, value string"
 VERSION_PREFIX = "v="
 
 
-def commit_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Stream of commit lines from shard files arriving under ``landing``."""
+def commit_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of commit lines from shard files arriving under ``landing``.
+
+    ``files_per_batch`` bounds the shard files per micro-batch (rate control);
+    by default a micro-batch takes every file that has arrived.
+    """
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -128,15 +136,63 @@ def read_stream_commits(spark: SparkSession, out: str) -> DataFrame:
     return table.select("shard", "line_no", "repo_name", "ts", "date")
 
 
+# Change logs ----------------------------------------------------------------
+
+BATCH_COLUMN = "batch"
+BASE_FOLDER = "base"
+
+
+def write_changes(changed: DataFrame, table: str, batch_id: int) -> None:
+    """Write the rows a micro-batch changed as its own part of a change log."""
+    write_snapshot(changed, f"{table}/{BATCH_COLUMN}={batch_id:012d}", mode="overwrite")
+
+
+def read_changes(spark: SparkSession, table: str, schema: str, keys) -> DataFrame:
+    """Current rows of a change log: for each key, the row of its newest batch.
+
+    A compacted base snapshot counts as batch -1.  Resolving the newest row is
+    an aggregation by key (``max_by``), combined map-side, with no window.
+    """
+    columns = [c.split()[0] for c in schema.split(", ")]
+    root, fs = _fs_path(spark, table)
+    parts = []
+    if fs.exists(root.suffix(f"/{BASE_FOLDER}/_SUCCESS")):
+        base = spark.read.schema(schema).parquet(f"{table}/{BASE_FOLDER}")
+        parts.append(base.withColumn(BATCH_COLUMN, F.lit(-1).cast("bigint")))
+    batches = [
+        status.getPath().toString()
+        for status in (fs.listStatus(root) if fs.exists(root) else [])
+        if status.getPath().getName().startswith(f"{BATCH_COLUMN}=")
+    ]
+    if batches:
+        log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").option("basePath", table).parquet(*batches)
+        parts.append(log.select(*columns, BATCH_COLUMN))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    values = [c for c in columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_changes(spark: SparkSession, table: str, schema: str, keys, out: str) -> None:
+    """Write the current rows of a change log as a new base snapshot at ``out``."""
+    write_snapshot(read_changes(spark, table, schema, keys), out)
+
+
 # Latest commit per repository ------------------------------------------------
 
+LATEST = "repo_name string, ts timestamp, date date"
+
 
 def stream_last_commit_per_repo(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
     """Maintain ``repo_name, ts, date`` (latest commit per repository) as shards arrive.
 
     A streaming max per repository keeps the running latest time in the state
     store; each micro-batch receives only the repositories it changed and
-    upserts them into a new version of the table.  A maximum never moves
+    upserts them into the table's change log.  A maximum never moves
     backwards, so late lines cannot lower a repository's latest time.
     """
     use_utc(spark)
@@ -146,41 +202,41 @@ def stream_last_commit_per_repo(spark: SparkSession, landing: str, table: str, c
     latest = accepted.groupBy("repo_name").agg(F.max(F.struct("ts", "date")).alias("l")).select(
         "repo_name", F.col("l.ts").alias("ts"), F.col("l.date").alias("date")
     )
-    schema = "repo_name string, ts timestamp, date date"
+    writer = latest.writeStream.outputMode("update").foreachBatch(
+        lambda changed, batch_id: write_changes(changed, table, batch_id)
+    )
+    _run(writer, checkpoint, "last_commit_per_repo")
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        previous = previous_version(spark, table, schema, batch_id)
-        merged = previous.join(changed.select("repo_name"), "repo_name", "left_anti").unionByName(
-            changed
-        )
-        write_snapshot(merged, version_path(table, batch_id), mode="overwrite")
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(upsert)
-    _run(writer, checkpoint, "last_commit_per_repo")
+def read_last_commit_table(spark: SparkSession, table: str) -> DataFrame:
+    """The latest-commit table maintained by :func:`stream_last_commit_per_repo`."""
+    return read_changes(spark, table, LATEST, ("repo_name",))
 
 
 # Daily counts per repository --------------------------------------------------
 
+DAILY = "repo_name string, date date, commits bigint"
+
 
 def stream_repo_daily_commits(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
     """Maintain ``repo_name, date, commits`` as shards arrive, late commits included.
 
     The running count per repository and day lives in the state store; each
-    micro-batch merges the changed counts into a new version of the table by
-    ``repo_name`` and ``date``.
+    micro-batch merges the changed counts into the table by ``repo_name`` and
+    ``date`` through the change log.
     """
     use_utc(spark)
     accepted = I.accepted_commits(commit_line_stream(spark, landing), keys=(), fields=("repo_name", "date"))
     counts = A.repo_daily_commits(accepted)
-    schema = "repo_name string, date date, commits bigint"
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        lambda changed, batch_id: write_changes(changed, table, batch_id)
+    )
+    _run(writer, checkpoint, "repo_daily_commits")
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        previous = previous_version(spark, table, schema, batch_id)
-        kept = previous.join(changed.select("repo_name", "date"), ["repo_name", "date"], "left_anti")
-        write_snapshot(kept.unionByName(changed), version_path(table, batch_id), mode="overwrite")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge)
-    _run(writer, checkpoint, "repo_daily_commits")
+def read_repo_daily_table(spark: SparkSession, table: str) -> DataFrame:
+    """The daily-count table maintained by :func:`stream_repo_daily_commits`."""
+    return read_changes(spark, table, DAILY, ("repo_name", "date"))
 
 
 # Monthly language share --------------------------------------------------------

@@ -57,11 +57,13 @@ def test_latest_and_daily_streams(spark, scratch_dir):
         jobs.stream_last_commit_per_repo(spark, landing, f"{scratch_dir}/latest", f"{scratch_dir}/c1")
         jobs.stream_repo_daily_commits(spark, landing, f"{scratch_dir}/daily", f"{scratch_dir}/c2")
     accepted = I.accepted_commits(all_lines(spark))
-    latest = jobs.current_version(spark, f"{scratch_dir}/latest", "repo_name string, ts timestamp, date date")
+    latest = jobs.read_last_commit_table(spark, f"{scratch_dir}/latest")
     assert canonical(latest.collect()) == canonical(A.last_commit_per_repo(accepted).collect())
     assert {r.repo_name: r.ts for r in latest.collect()}["a/one"] == dt.datetime(2016, 3, 1)
-    daily = jobs.current_version(spark, f"{scratch_dir}/daily", "repo_name string, date date, commits bigint")
+    daily = jobs.read_repo_daily_table(spark, f"{scratch_dir}/daily")
     assert canonical(daily.collect()) == canonical(A.repo_daily_commits(accepted).collect())
+    jobs.compact_changes(spark, f"{scratch_dir}/daily", jobs.DAILY, ("repo_name", "date"), f"{scratch_dir}/daily/base")
+    assert canonical(jobs.read_repo_daily_table(spark, f"{scratch_dir}/daily").collect()) == canonical(daily.collect())
 
 
 def test_monthly_share_stream(spark, scratch_dir):
