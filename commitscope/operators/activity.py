@@ -161,3 +161,26 @@ def language_coverage(accepted: DataFrame, records: DataFrame) -> DataFrame:
     return monthly.withColumn(
         "percent_matched", F.try_divide(F.col("matched").cast("double"), F.col("commits").cast("double")) * 100.0
     )
+
+
+def merge_daily_aggregates(running: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Fold a batch of ``lang, date, bytes, per_lang`` into a running table.
+
+    With no running table the batch is returned.  Rows are added by language
+    and day; replaying a batch would count it twice, so callers store each
+    round and never fold a stored round again.
+    """
+    batch = batch.select("lang", "date", "bytes", "per_lang")
+    if running is None:
+        return batch
+    return (
+        running.select("lang", "date", "bytes", "per_lang")
+        .unionByName(batch)
+        .groupBy("lang", "date")
+        .agg(F.sum("bytes").alias("bytes"), F.sum("per_lang").alias("per_lang"))
+    )
+
+
+def month_label(date: Column) -> Column:
+    """Three-letter English month label (``Jan`` ... ``Dec``) of a date."""
+    return F.date_format(date, "MMM")

@@ -28,16 +28,25 @@ def monthly_share(activity: DataFrame) -> DataFrame:
     return share_of_month(activity).select("date", "lang", "bytes", "per_lang", "total", "percents")
 
 
-def rebase_share(report: DataFrame, keep) -> DataFrame:
+def rebase_share(report: DataFrame, keep, denominator: str = "commits") -> DataFrame:
     """Keep some languages of a share report and recompute totals over the kept rows.
 
-    ``date, lang, bytes, per_lang, total, percent``: ``total`` is the kept rows'
-    per_lang sum of the month, so the kept shares of a month add up to 100.
+    ``date, lang, bytes, per_lang, total, percent``: with the default
+    ``denominator='commits'``, ``total`` is the kept rows' per_lang sum of the
+    month, so the kept shares of a month add up to 100.  ``'rows'`` uses the
+    number of kept rows of the month instead, as a literal row count would.
     """
     kept = report.where(F.col("lang").isin(list(keep))).select("date", "lang", "bytes", "per_lang")
-    return share_of_month(kept, name="percent").select(
-        "date", "lang", "bytes", "per_lang", "total", "percent"
-    )
+    if denominator == "rows":
+        total = F.count(F.lit(1)).over(Window.partitionBy("date"))
+        rebased = kept.withColumn("total", total).withColumn(
+            "percent", percent(F.col("per_lang"), F.col("total"))
+        )
+    elif denominator == "commits":
+        rebased = share_of_month(kept, name="percent")
+    else:
+        raise ValueError(f"denominator must be 'commits' or 'rows', not {denominator!r}")
+    return rebased.select("date", "lang", "bytes", "per_lang", "total", "percent")
 
 
 def rank_in_month(report: DataFrame) -> DataFrame:

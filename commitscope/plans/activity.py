@@ -170,21 +170,22 @@ def fold_daily_batches(spark: SparkSession, root: str, out: str | None = None) -
     """
     base = out or fresh_dir(spark, "fold_daily_batches")
     lines = _lines(spark, root)
-    languages = L.dominant_languages(src.repo_languages(spark, root))
+    languages_path = f"{base}/languages"
+    if not _round_done(spark, languages_path):
+        dominant = L.dominant_languages(src.repo_languages(spark, root))
+        kept = dominant.where(F.col("lang").isin(list(REPORT_LANGUAGES)))
+        write_snapshot(kept, languages_path, mode="overwrite")
+    languages = spark.read.parquet(languages_path)
     names = [r["shard"] for r in lines.select("shard").distinct().orderBy("shard").collect()]
     running = None
     for k, name in enumerate(names):
         path = f"{base}/round-{k:06d}"
         if not _round_done(spark, path):
-            batch = A.daily_language_activity(
-                I.accepted_commits(lines.where(F.col("shard") == name), keys=(), fields=("repo_name", "date")),
-                languages,
-                REPORT_LANGUAGES,
+            accepted = I.accepted_commits(
+                lines.where(F.col("shard") == name), keys=(), fields=("repo_name", "date")
             )
-            merged = batch if running is None else running.unionByName(batch).groupBy(
-                "lang", "date"
-            ).agg(F.sum("bytes").alias("bytes"), F.sum("per_lang").alias("per_lang"))
-            write_snapshot(merged.select("lang", "date", "bytes", "per_lang"), path, mode="overwrite")
+            batch = A.daily_language_activity(accepted, languages, REPORT_LANGUAGES)
+            write_snapshot(A.merge_daily_aggregates(running, batch), path, mode="overwrite")
         running = spark.read.schema(schemas.DAILY_ACTIVITY).parquet(path)
     if running is None:
         return spark.createDataFrame([], schemas.DAILY_ACTIVITY)

@@ -86,3 +86,9 @@ def test_forecast_extends_the_line(spark):
     got = {(r.lang, r.months_ahead): r.forecast_percents for r in S.share_forecast(monthly(spark, rows), 2).collect()}
     assert abs(got[("C", 1)] - 14.0) < 1e-9 and abs(got[("C", 2)] - 15.0) < 1e-9
     assert got[("Go", 1)] == 40.0
+
+
+def test_rebase_with_row_count_denominator(spark):
+    report = S.monthly_share(activity(spark, [(D(2016, 1, 1), "C", 1, 3), (D(2016, 1, 1), "Go", 1, 1)]))
+    got = {r.lang: (r.total, r.percent) for r in S.rebase_share(report, ("C", "Go"), denominator="rows").collect()}
+    assert got == {"C": (2, 150.0), "Go": (2, 50.0)}

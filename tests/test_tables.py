@@ -111,3 +111,20 @@ def test_fold_last_commit_any_split_and_replay(spark):
     assert key(second) == key(whole) == key(replay)
     ids = [r.id for r in whole.collect()]
     assert len(set(ids)) == len(ids) and min(ids) > 0
+
+
+def test_fold_daily_batches_resumes_without_double_counting(spark, sf001, scratch_dir):
+    from commitscope.plans import activity
+
+    out = f"{scratch_dir}/fold"
+    first = sorted(activity.fold_daily_batches(spark, sf001, out=out).collect())
+    again = sorted(activity.fold_daily_batches(spark, sf001, out=out).collect())
+    assert first == again
+    whole = activity.fold_daily_batches(spark, sf001)
+    assert sorted(whole.collect()) == first
+
+
+def test_helpers(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, None, D(2016, 1, 1)), (3, "c", D(2016, 1, 1))], LAST)
+    assert [r.id for r in T.drop_incomplete(df, ["repo_name", "date"]).collect()] == [3]
+    assert T.count_records(T.union_batches([df, df, df])).first()["records"] == 9
