@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from commitscope.operators import ingest as I
 from commitscope.operators import languages as L
 from commitscope.operators import tables as T
 from commitscope.session import fresh_dir, use_utc
-from commitscope.sinks.files import write_snapshot, write_text
+from commitscope.sinks.files import is_complete, write_snapshot, write_text
 from commitscope.sources import shards
 from commitscope.sources import tables as src
 
@@ -55,21 +58,33 @@ def extract_commits(
     """
     base = out or fresh_dir(spark, "extract_commits")
     lines = _lines(spark, root)
-    parsed = I.parse_commits(lines, carry=("value",))
-    fenced = I.fence(parsed)
-    accepted = fenced.where(F.col("reason").isNull()).select(
-        "shard", "line_no", "repo_name", "ts", "seconds",
-        utc_day(F.col("seconds")).alias("date"),
-    )
-    table = accepted.select(
-        "shard", "line_no", "repo_name", "ts", "date", F.trunc("date", "month").alias("month")
-    )
-    write_snapshot(table, f"{base}/commits", partition_by=("month",), mode="overwrite")
-    rejected = fenced.where(F.col("reason").isNotNull()).select("shard", "line_no", "reason", "value")
-    write_snapshot(rejected, f"{base}/quarantine", mode="overwrite")
-    if pairs:
-        write_text(I.epoch_pair_lines(accepted), f"{base}/epoch_pairs", parts=10)
-    return spark.read.parquet(f"{base}/commits").select(
+    parsed = I.fence(I.parse_commits(lines, carry=("value",)))
+    # Parse once for both outputs: keep the narrow parse (raw text only for
+    # rejected lines) on executors, memory first, then disk.
+    narrow = parsed.select(
+        "shard", "line_no", "repo_name", "ts", "seconds", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = narrow.where(F.col("reason").isNull()).select(
+            "shard", "line_no", "repo_name", "ts", "seconds", utc_day(F.col("seconds")).alias("date")
+        )
+        table = accepted.select(
+            "shard", "line_no", "repo_name", "ts", "date", F.trunc("date", "month").alias("month")
+        )
+        # Rebalance by month: adaptive execution cuts each month into pieces of
+        # the advisory size (and merges small ones), so a month becomes a few
+        # well-sized files however large it is, not one file per task.
+        write_snapshot(
+            table.hint("rebalance", "month"), f"{base}/commits", partition_by=("month",), mode="overwrite"
+        )
+        rejected = narrow.where(F.col("reason").isNotNull()).select("shard", "line_no", "reason", "value")
+        write_snapshot(rejected.hint("rebalance"), f"{base}/quarantine", mode="overwrite")
+        if pairs:
+            write_text(I.epoch_pair_lines(accepted), f"{base}/epoch_pairs", parts=10)
+    finally:
+        narrow.unpersist()
+    return spark.read.schema(f"{schemas.COMMITS}, month date").parquet(f"{base}/commits").select(
         "shard", "line_no", "repo_name", "ts", "date"
     )
 
@@ -152,39 +167,67 @@ def build_last_commit_table(spark: SparkSession, root: str, out: str | None = No
     return spark.read.schema(schemas.LAST_COMMIT).parquet(path)
 
 
-def _round_done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+PER_SHARD_ACTIVITY = "shard string, lang string, date date, bytes bigint, per_lang bigint"
+
+
+def _stored_batch_activity(spark: SparkSession, base: str) -> DataFrame | None:
+    """Per-shard aggregates stored by earlier (complete) runs, or None."""
+    folder = f"{base}/per_shard"
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    runs = [s.getPath().toString() for s in fs.listStatus(root) if is_complete(spark, s.getPath().toString())]
+    if not runs:
+        return None
+    return spark.read.schema(PER_SHARD_ACTIVITY).parquet(*runs)
 
 
 def fold_daily_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fold per-shard daily language aggregates into a running table, shard by shard.
 
-    Round ``k`` aggregates shard ``k`` alone (rows per report language and UTC
-    day), adds it to the running table of round ``k-1`` by language and day,
-    and stores the result under ``<out>/round-<k>``.  A restart with the same
-    ``out`` skips every round already stored, so no batch is counted twice.
-    The final table equals the same aggregate over all shards at once.
+    Each batch is one shard.  The aggregate of every shard not yet stored
+    (rows per report language and UTC day, for that shard alone) is computed
+    in one parallel pass grouped by shard and stored under ``<out>/per_shard``.
+    Round ``k`` then adds shard ``k``'s aggregate to the running table of round
+    ``k-1`` by language and day and stores it under ``<out>/round-<k>``.  A
+    restart with the same ``out`` reuses the stored aggregates and skips every
+    stored round, so no batch is counted twice; new shards are aggregated and
+    folded after the stored rounds.  The final table equals the same aggregate
+    over all shards at once.
     """
     base = out or fresh_dir(spark, "fold_daily_batches")
     lines = _lines(spark, root)
     languages_path = f"{base}/languages"
-    if not _round_done(spark, languages_path):
+    if not is_complete(spark, languages_path):
         dominant = L.dominant_languages(src.repo_languages(spark, root))
         kept = dominant.where(F.col("lang").isin(list(REPORT_LANGUAGES)))
         write_snapshot(kept, languages_path, mode="overwrite")
-    languages = spark.read.parquet(languages_path)
+    languages = spark.read.schema("repo_name string, lang string, bytes bigint").parquet(languages_path)
+
     names = [r["shard"] for r in lines.select("shard").distinct().orderBy("shard").collect()]
+    stored = _stored_batch_activity(spark, base)
+    covered = set() if stored is None else {
+        r["shard"] for r in stored.select("shard").distinct().collect()
+    }
+    missing = [n for n in names if n not in covered]
+    if missing:
+        accepted = I.accepted_commits(
+            lines.where(F.col("shard").isin(missing)), keys=("shard",), fields=("repo_name", "date")
+        )
+        counts = accepted.groupBy("shard", "repo_name", "date").agg(F.count(F.lit(1)).alias("commits"))
+        per_shard = counts.join(languages, "repo_name").groupBy("shard", "lang", "date").agg(
+            F.sum(F.col("commits") * F.col("bytes")).alias("bytes"), F.sum("commits").alias("per_lang")
+        )
+        run = f"{base}/per_shard/run-{uuid.uuid4().hex}"
+        write_snapshot(per_shard.select("shard", "lang", "date", "bytes", "per_lang"), run)
+        stored = _stored_batch_activity(spark, base)
+
     running = None
     for k, name in enumerate(names):
         path = f"{base}/round-{k:06d}"
-        if not _round_done(spark, path):
-            accepted = I.accepted_commits(
-                lines.where(F.col("shard") == name), keys=(), fields=("repo_name", "date")
-            )
-            batch = A.daily_language_activity(accepted, languages, REPORT_LANGUAGES)
+        if not is_complete(spark, path):
+            batch = stored.where(F.col("shard") == name).drop("shard")
             write_snapshot(A.merge_daily_aggregates(running, batch), path, mode="overwrite")
         running = spark.read.schema(schemas.DAILY_ACTIVITY).parquet(path)
     if running is None:

@@ -65,3 +65,10 @@ def write_snapshot(df: DataFrame, path: str, partition_by=None, mode: str = "err
 def create_empty_table(spark, schema, path: str) -> None:
     """Create an empty Parquet table with ``schema`` at a new ``path``."""
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+
+
+def is_complete(spark, path: str) -> bool:
+    """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

@@ -21,12 +21,27 @@ LAST_COMMIT = ("id", "repo_name", "date")
 ROW_EDITS = ("seq", "op", "id", "repo_name", "date")
 
 
+# Declared schemas of the input tables: reading with them skips schema
+# inference over the files' footers.
+SCHEMAS = {
+    "commit_lines": "shard string, line_no bigint, value string",
+    "repo_languages": "repo_name string, language array<struct<name: string, bytes: string>>",
+    "file_listing": "repo_name string, ref string, path string, mode bigint, id string",
+    "epoch_lines": "path string, value string",
+    "day_lines": "path string, value string",
+    "langs": "id bigint, repo_name string, lang string, bytes bigint",
+    "last_commit": "id bigint, repo_name string, date date",
+    "row_edits": "seq bigint, op string, id bigint, repo_name string, date date",
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
-    df = spark.read.parquet(table_path(root, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
 
