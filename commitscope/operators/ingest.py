@@ -151,10 +151,21 @@ def parse_epoch_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def epoch_pairs(lines: DataFrame) -> DataFrame:
-    """Accepted ``(repo,seconds)`` lines as ``repo_name, ts, date``; repeats kept."""
-    parsed = parse_epoch_pairs(lines).where(F.col("accepted"))
-    return parsed.select("repo_name", "ts", C.utc_day(F.col("seconds")).alias("date"))
+def epoch_pairs(lines: DataFrame, observation=None) -> DataFrame:
+    """Accepted ``(repo,seconds)`` lines as ``repo_name, ts, date``; repeats kept.
+
+    With an ``Observation``, the lines read and rejected are counted in the
+    same pass (``lines``, ``rejected``), available once an action has run.
+    """
+    parsed = parse_epoch_pairs(lines)
+    if observation is not None:
+        parsed = parsed.observe(
+            observation,
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(~F.col("accepted")).alias("rejected"),
+        )
+    accepted = parsed.where(F.col("accepted"))
+    return accepted.select("repo_name", "ts", C.utc_day(F.col("seconds")).alias("date"))
 
 
 def dated_pairs(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope import schemas
@@ -117,16 +117,16 @@ def unmatched_commit_repos(spark: SparkSession, root: str) -> DataFrame:
     return A.unmatched_commit_repos(accepted, src.repo_languages(spark, root))
 
 
-def read_epoch_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """``(repo,seconds)`` lines read back as ``repo_name, ts``."""
-    use_utc(spark)
-    return I.epoch_pairs(src.epoch_lines(spark, root)).select("repo_name", "ts")
-
+def read_epoch_pairs(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
+    """``(repo,seconds)`` lines read back as ``repo_name, ts``.
 
-def count_rejected_epoch_pairs(spark: SparkSession, root: str) -> int:
-    """Number of ``(repo,seconds)`` lines that do not parse."""
-    parsed = I.parse_epoch_pairs(src.epoch_lines(spark, root))
-    return parsed.where(~F.col("accepted")).count()
+    Rejected lines are counted while the lines are read: pass an
+    ``Observation`` to receive ``lines`` and ``rejected`` after the first
+    action on the result (a new one named ``epoch_pairs`` is used otherwise).
+    """
+    use_utc(spark)
+    observation = observation or Observation("epoch_pairs")
+    return I.epoch_pairs(src.epoch_lines(spark, root), observation).select("repo_name", "ts")
 
 
 def read_dated_pairs(spark: SparkSession, root: str) -> DataFrame:

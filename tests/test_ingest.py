@@ -139,3 +139,14 @@ def test_parse_runs_once_per_line(spark):
     plan = I.accepted_commits(lines_frame(spark, LINES))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(StructField(commit") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_epoch_pairs_count_rejects_in_the_same_pass(spark):
+    from pyspark.sql import Observation
+
+    values = ["(a/one,1451606400)", "(a/one,{})", "(a/one)", "", "(b/two,1451606400)"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    seen = Observation("pairs")
+    rows = I.epoch_pairs(df, seen).collect()
+    assert len(rows) == 2
+    assert seen.get == {"lines": 5, "rejected": 3}

@@ -15,6 +15,7 @@ def entries(*pairs):
     return [{"name": n, "bytes": b} for n, b in pairs]
 
 
+# Invented language records: ties, numeric-vs-text sizes, empty and null lists.
 ROWS = [
     ("a/one", entries(("C", "100"), ("Python", "900"))),
     ("a/two", entries(("Java", "500"), ("Rust", "500"))),

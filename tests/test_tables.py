@@ -21,6 +21,7 @@ def edits(spark, rows):
     return spark.createDataFrame(rows, EDITS)
 
 
+# Invented last_commit rows and pending edits (unknown ids, repeated deletes).
 BASE = [(1, "a/one", D(2016, 1, 1)), (2, "a/one", D(2016, 2, 1)), (3, "a/one", D(2016, 2, 1)),
         (4, "a/one", None), (5, "b/two", D(2015, 5, 5)), (7, "c/three", None)]
 EDIT_ROWS = [
