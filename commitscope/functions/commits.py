@@ -64,15 +64,35 @@ def is_object(value: Column, commit: Column, date: Column, names: Column) -> Col
     return F.when(found, F.lit(True)).otherwise(F.json_object_keys(value).isNotNull())
 
 
-def first_repo_name(names_json: Column, names: Column) -> Column:
+_REST = 1 << 30  # "to the end of the string" for substring
+
+
+def _json_string_body(text: Column, start: int) -> tuple[Column, Column]:
+    """The characters of a JSON string whose opening quote sits before ``start``.
+
+    Returns ``(body, exact)``: ``body`` runs to the next quote, and ``exact``
+    says it is the whole string value (a closing quote exists and the body has
+    no backslash, so no escape could hide or change a character).
+    """
+    rest = F.substring(text, start, _REST)
+    body = F.substring_index(rest, '"', 1)
+    exact = (F.instr(rest, '"') > 0) & ~body.contains("\\")
+    return body, exact
+
+
+def first_repo_name(names_json: Column) -> Column:
     """First element of the ``repo_name`` array when it is a non-empty string.
 
-    ``names_json`` is the raw JSON text of the field and ``names`` its parse as
-    an array of strings; an array whose first element is a JSON string is
-    re-serialised by Spark starting with ``["``.
+    ``names_json`` is the raw JSON text of the field as Spark re-serialises it
+    (compact, ``["a/one","z/fork"]``), so an array whose first element is a
+    string starts with ``["``.  The name is sliced out of the text; only a name
+    with an escape in it goes through a JSON parse of the array.
     """
-    first = F.get(names, 0)
-    return F.when(names_json.startswith('["') & (F.length(first) > 0), first)
+    is_string_first = names_json.startswith('["')
+    sliced, exact = _json_string_body(names_json, 3)
+    parsed = F.get(F.from_json(names_json, _NAMES_SCHEMA), 0)
+    first = F.when(is_string_first, F.when(exact, sliced).otherwise(parsed))
+    return F.when(F.length(first) > 0, first)
 
 
 def parse_names(names_json: Column) -> Column:
@@ -91,13 +111,34 @@ def text_to_seconds(text: Column) -> Column:
     return F.when(text.rlike(TEXT_TIME_REGEX), F.unix_seconds(parsed))
 
 
+_SECONDS_PREFIX = '{"seconds":'
+
+
+def object_seconds_text(date_json: Column) -> Column:
+    """Raw text of ``seconds`` in a date object (string value unquoted), or null.
+
+    The object text is Spark's compact re-serialisation, so the common shapes
+    ``{"seconds":"1451606400",...}`` and ``{"seconds":1451606400}`` are sliced
+    directly; any other shape (other key order, escapes) is read with a JSON
+    path, which gives the same value.
+    """
+    rest = F.substring(date_json, len(_SECONDS_PREFIX) + 1, _REST)
+    quoted, exact = _json_string_body(date_json, len(_SECONDS_PREFIX) + 2)
+    bare = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
+    leading = date_json.startswith(_SECONDS_PREFIX)
+    fast = F.when(rest.startswith('"'), F.when(exact, quoted)).otherwise(bare)
+    slow = F.get_json_object(date_json, "$.seconds")
+    can_slice = leading & (~rest.startswith('"') | exact)
+    return F.when(can_slice, fast).otherwise(slow)
+
+
 def date_seconds(date_json: Column) -> Column:
     """Committer time in epoch seconds from the raw ``date`` text, or null.
 
     Accepts an object with integer seconds (quoted or bare; nanos and other
     fields ignored) or UTC text, within the years 1-9999.
     """
-    from_object = F.get_json_object(date_json, "$.seconds").try_cast("bigint")
+    from_object = object_seconds_text(date_json).try_cast("bigint")
     seconds = F.when(date_json.startswith("{"), from_object).otherwise(text_to_seconds(date_json))
     return bounded_seconds(seconds)
 

@@ -57,14 +57,13 @@ def parse_commits(lines: DataFrame, carry: tuple[str, ...] = (), keys=LINE_KEYS)
         ).alias("is_object"),
         F.col("j.commit").alias("commit"),
         F.col("j.repo_name").alias("names_json"),
-        C.parse_names(F.col("j.repo_name")).alias("names"),
         F.col("j.committer.date").alias("date_json"),
     )
     values = nested.select(
         *keys,
         "is_object",
         "commit",
-        C.first_repo_name(F.col("names_json"), F.col("names")).alias("repo"),
+        C.first_repo_name(F.col("names_json")).alias("repo"),
         C.date_seconds(F.col("date_json")).alias("secs"),
     )
     return values.select(

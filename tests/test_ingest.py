@@ -150,3 +150,43 @@ def test_epoch_pairs_count_rejects_in_the_same_pass(spark):
     rows = I.epoch_pairs(df, seen).collect()
     assert len(rows) == 2
     assert seen.get == {"lines": 5, "rejected": 3}
+
+
+def test_sliced_fields_equal_json_paths(spark):
+    """The sliced repository name and seconds equal a full JSON read on every line."""
+    from tests.conftest import data_root
+    from commitscope.functions import commits as C
+
+    # Invented odd shapes: escapes, other key orders, bare and nested values.
+    extra = [
+        '{"commit":"e1","committer":{"date":{"nanos":"0","seconds":"1451606400"}},"repo_name":["a\\"q/b"]}',
+        '{"commit":"e2","committer":{"date":{"seconds":"14516\\u00306400"}},"repo_name":["a\\u002fb"]}',
+        '{"commit":"e3","committer":{"date":{"seconds":{"x":1}}},"repo_name":["x/y",1]}',
+        '{"commit":"e4","committer":{"date":{"seconds":null}},"repo_name":["\\u00e9t\\u00e9/r"]}',
+        '{"commit":"e5","committer":{"date":{"seconds":"1451606400"',
+        '{"commit":"e6","committer":{"date":{"seconds":1451606400,"nanos":5}},"repo_name":["ünï/cødé"]}',
+        '{"commit":"e7","committer":{"date":{"seconds":"14\\"51"}},"repo_name":["tab\\there/x"]}',
+    ]
+    lines = spark.read.parquet(f"{data_root()}/odd/commit_lines.parquet").select("value")
+    for folder in ("sf0.01",):
+        lines = lines.unionByName(spark.read.parquet(f"{data_root()}/{folder}/commit_lines.parquet").select("value"))
+    lines = lines.unionByName(spark.createDataFrame([(v,) for v in extra], "value string"))
+    j = lines.select(C.parse_line(F.col("value")).alias("j"))
+    compared = j.select(
+        C.first_repo_name(F.col("j.repo_name")).alias("fast_name"),
+        F.get(C.parse_names(F.col("j.repo_name")), 0).alias("json_name"),
+        F.col("j.repo_name").startswith('["').alias("string_first"),
+        C.object_seconds_text(F.col("j.committer.date")).alias("fast_seconds"),
+        F.get_json_object(F.col("j.committer.date"), "$.seconds").alias("json_seconds"),
+        F.col("j.committer.date").startswith("{").alias("is_object"),
+    )
+    bad_names = compared.where(
+        F.col("string_first")
+        & ~F.col("fast_name").eqNullSafe(F.when(F.length("json_name") > 0, F.col("json_name")))
+    )
+    assert bad_names.count() == 0
+    bad_seconds = compared.where(
+        F.col("is_object")
+        & ~F.col("fast_seconds").try_cast("bigint").eqNullSafe(F.col("json_seconds").try_cast("bigint"))
+    )
+    assert bad_seconds.count() == 0
