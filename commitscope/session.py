@@ -2,7 +2,9 @@
 
 Jobs that write snapshots, reports or checkpoints put them under the folder the
 cluster names in ``spark.checkpoint.dir``.  The folder is read from the running
-session; it is never replaced by a machine-local temporary folder here.
+session.  Only when a session names none is one set, under the session's own
+warehouse location (shared storage on a cluster), never a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
@@ -30,12 +32,11 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: jobs that write snapshots need a shared folder"
-    )
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_{WORK_SUBDIR}_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:

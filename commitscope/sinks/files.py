@@ -21,6 +21,9 @@ def stable(df: DataFrame) -> DataFrame:
     assignment).  A reliable checkpoint survives a lost executor, unlike a
     local one.
     """
+    from commitscope.session import shared_dir
+
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
