@@ -10,10 +10,10 @@ The line is parsed once with a narrow schema: ``commit`` and ``repo_name`` as
 text (an array comes back as its raw JSON) and ``committer.date`` as text (an
 object comes back as its raw JSON).  Spark keeps the other fields of a record
 when one field has an unexpected JSON type, so a bad field never spoils the
-rest.  One small follow-up parse reads the seconds of a date object, another
-the repository names.  A line that is not a well-formed JSON object yields no
-fields; only for such lines is the whole text checked again, to tell an
-object without these fields from broken JSON.
+rest.  The seconds of a date object and the first repository name are sliced
+from that raw JSON.  Lines that Spark flags as corrupt are checked again on
+their whole text, to tell an object with an oddly typed field from broken
+JSON (which Spark may have read part of before the break).
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ NO_TIME = "no_time"
 TEXT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 TEXT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss z"
 
+CORRUPT = "_corrupt_record"
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("commit", T.StringType()),
@@ -44,6 +46,7 @@ LINE_SCHEMA = T.StructType(
             "committer", T.StructType([T.StructField("date", T.StringType())])
         ),
         T.StructField("repo_name", T.StringType()),
+        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -51,17 +54,24 @@ _NAMES_SCHEMA = T.ArrayType(T.StringType())
 
 
 def parse_line(value: Column) -> Column:
-    """The line parsed with :data:`LINE_SCHEMA` (one pass over the text)."""
-    return F.from_json(value, LINE_SCHEMA)
+    """The line parsed with :data:`LINE_SCHEMA` (one pass over the text).
+
+    Spark flags a line in the corrupt-record field when the text is not valid
+    JSON, and also when a field has an unexpected type (keeping the fields it
+    could read).
+    """
+    return F.from_json(value, LINE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_object(value: Column, commit: Column, date: Column, names: Column) -> Column:
+def is_object(value: Column, parsed: Column) -> Column:
     """True when the line is a well-formed JSON object.
 
-    Any field found proves it; the full-text check runs only when none is.
+    An unflagged parse proves it.  A flagged line (broken text, or a valid
+    object with an oddly typed field) is checked again on its full text; only
+    such lines pay for the second read.
     """
-    found = commit.isNotNull() | date.isNotNull() | names.isNotNull()
-    return F.when(found, F.lit(True)).otherwise(F.json_object_keys(value).isNotNull())
+    flagged = parsed[CORRUPT].isNotNull()
+    return parsed.isNotNull() & (~flagged | F.json_object_keys(value).isNotNull())
 
 
 _REST = 1 << 30  # "to the end of the string" for substring

@@ -52,9 +52,7 @@ def parse_commits(lines: DataFrame, carry: tuple[str, ...] = (), keys=LINE_KEYS)
     line = spread(lines).select(*keys, "value", C.parse_line(F.col("value")).alias("j"))
     nested = line.select(
         *keys,
-        C.is_object(
-            F.col("value"), F.col("j.commit"), F.col("j.committer.date"), F.col("j.repo_name")
-        ).alias("is_object"),
+        C.is_object(F.col("value"), F.col("j")).alias("is_object"),
         F.col("j.commit").alias("commit"),
         F.col("j.repo_name").alias("names_json"),
         F.col("j.committer.date").alias("date_json"),

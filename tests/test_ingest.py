@@ -34,6 +34,8 @@ LINES = [
     '{"commit":"c13","committer":{"date":1451606400},"repo_name":["a/one"]}',
     '{"commit":"c14","committer":{"date":{"seconds":"-62135596800"}},"repo_name":["A/One"]}',
     '{"commit":"c15","committer":{"date":{"seconds":"1.5"}},"repo_name":["a/one"]}',
+    '{"commit":"c16","author":{"date":{"seconds":"1439898395"}},"committer":{"name":"X","tz_offset"',
+    '{"commit":"c17","committer":"x","repo_name":"a/one"}',
 ]
 
 EXPECTED = [
@@ -56,6 +58,8 @@ EXPECTED = [
     ("a/one", None, "no_time"),
     ("A/One", YEAR_ONE, None),
     ("a/one", None, "no_time"),
+    (None, None, "bad_json"),
+    (None, None, "no_repo"),
 ]
 
 
@@ -83,7 +87,7 @@ def test_accepted_days_are_utc(spark):
 def test_rejected_lines_keep_text(spark):
     rejected = I.rejected_commits(lines_frame(spark, LINES)).collect()
     assert len(rejected) == sum(1 for e in EXPECTED if e[2] is not None)
-    assert {r.value for r in rejected if r.reason == "bad_json"} == {LINES[10], "null", "", "[1, 2]"}
+    assert {r.value for r in rejected if r.reason == "bad_json"} == {LINES[10], LINES[19], "null", "", "[1, 2]"}
 
 
 def test_shard_counts_add_up(spark):
