@@ -27,6 +27,4 @@ REPO_LANGUAGES = T.StructType(
         T.StructField("language", T.ArrayType(LANGUAGE_ENTRY)),
     ]
 )
-FILE_LISTING_JSON = T.StructType(
-    [T.StructField("repo_name", T.StringType()), T.StructField("id", T.StringType())]
-)
+FILE_LISTING = "repo_name string, ref string, path string, mode bigint, id string"

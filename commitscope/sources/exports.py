@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commitscope import schemas
 
-FILE_LISTING_SCHEMA = "repo_name string, ref string, path string, mode bigint, id string"
-
-
 def read_language_export(spark: SparkSession, paths) -> DataFrame:
     """``repo_name, language`` records from JSON-lines files."""
     return spark.read.schema(schemas.REPO_LANGUAGES).json(paths)
@@ -20,7 +17,7 @@ def read_language_export(spark: SparkSession, paths) -> DataFrame:
 
 def read_file_listing_export(spark: SparkSession, paths) -> DataFrame:
     """``repo_name, ref, path, mode, id`` rows from JSON-lines files."""
-    return spark.read.schema(FILE_LISTING_SCHEMA).json(paths)
+    return spark.read.schema(schemas.FILE_LISTING).json(paths)
 
 
 def read_pair_text(spark: SparkSession, paths) -> DataFrame:
