@@ -13,24 +13,7 @@ from pyspark.sql import functions as F
 from commitscope.functions import commits as C
 from commitscope.functions import pairs as P
 
-
 LINE_KEYS = ("shard", "line_no")
-
-
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when they arrive in fewer splits than cores.
-
-    Parsing is the costly step and runs where the lines are.  An input made of
-    a few unsplittable files (one Parquet row group, one gzip file) would parse
-    in a few tasks; a round-robin exchange of the raw lines spreads it.  Input
-    that already has enough splits, as any large input has, is left alone.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
 ACCEPTED_FIELDS = ("commit", "repo_name", "seconds", "ts", "date")
 
 
@@ -49,7 +32,7 @@ def parse_commits(lines: DataFrame, carry: tuple[str, ...] = (), keys=LINE_KEYS)
     into every use (see :func:`fence` for filters).
     """
     keys = (*keys, *carry)
-    line = spread(lines).select(*keys, "value", C.parse_line(F.col("value")).alias("j"))
+    line = lines.select(*keys, "value", C.parse_line(F.col("value")).alias("j"))
     nested = line.select(
         *keys,
         C.is_object(F.col("value"), F.col("j")).alias("is_object"),

@@ -34,6 +34,7 @@ from commitscope.operators import ingest as I
 from commitscope.operators import share as S
 from commitscope.session import use_utc
 from commitscope.sinks.files import write_snapshot
+from commitscope.sources.tables import spread
 
 LINE_SCHEMA = "shard string, line_no bigint, value string"
 VERSION_PREFIX = "v="
@@ -112,7 +113,7 @@ def stream_extract_commits(spark: SparkSession, landing: str, out: str, checkpoi
     use_utc(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = I.fence(I.parse_commits(batch, carry=("value",))).persist()
+        parsed = I.fence(I.parse_commits(spread(batch), carry=("value",))).persist()
         try:
             accepted = parsed.where(F.col("reason").isNull()).select(
                 "shard", "line_no", "repo_name", "ts",
@@ -257,7 +258,7 @@ def stream_monthly_language_activity(
     stream = commit_line_stream(spark, landing)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        accepted = I.accepted_commits(batch, keys=(), fields=("repo_name", "date"))
+        accepted = I.accepted_commits(spread(batch), keys=(), fields=("repo_name", "date"))
         activity = A.monthly_language_activity(accepted, languages, keep)
         previous = previous_version(spark, table, MONTHLY_ACTIVITY, batch_id)
         merged = previous.unionByName(activity.select("date", "lang", "bytes", "per_lang")).groupBy(
