@@ -444,3 +444,41 @@ EXPECTED_SQL = {
     "duplicate_commits": DUPLICATE_COMMITS_SQL,
     "language_coverage_per_month": LANGUAGE_COVERAGE_PER_MONTH_SQL,
 }
+
+
+# Jobs that assign fresh ids: their rows without the new ids.  Tests compare
+# these and check the id rules separately.
+APPEND_WITH_IDS_ROWS_SQL = """
+SELECT repo_name, date FROM last_commit
+UNION ALL
+SELECT repo_name, date FROM row_edits WHERE op = 'insert'"""
+
+APPLY_ROW_EDITS_ROWS_SQL = """
+WITH latest AS (
+    SELECT id, arg_max(repo_name, seq) AS repo_name, arg_max(date, seq) AS date
+    FROM row_edits WHERE op = 'update' AND id IS NOT NULL GROUP BY id
+)
+SELECT CASE WHEN u.id IS NULL THEN t.repo_name ELSE u.repo_name END AS repo_name,
+       CASE WHEN u.id IS NULL THEN t.date ELSE u.date END AS date
+FROM last_commit t LEFT JOIN latest u ON u.id = t.id
+WHERE NOT EXISTS (SELECT 1 FROM row_edits d WHERE d.op = 'delete' AND d.id = t.id)
+UNION ALL
+SELECT repo_name, date FROM row_edits WHERE op = 'insert'"""
+
+LOAD_LANGUAGES_ROWS_SQL = "WITH " + FIRST_CTE + """
+SELECT repo_name, lang, bytes FROM langs
+UNION ALL
+SELECT repo_name, lang, bytes FROM first_lang WHERE bytes IS NOT NULL"""
+
+LOAD_FILE_IDS_ROWS_SQL = "SELECT repo_name, id AS fileid FROM file_listing WHERE id IS NOT NULL"
+
+LOAD_REPO_DAILY_COMMITS_ROWS_SQL = "WITH " + EPOCH_PAIRS_CTE + """
+SELECT repo_name, date, CAST(count(*) AS BIGINT) AS commits FROM epoch_accepted GROUP BY repo_name, date"""
+
+BUILD_LAST_COMMIT_TABLE_ROWS_SQL = "WITH " + PARSED_COMMITS_CTE + """,
+candidates AS (
+    SELECT repo_name, date FROM last_commit WHERE date IS NOT NULL
+    UNION ALL
+    SELECT repo_name, date FROM accepted
+)
+SELECT repo_name, max(date) AS date FROM candidates GROUP BY repo_name"""
