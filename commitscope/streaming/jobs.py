@@ -119,11 +119,13 @@ def stream_extract_commits(spark: SparkSession, landing: str, out: str, checkpoi
                 "shard", "line_no", "repo_name", "ts",
                 utc_day(F.col("seconds")).alias("date"),
             )
-            write_snapshot(accepted, f"{out}/commits/batch={batch_id:012d}", mode="overwrite")
+            batch_folder = f"batch={batch_id:012d}"
+            # Rebalance: files of the advisory size whatever the batch size.
+            write_snapshot(accepted.hint("rebalance"), f"{out}/commits/{batch_folder}", mode="overwrite")
             rejected = parsed.where(F.col("reason").isNotNull()).select(
                 "shard", "line_no", "reason", "value"
             )
-            write_snapshot(rejected, f"{out}/quarantine/batch={batch_id:012d}", mode="overwrite")
+            write_snapshot(rejected.hint("rebalance"), f"{out}/quarantine/{batch_folder}", mode="overwrite")
         finally:
             parsed.unpersist()
 
