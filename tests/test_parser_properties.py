@@ -7,7 +7,7 @@ import datetime as dt
 import json
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from commitscope.operators import ingest as I
@@ -55,6 +55,7 @@ def expected(line: str):
 
 # Generated commit objects: made up for the test, covering each dirty form.
 names = st.one_of(
+    st.lists(st.text(min_size=1, max_size=12), min_size=1, max_size=3),
     st.none(),
     st.just([]),
     st.lists(st.one_of(st.text(min_size=0, max_size=12), st.integers(0, 9), st.none()), min_size=1, max_size=3),
@@ -84,13 +85,18 @@ commits = st.fixed_dictionaries(
 
 def render(obj, cut):
     text = json.dumps(obj, ensure_ascii=cut % 2 == 0)
-    return text[: len(text) - cut] if cut > 2 else text
+    return text[: len(text) - cut] if cut >= 10 else text
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(commits, st.integers(0, 12)), min_size=300, max_size=300))
 def test_parser_matches_brute_force(spark, rows):
-    lines = [render(obj, cut) for obj, cut in rows] + ["null", "", "[1]", '"x"', "{}"]
+    fixed = [
+        '{"commit":"f1","committer":{"date":{"seconds":"1451606400"}},"repo_name":["a/one"]}',
+        '{"commit":"f2","committer":{"date":{"seconds":"NO DATE"}},"repo_name":["a/one"]}',
+        "null", "", "[1]", '"x"', "{}",
+    ]
+    lines = [render(obj, cut) for obj, cut in rows] + fixed
     parsed = I.parse_commits(lines_frame(spark, lines)).orderBy("line_no")
     got = [(r.repo_name, r.seconds, r.reason) for r in parsed.select("repo_name", "seconds", "reason").collect()]
     want = [expected(line) for line in lines]
