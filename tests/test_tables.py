@@ -129,3 +129,17 @@ def test_helpers(spark):
     df = spark.createDataFrame([(1, "a", None), (2, None, D(2016, 1, 1)), (3, "c", D(2016, 1, 1))], LAST)
     assert [r.id for r in T.drop_incomplete(df, ["repo_name", "date"]).collect()] == [3]
     assert T.count_records(T.union_batches([df, df, df])).first()["records"] == 9
+
+
+def test_extract_rerun_leaves_no_duplicates(spark, sf001, scratch_dir):
+    from commitscope.plans import activity
+
+    out = f"{scratch_dir}/extract"
+    first = sorted(activity.extract_commits(spark, sf001, out=out).collect())
+    second = sorted(activity.extract_commits(spark, sf001, out=out, pairs=True).collect())
+    assert first == second and len(first) > 0
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    lines = spark.read.parquet(f"{sf001}/commit_lines.parquet").count()
+    assert quarantine.count() + len(first) == lines
+    pairs = spark.read.text(f"{out}/epoch_pairs")
+    assert pairs.count() == len(first)
