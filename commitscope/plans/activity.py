@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -190,10 +191,12 @@ def fold_daily_batches(spark: SparkSession, root: str, out: str | None = None) -
     (rows per report language and UTC day, for that shard alone) is computed
     in one parallel pass grouped by shard and stored under ``<out>/per_shard``.
     Round ``k`` then adds shard ``k``'s aggregate to the running table of round
-    ``k-1`` by language and day and stores it under ``<out>/round-<k>``.  A
-    restart with the same ``out`` reuses the stored aggregates and skips every
+    ``k-1`` by language and day and stores it under ``<out>/round-<k>-<shard>``.
+    A restart with the same ``out`` reuses the stored aggregates and skips every
     stored round, so no batch is counted twice; new shards are aggregated and
-    folded after the stored rounds.  The final table equals the same aggregate
+    folded after them.  Because a round's folder names its position and its
+    shard, a shard that arrives late but sorts earlier starts a new chain of
+    rounds from its position instead of reusing rounds built without it.  The final table equals the same aggregate
     over all shards at once.
     """
     base = out or fresh_dir(spark, "fold_daily_batches")
@@ -225,7 +228,7 @@ def fold_daily_batches(spark: SparkSession, root: str, out: str | None = None) -
 
     running = None
     for k, name in enumerate(names):
-        path = f"{base}/round-{k:06d}"
+        path = f"{base}/round-{k:06d}-{re.sub(r'[^0-9A-Za-z]+', '_', name)}"
         if not is_complete(spark, path):
             batch = stored.where(F.col("shard") == name).drop("shard")
             write_snapshot(A.merge_daily_aggregates(running, batch), path, mode="overwrite")

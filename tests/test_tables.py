@@ -143,3 +143,23 @@ def test_extract_rerun_leaves_no_duplicates(spark, sf001, scratch_dir):
     assert quarantine.count() + len(first) == lines
     pairs = spark.read.text(f"{out}/epoch_pairs")
     assert pairs.count() == len(first)
+
+
+def test_fold_with_a_late_shard_that_sorts_earlier(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from commitscope.plans import activity
+
+    lines = spark.read.parquet(f"{sf001}/commit_lines.parquet")
+    names = sorted(r.shard for r in lines.select("shard").distinct().collect())
+    late = f"{scratch_dir}/late"
+    lines.where(F.col("shard") != names[0]).write.parquet(f"{late}/commit_lines.parquet")
+    for table in ("repo_languages",):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{late}/{table}.parquet")
+    out = f"{scratch_dir}/fold"
+    activity.fold_daily_batches(spark, late, out=out)
+    full = f"{scratch_dir}/full"
+    lines.write.parquet(f"{full}/commit_lines.parquet")
+    spark.read.parquet(f"{sf001}/repo_languages.parquet").write.parquet(f"{full}/repo_languages.parquet")
+    resumed = sorted(activity.fold_daily_batches(spark, full, out=out).collect())
+    assert resumed == sorted(activity.fold_daily_batches(spark, sf001).collect())
