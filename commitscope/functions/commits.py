@@ -162,3 +162,14 @@ def utc_day(seconds: Column) -> Column:
 def month_start(day: Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(day, "month")
+
+
+def month_start_of(year: Column, month: Column) -> Column:
+    """First day of a month given a year and a month as a number (1-12) or a
+    three-letter English label (``Jan`` ... ``Dec``); null when invalid."""
+    label = F.try_to_date(F.concat_ws("-", year.cast("string"), month.cast("string"), F.lit("01")), "yyyy-MMM-dd")
+    month_number = month.try_cast("int")
+    number = F.when(
+        month_number.between(1, 12), F.make_date(year.cast("int"), month_number, F.lit(1))
+    )
+    return F.when(month.cast("string").rlike("^[0-9]+$"), number).otherwise(label)

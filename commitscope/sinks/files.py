@@ -75,3 +75,25 @@ def is_complete(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def create_tables(spark, folder: str) -> dict:
+    """Create the empty base tables ``langs``, ``last_commit``, ``fileids`` and
+    ``all_commits_day`` under ``folder`` with their declared schemas.
+
+    Fails if any of them exists already; nothing is dropped.  Returns the
+    table paths by name.
+    """
+    from commitscope import schemas
+
+    tables = {
+        "langs": schemas.LANGS,
+        "last_commit": schemas.LAST_COMMIT,
+        "fileids": schemas.FILE_IDS,
+        "all_commits_day": schemas.REPO_DAILY_COMMITS,
+    }
+    paths = {}
+    for name, schema in tables.items():
+        paths[name] = f"{folder.rstrip('/')}/{name}"
+        create_empty_table(spark, schema, paths[name])
+    return paths

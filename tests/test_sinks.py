@@ -37,3 +37,24 @@ def test_text_in_ten_parts(spark, scratch_dir):
     files.write_text(df, path, parts=10)
     assert len(glob.glob(f"{path}/part-*")) == 10
     assert sorted(r.value for r in spark.read.text(path).collect()) == sorted(r.value for r in df.collect())
+
+
+def test_create_tables_makes_empty_declared_tables(spark, scratch_dir):
+    paths = files.create_tables(spark, f"{scratch_dir}/db")
+    assert set(paths) == {"langs", "last_commit", "fileids", "all_commits_day"}
+    last = spark.read.parquet(paths["last_commit"])
+    assert last.count() == 0 and [c for c, _ in last.dtypes] == ["id", "repo_name", "date"]
+    with pytest.raises(Exception):
+        files.create_tables(spark, f"{scratch_dir}/db")
+
+
+def test_month_start_from_number_or_label(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from commitscope.functions.commits import month_start_of
+
+    df = spark.createDataFrame([(2016, "2"), (2016, "Feb"), (2017, "12"), (2016, "Foo"), (2016, "13")], "y int, m string")
+    got = [r[0] for r in df.select(month_start_of(F.col("y"), F.col("m"))).collect()]
+    assert got == [dt.date(2016, 2, 1), dt.date(2016, 2, 1), dt.date(2017, 12, 1), None, None]
