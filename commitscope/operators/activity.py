@@ -217,3 +217,22 @@ def merge_daily_aggregates(running: DataFrame | None, batch: DataFrame) -> DataF
 def month_label(date: Column) -> Column:
     """Three-letter English month label (``Jan`` ... ``Dec``) of a date."""
     return F.date_format(date, "MMM")
+
+
+def yearly_language_activity(accepted: DataFrame, languages: DataFrame, keep=None) -> DataFrame:
+    """``year, lang, bytes, per_lang`` per UTC year and language (counts combined per repository first)."""
+    counts = commits_per_repo(accepted, F.year("date"), "year")
+    return language_activity(counts, languages, "year", keep).select("year", "lang", "bytes", "per_lang")
+
+
+def top_repositories(accepted: DataFrame, languages: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` repositories with most accepted commits: ``repo_name, commits, lang``.
+
+    ``lang`` is the repository's dominant language (the first such name when a
+    repository has several records, null without one).  Ties are broken by
+    name.  The list is the natural input of the salted per-commit join.
+    """
+    per_repo = accepted.groupBy("repo_name").agg(F.count(F.lit(1)).alias("commits"))
+    top = per_repo.orderBy(F.col("commits").desc(), F.col("repo_name")).limit(k)
+    named = languages.groupBy("repo_name").agg(F.min("lang").alias("lang"))
+    return top.join(named, "repo_name", "left").select("repo_name", "commits", "lang")

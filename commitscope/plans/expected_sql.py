@@ -390,6 +390,25 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS date, CAST(count(*) AS BIGINT)
         / CAST(count(*) AS DOUBLE)) * 100 AS percent_matched
 FROM accepted GROUP BY 1"""
 
+YEARLY_LANGUAGE_SHARE_SQL = "WITH " + PARSED_COMMITS_CTE + "," + DOMINANT_CTE + f""",
+per_lang AS (
+    SELECT CAST(year(a.date) AS INTEGER) AS year, d.lang, CAST(sum(d.bytes) AS BIGINT) AS bytes,
+           CAST(count(*) AS BIGINT) AS per_lang
+    FROM accepted a JOIN dominant d ON a.repo_name = d.repo_name
+    WHERE d.lang IN {REPORT_LANGUAGES_SQL}
+    GROUP BY 1, 2
+),
+year_totals AS (SELECT year, CAST(sum(per_lang) AS BIGINT) AS total FROM per_lang GROUP BY year)
+SELECT p.year, p.lang, p.bytes, p.per_lang, t.total,
+       (CAST(p.per_lang AS DOUBLE) / CAST(t.total AS DOUBLE)) * 100 AS percents
+FROM per_lang p JOIN year_totals t ON p.year = t.year"""
+
+TOP_REPOSITORIES_SQL = "WITH " + PARSED_COMMITS_CTE + "," + DOMINANT_CTE + """,
+per_repo AS (SELECT repo_name, CAST(count(*) AS BIGINT) AS commits FROM accepted GROUP BY repo_name),
+top AS (SELECT * FROM per_repo ORDER BY commits DESC, repo_name LIMIT 20),
+named AS (SELECT repo_name, min(lang) AS lang FROM dominant GROUP BY repo_name)
+SELECT t.repo_name, t.commits, n.lang FROM top t LEFT JOIN named n ON n.repo_name = t.repo_name"""
+
 EXPECTED_SQL = {
     "commits_with_language": COMMITS_WITH_LANGUAGE_SQL,
     "daily_language_activity": DAILY_LANGUAGE_ACTIVITY_SQL,
@@ -443,6 +462,8 @@ EXPECTED_SQL = {
     "reject_reasons": REJECT_REASONS_SQL,
     "duplicate_commits": DUPLICATE_COMMITS_SQL,
     "language_coverage_per_month": LANGUAGE_COVERAGE_PER_MONTH_SQL,
+    "yearly_language_share": YEARLY_LANGUAGE_SHARE_SQL,
+    "top_repositories": TOP_REPOSITORIES_SQL,
 }
 
 

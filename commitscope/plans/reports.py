@@ -180,3 +180,16 @@ def selected_language_share(spark: SparkSession, root: str, out: str | None = No
     """The last-commit share cut to nine languages, shares recomputed over the kept rows."""
     report = S.rebase_share(last_commit_language_share_frame(spark, root), SELECTED_LANGUAGES)
     return _deliver_export(spark, report, "selected_language_share", out, schemas.SELECTED_SHARE)
+
+
+def yearly_language_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each UTC year's share of commits among the ten report languages (dominant language)."""
+    activity = A.yearly_language_activity(_accepted(spark, root), _dominant(spark, root), REPORT_LANGUAGES)
+    return S.share_of_month(activity, period="year").select(
+        "year", "lang", "bytes", "per_lang", "total", "percents"
+    )
+
+
+def top_repositories(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The most active repositories by accepted commits, with their dominant language."""
+    return A.top_repositories(_accepted(spark, root, ("repo_name",)), _dominant(spark, root), k)
