@@ -83,6 +83,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     groups = maybe.groupBy("digest").agg(
         F.min(F.struct(*_order(F.col("id")), "row")).alias("first"), F.count("*").alias("group_size")
     )
+    groups = stored(groups, "text-groups")  # the join then has its own exchanges, whose large partitions Spark splits
     copies = maybe.join(groups, "digest").select(
         "id", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "digest"
     )
