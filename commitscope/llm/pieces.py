@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import filterfalse
 
 #: Unicode white space.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -13,7 +14,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: it; or white space.  The usual split patterns cut at least here: none lets a piece go
 #: on from a letter to a full stop, or after white space.
 CHUNK = re.compile(f" ?[{LETTERS}]+(?=[.,{SPACE}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED = 300_000
+CACHED = 400_000
 LONG = 200
 
 
@@ -37,7 +38,7 @@ class PieceCache(dict):
         if len(self) > self.limit:
             self.old = dict(self)
             self.clear()
-        new = [part for part in set(parts) if part not in self]
+        new = list(filterfalse(self.__contains__, set(parts)))
         known = {part: self.old[part] for part in new if part in self.old}
         self.update(known)
         missing = [part for part in new if part not in known]

@@ -56,8 +56,8 @@ def _splitters(rows: DataFrame, sizes: dict[int, tuple[int, int]], full: dict[in
 
 
 def _ranged(rows: DataFrame, ranges: int) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
-    """``rows`` with column ``range``, and bytes and rows of each range."""
-    rows, splitters = rows.withColumn("range", F.lit(0)), set()
+    """``rows``, all in range 0 at first, cut into ranges; and the bytes and rows of each."""
+    splitters: set[tuple] = set()
     for _ in range(ROUNDS):
         measured = rows.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
         sizes = {row["range"]: (row["bytes"], row["n"]) for row in measured}
@@ -86,6 +86,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
         F.struct(F.col(id_col).cast("long").alias("key"), F.monotonically_increasing_id().alias("row")).alias("at"),
         (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
+        F.lit(0).alias("range"),
     )
     placed, sizes = _ranged(stored(rows, "shard-rows"), shards * RANGES_PER_SHARD)
     emptiest, next_slot, dealt = [(0, shard) for shard in range(shards)], [0] * shards, []

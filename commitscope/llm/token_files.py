@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -96,7 +97,7 @@ class Packer:
 
     def _encode(self, texts: list[str]):
         for found in self.tokenizer.encode_batch(texts, add_special_tokens=False):
-            yield np.array(found.ids, self.dtype).tobytes()
+            yield array(self.dtype.char, found.ids).tobytes()
 
     def pack(self, text: str | None) -> bytes:
         return self.cache.joined(self.split(text or ""))
