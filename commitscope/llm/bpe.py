@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,7 +29,8 @@ from commitscope.llm.pieces import SPACE, PieceCache, chunks
 
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 400_000
+MAX_STATES = 220_000
+MAX_CHUNKS = 150_000
 DECODE_BLOCK = 65_536
 NOTHING = -1
 
@@ -166,11 +168,14 @@ class TextCoder:
 
     def __init__(self, ranks: str, split: str = SPLIT):
         self.transducer, self.split = Transducer(read_ranks(ranks)), regex.compile(split)
-        self.cache = PieceCache(lambda missing: map(self._encode_chunk, missing))
+        self.cache = PieceCache(lambda missing: map(self._encode_chunk, missing), MAX_CHUNKS)
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = [i for piece in self.split.findall(chunk) for i in self.transducer.encode(piece.encode())]
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        pieces = [chunk] if chunk.lstrip(" ").isalpha() else self.split.findall(chunk)
+        ids = array("I")
+        for piece in pieces:
+            ids.extend(self.transducer.encode(piece.encode()))
+        return ids.tobytes()
 
     def encode(self, text: str | None) -> bytes:
         return self.cache.joined(chunks(text or ""))
@@ -185,29 +190,44 @@ def _coder(ranks: str) -> TextCoder:
     return TextCoder(ranks)
 
 
-def coders(spark: SparkSession, ranks_path: str):
-    """Column functions ``encode(text) -> binary`` and ``decode(binary) -> text``.
-
-    Ids are packed as little-endian unsigned 32-bit integers; a null text encodes to none.
-    """
+def _broadcast_ranks(spark: SparkSession, ranks_path: str):
     with open(ranks_path) as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(file.read())
+
+
+def encode(docs: DataFrame, ranks_path: str, text: Column, name: str = "ids") -> DataFrame:
+    """Add the token ids of ``text``, packed as little-endian unsigned 32-bit integers."""
+    ranks = _broadcast_ranks(docs.sparkSession, ranks_path)
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    def of(texts: pd.Series) -> pd.Series:
         return pd.Series([_coder(ranks.value).encode(t) for t in texts], dtype=object)
 
+    return docs.withColumn(name, of(text))
+
+
+def decode(docs: DataFrame, ranks_path: str, ids: Column, name: str = "decoded") -> DataFrame:
+    """Add the text that packed ``ids`` stand for."""
+    ranks = _broadcast_ranks(docs.sparkSession, ranks_path)
+
     @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([_coder(ranks.value).decode(i) for i in ids], dtype=object)
+    def of(packed: pd.Series) -> pd.Series:
+        return pd.Series([_coder(ranks.value).decode(i) for i in packed], dtype=object)
+
+    return docs.withColumn(name, of(ids))
+
 
-    return encode, decode
+def round_trip(docs: DataFrame, ranks_path: str, text: Column, name: str = "coded") -> DataFrame:
+    """Add ``name`` with the ``ids`` of ``text`` and what they decode to, each text encoded once."""
+    ranks = _broadcast_ranks(docs.sparkSession, ranks_path)
 
+    @F.pandas_udf("ids binary, decoded string")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        coder = _coder(ranks.value)
+        packed = [coder.encode(t) for t in texts]
+        return pd.DataFrame({"ids": packed, "decoded": list(map(coder.decode, packed))})
 
-def round_trip(docs: DataFrame, ranks_path: str, text: Column) -> DataFrame:
-    """Add ``ids`` and ``decoded`` to ``docs``."""
-    encode, decode = coders(docs.sparkSession, ranks_path)
-    return docs.withColumn("ids", encode(text)).withColumn("decoded", decode("ids"))
+    return docs.withColumn(name, of(text))
 
 
 def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
@@ -216,7 +236,7 @@ def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = N
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return round_trip(docs, path, F.col("text")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -22,7 +22,7 @@ def chunks(text: str) -> list[str]:
     return CHUNK.findall(text)
 
 
-class PieceCache(dict):
+class PieceCache:
     """Encoded chunks, in two generations so that memory stays bounded.
 
     When the new generation is full it becomes the old one, and what was not used
@@ -30,21 +30,23 @@ class PieceCache(dict):
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = CACHED):
-        super().__init__()
-        self.encode, self.limit, self.old = encode, limit, {}
+        self.encode, self.limit = encode, limit
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def joined(self, parts: list[str]) -> bytes:
         """The encodings of ``parts``, one after the other."""
-        if len(self) > self.limit:
-            self.old = dict(self)
-            self.clear()
-        new = list(filterfalse(self.__contains__, set(parts)))
-        known = {part: self.old[part] for part in new if part in self.old}
-        self.update(known)
-        missing = [part for part in new if part not in known]
-        self.update(zip(missing, self.encode(missing)))
-        encoded = b"".join(map(self.__getitem__, parts))
+        if len(self.new) > self.limit:
+            self.old, self.new = self.new, {}
+        missing = []
+        for part in filterfalse(self.new.__contains__, set(parts)):
+            if part in self.old:
+                self.new[part] = self.old.pop(part)
+            else:
+                missing.append(part)
+        self.new.update(zip(missing, self.encode(missing)))
+        encoded = b"".join(map(self.new.__getitem__, parts))
         for part in missing:
             if len(part) > LONG:
-                del self[part]
+                del self.new[part]
         return encoded
