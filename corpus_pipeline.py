@@ -37,10 +37,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, with everything but the text kept beside them."""
-    encode, _ = bpe.coders(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
-    return docs.withColumn("text", encode("text")).withColumnRenamed("text", "token_ids").withColumn(
-        "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
-    )
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
+    coded = bpe.encode(docs.select(F.struct("*").alias("doc")), ranks, F.col("doc.text"), "token_ids")
+    beside = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("text", "token_ids", "n_tokens")]
+    return coded.select(*beside, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"))
 
 
 STAGES = [
