@@ -45,26 +45,21 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     return df.select(*columns) if columns else df
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    Parsing commit lines is the costly step and runs where the lines are read.
-    An input of a few unsplittable files (one Parquet row group, one gzip
-    file) would parse in a few tasks; a round-robin exchange of the raw lines
-    spreads it.  An input that already has enough splits, as any large input
-    has, is left alone.  Call it on a plain scan, where counting splits is
-    metadata only.
+SPREAD_SETTING = "spark.commitscope.inputPartitions"
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal raw lines to as many partitions as ``SPREAD_SETTING`` says; unset, leave them as read.
+
+    Parsing runs where the lines are read, so an input of a few unsplittable files
+    parses in a few tasks.  Setting this shuffles the whole lines first.
     """
-    if scan.isStreaming:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
-        return scan.repartition(cores)
-    return scan
+    partitions = int(lines.sparkSession.conf.get(SPREAD_SETTING, "0"))
+    return lines.repartition(partitions) if partitions else lines
 
 
 def commit_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The raw commit lines, spread over the cores when the scan has few splits."""
+    """The raw commit lines, dealt out anew only where ``SPREAD_SETTING`` asks for it."""
     return spread(read_table(spark, root, "commit_lines", COMMIT_LINES))
 
 
