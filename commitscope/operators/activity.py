@@ -124,8 +124,7 @@ def monthly_totals(accepted: DataFrame, languages: DataFrame, keep=None) -> Data
 
 def last_commit_per_repo(accepted: DataFrame) -> DataFrame:
     """``repo_name, ts, date``: each repository's latest committer time and its UTC day."""
-    latest = accepted.groupBy("repo_name").agg(F.max_by(F.struct("ts", "date"), "ts").alias("l"))
-    return latest.select("repo_name", F.col("l.ts").alias("ts"), F.col("l.date").alias("date"))
+    return accepted.groupBy("repo_name").agg(F.max("ts").alias("ts"), F.max("date").alias("date"))
 
 
 def repo_activity_summary(accepted: DataFrame) -> DataFrame:

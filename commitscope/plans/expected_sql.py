@@ -336,7 +336,7 @@ WHERE c.date IS NOT NULL GROUP BY c.date"""
 
 UPDATE_BY_ID_SQL = """
 WITH latest AS (
-    SELECT id, arg_max(repo_name, seq) AS repo_name, arg_max(date, seq) AS date
+    SELECT id, arg_max_null(repo_name, seq) AS repo_name, arg_max_null(date, seq) AS date
     FROM row_edits WHERE op = 'update' AND id IS NOT NULL GROUP BY id
 )
 SELECT t.id,
@@ -476,7 +476,7 @@ SELECT repo_name, date FROM row_edits WHERE op = 'insert'"""
 
 APPLY_ROW_EDITS_ROWS_SQL = """
 WITH latest AS (
-    SELECT id, arg_max(repo_name, seq) AS repo_name, arg_max(date, seq) AS date
+    SELECT id, arg_max_null(repo_name, seq) AS repo_name, arg_max_null(date, seq) AS date
     FROM row_edits WHERE op = 'update' AND id IS NOT NULL GROUP BY id
 )
 SELECT CASE WHEN u.id IS NULL THEN t.repo_name ELSE u.repo_name END AS repo_name,
