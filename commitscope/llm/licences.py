@@ -56,8 +56,8 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
     text = F.coalesce(F.col(text_col), F.lit(""))
     parts = F.concat(F.array(text), F.when(F.contains(text, F.lit("\n")), F.split(text, r"\R")).otherwise(F.array()))
     rows = docs.select(F.col(id_col).alias("id"), F.posexplode(parts).alias("part", "text"))
-    rows = rows.select("id", (F.col("part") == 0).alias("whole"), canonical(F.col("text")).alias("text")).where("text != ''")
-    found = rows.select("id", "whole", F.sha2("text", 256).alias("digest")).join(digests(licences), "digest")
+    rows = rows.select("id", (F.col("part") == 0).alias("whole"), F.sha2(canonical(F.col("text")), 256).alias("digest"))
+    found = rows.join(digests(licences), "digest")
     return found.groupBy("id", "licence").agg(F.max("whole").alias("whole"))
 
 
