@@ -6,21 +6,16 @@ the first entry of ``repo_name`` and ``committer.date``.  The date is usually
 object, sometimes the text ``yyyy-MM-dd HH:mm:ss UTC``; anything else has no
 usable time.
 
-The line is parsed once with a narrow schema: ``commit`` and ``repo_name`` as
-text (an array comes back as its raw JSON) and ``committer.date`` as text (an
-object comes back as its raw JSON).  Spark keeps the other fields of a record
-when one field has an unexpected JSON type, so a bad field never spoils the
-rest.  The seconds of a date object and the first repository name are sliced
-from that raw JSON.  Lines that Spark flags as corrupt are checked again on
-their whole text, to tell an object with an oddly typed field from broken
-JSON (which Spark may have read part of before the break).
+The line is parsed once, as the only element of an array: text around the object,
+or a second object on the line, then breaks the parse or gives a second element.
+The repository names and the date come back as variants, which keep apart a list
+or an object and a text that looks like one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z: the years 1-9999.
 MIN_EPOCH_SECONDS = -62135596800
@@ -37,79 +32,29 @@ NO_TIME = "no_time"
 TEXT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 TEXT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss z"
 
-CORRUPT = "_corrupt_record"
-
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("commit", T.StringType()),
-        T.StructField(
-            "committer", T.StructType([T.StructField("date", T.StringType())])
-        ),
-        T.StructField("repo_name", T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
-
-_NAMES_SCHEMA = T.ArrayType(T.StringType())
+LINE_SCHEMA = "line array<struct<commit: string, committer: struct<date: variant>, repo_name: variant>>"
 
 
 def parse_line(value: Column) -> Column:
-    """The line parsed with :data:`LINE_SCHEMA` (one pass over the text).
-
-    Spark flags a line in the corrupt-record field when the text is not valid
-    JSON, and also when a field has an unexpected type (keeping the fields it
-    could read).
-    """
-    return F.from_json(value, LINE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-
+    """The objects on the line (one pass over the text); null or empty for broken JSON.
 
-def is_object(value: Column, parsed: Column) -> Column:
-    """True when the line is a well-formed JSON object.
-
-    An unflagged parse proves it.  A flagged line (broken text, or a valid
-    object with an oddly typed field) is checked again on its full text; only
-    such lines pay for the second read.
+    A field of an unexpected type is null and leaves the others as they are.
     """
-    flagged = parsed[CORRUPT].isNotNull()
-    return parsed.isNotNull() & (~flagged | F.json_object_keys(value).isNotNull())
-
-
-_REST = 1 << 30  # "to the end of the string" for substring
-
-
-def _json_string_body(text: Column, start: int) -> tuple[Column, Column]:
-    """The characters of a JSON string whose opening quote sits before ``start``.
+    wrapped = F.concat(F.lit('{"line":['), value, F.lit("]}"))
+    return F.from_json(wrapped, LINE_SCHEMA, {"allowSingleQuotes": "false"})["line"]
 
-    Returns ``(body, exact)``: ``body`` runs to the next quote, and ``exact``
-    says it is the whole string value (a closing quote exists and the body has
-    no backslash, so no escape could hide or change a character).
-    """
-    rest = F.substring(text, start, _REST)
-    body = F.substring_index(rest, '"', 1)
-    exact = (F.instr(rest, '"') > 0) & ~body.contains("\\")
-    return body, exact
 
+def only_object(objects: Column) -> Column:
+    """The parsed line when it is one JSON object, else null."""
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
-def first_repo_name(names_json: Column) -> Column:
-    """First element of the ``repo_name`` array when it is a non-empty string.
 
-    ``names_json`` is the raw JSON text of the field as Spark re-serialises it
-    (compact, ``["a/one","z/fork"]``), so an array whose first element is a
-    string starts with ``["``.  The name is sliced out of the text; only a name
-    with an escape in it goes through a JSON parse of the array.
-    """
-    is_string_first = names_json.startswith('["')
-    sliced, exact = _json_string_body(names_json, 3)
-    parsed = F.get(F.from_json(names_json, _NAMES_SCHEMA), 0)
-    first = F.when(is_string_first, F.when(exact, sliced).otherwise(parsed))
+def first_repo_name(names: Column) -> Column:
+    """First element of the ``repo_name`` array when it is a non-empty string."""
+    first = F.when(F.to_json(names).startswith('["'), F.try_variant_get(names, "$[0]", "string"))
     return F.when(F.length(first) > 0, first)
 
 
-def parse_names(names_json: Column) -> Column:
-    """The raw ``repo_name`` text parsed as an array of strings."""
-    return F.from_json(names_json, _NAMES_SCHEMA)
-
-
 def bounded_seconds(seconds: Column) -> Column:
     """Integer seconds kept only inside the years 1-9999, else null."""
     return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds)
@@ -121,36 +66,15 @@ def text_to_seconds(text: Column) -> Column:
     return F.when(text.rlike(TEXT_TIME_REGEX), F.unix_seconds(parsed))
 
 
-_SECONDS_PREFIX = '{"seconds":'
-
-
-def object_seconds_text(date_json: Column) -> Column:
-    """Raw text of ``seconds`` in a date object (string value unquoted), or null.
-
-    The object text is Spark's compact re-serialisation, so the common shapes
-    ``{"seconds":"1451606400",...}`` and ``{"seconds":1451606400}`` are sliced
-    directly; any other shape (other key order, escapes) is read with a JSON
-    path, which gives the same value.
-    """
-    rest = F.substring(date_json, len(_SECONDS_PREFIX) + 1, _REST)
-    quoted, exact = _json_string_body(date_json, len(_SECONDS_PREFIX) + 2)
-    bare = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
-    leading = date_json.startswith(_SECONDS_PREFIX)
-    fast = F.when(rest.startswith('"'), F.when(exact, quoted)).otherwise(bare)
-    slow = F.get_json_object(date_json, "$.seconds")
-    can_slice = leading & (~rest.startswith('"') | exact)
-    return F.when(can_slice, fast).otherwise(slow)
-
-
-def date_seconds(date_json: Column) -> Column:
-    """Committer time in epoch seconds from the raw ``date`` text, or null.
+def date_seconds(date: Column) -> Column:
+    """Committer time in epoch seconds from the ``date`` field, or null.
 
     Accepts an object with integer seconds (quoted or bare; nanos and other
     fields ignored) or UTC text, within the years 1-9999.
     """
-    from_object = object_seconds_text(date_json).try_cast("bigint")
-    seconds = F.when(date_json.startswith("{"), from_object).otherwise(text_to_seconds(date_json))
-    return bounded_seconds(seconds)
+    from_object = F.try_variant_get(date, "$.seconds", "string").try_cast("bigint")
+    from_text = text_to_seconds(F.try_variant_get(date, "$", "string"))
+    return bounded_seconds(F.coalesce(from_object, from_text))
 
 
 def utc_day(seconds: Column) -> Column:

@@ -32,20 +32,14 @@ def parse_commits(lines: DataFrame, carry: tuple[str, ...] = (), keys=LINE_KEYS)
     into every use (see :func:`fence` for filters).
     """
     keys = (*keys, *carry)
-    line = lines.select(*keys, "value", C.parse_line(F.col("value")).alias("j"))
-    nested = line.select(
-        *keys,
-        C.is_object(F.col("value"), F.col("j")).alias("is_object"),
-        F.col("j.commit").alias("commit"),
-        F.col("j.repo_name").alias("names_json"),
-        F.col("j.committer.date").alias("date_json"),
-    )
+    line = lines.select(*keys, "value", C.parse_line(F.col("value")).alias("objects"))
+    nested = line.select(*keys, C.only_object(F.col("objects")).alias("j"))
     values = nested.select(
         *keys,
-        "is_object",
-        "commit",
-        C.first_repo_name(F.col("names_json")).alias("repo"),
-        C.date_seconds(F.col("date_json")).alias("secs"),
+        F.col("j").isNotNull().alias("is_object"),
+        F.col("j.commit").alias("commit"),
+        C.first_repo_name(F.col("j.repo_name")).alias("repo"),
+        C.date_seconds(F.col("j.committer.date")).alias("secs"),
     )
     return values.select(
         *keys,
@@ -180,18 +174,16 @@ def duplicate_commits(accepted: DataFrame) -> DataFrame:
 
     ``lines`` counts accepted lines carrying the commit id, ``shards`` the
     distinct shards they sit in and ``repos`` the distinct first repository
-    names.  Counted per commit and shard first (combined map-side), so a commit
-    repeated many times never gathers its lines in one place.
+    names.  Counted per commit, shard and name first, then per commit and name,
+    so a commit id shared by very many lines never gathers them in one place.
     """
-    per_shard = accepted.groupBy("commit", "shard").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set("repo_name").alias("names")
+    per_name = (
+        accepted.groupBy("commit", "shard", "repo_name").agg(F.count(F.lit(1)).alias("n"))
     )
-    return (
-        per_shard.groupBy("commit")
-        .agg(
-            F.sum("n").alias("lines"),
-            F.count(F.lit(1)).alias("shards"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("names")))).cast("bigint").alias("repos"),
-        )
-        .where(F.col("lines") > 1)
+    names = per_name.groupBy("commit", "repo_name").agg(F.sum("n").alias("n")).groupBy("commit").agg(
+        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("repos")
+    )
+    shards = per_name.groupBy("commit", "shard").agg(F.count(F.lit(1)).alias("n")).groupBy("commit").agg(
+        F.count(F.lit(1)).alias("shards")
     )
+    return names.where(F.col("lines") > 1).join(shards, "commit").select("commit", "lines", "shards", "repos")

@@ -13,6 +13,8 @@ from tests.helpers import lines_frame
 UTC0 = 1451606400
 YEAR_ONE = -62135596800
 
+GOOD = '{"commit":"c0","committer":{"date":{"seconds":"1451606400"}},"repo_name":["a/one"]}'
+
 # Invented commit lines covering each accepted and rejected form.
 LINES = [
     '{"commit":"c1","committer":{"date":{"seconds":"1451606400","nanos":"7"}},"repo_name":["a/one"]}',
@@ -36,6 +38,17 @@ LINES = [
     '{"commit":"c15","committer":{"date":{"seconds":"1.5"}},"repo_name":["a/one"]}',
     '{"commit":"c16","author":{"date":{"seconds":"1439898395"}},"committer":{"name":"X","tz_offset"',
     '{"commit":"c17","committer":"x","repo_name":"a/one"}',
+    GOOD + " trailing",
+    GOOD + GOOD,
+    GOOD + "," + GOOD,
+    GOOD + ',"y":{}',
+    GOOD.replace('"', "'"),
+    '{"committer":{"date":"{\\"seconds\\":\\"1451606400\\"}"},"repo_name":["a/one"]}',
+    '{"committer":{"date":{"seconds":"1451606400"}},"repo_name":"[\\"a/one\\"]"}',
+    '{"committer":{"date":{"seconds":"1451606400"}},"repo_name":[1,"a/one"]}',
+    '{"committer":{"date":{"seconds":1451606400.5}},"repo_name":["a/one"]}',
+    '{"committer":"x","repo_name":["a/one"],"message":"cut o',
+    "  " + GOOD + " ",
 ]
 
 EXPECTED = [
@@ -60,6 +73,13 @@ EXPECTED = [
     ("a/one", None, "no_time"),
     (None, None, "bad_json"),
     (None, None, "no_repo"),
+    *[(None, None, "bad_json")] * 5,
+    ("a/one", None, "no_time"),
+    (None, UTC0, "no_repo"),
+    (None, UTC0, "no_repo"),
+    ("a/one", None, "no_time"),
+    (None, None, "bad_json"),
+    ("a/one", UTC0, None),
 ]
 
 
@@ -87,7 +107,9 @@ def test_accepted_days_are_utc(spark):
 def test_rejected_lines_keep_text(spark):
     rejected = I.rejected_commits(lines_frame(spark, LINES)).collect()
     assert len(rejected) == sum(1 for e in EXPECTED if e[2] is not None)
-    assert {r.value for r in rejected if r.reason == "bad_json"} == {LINES[10], LINES[19], "null", "", "[1, 2]"}
+    assert {r.value for r in rejected if r.reason == "bad_json"} == {
+        line for line, e in zip(LINES, EXPECTED) if e[2] == "bad_json"
+    }
 
 
 def test_shard_counts_add_up(spark):
@@ -96,7 +118,7 @@ def test_shard_counts_add_up(spark):
     )
     counts = {r.shard: r for r in I.shard_line_counts(lines).collect()}
     assert sum(r.lines for r in counts.values()) == len(LINES)
-    assert sum(r.accepted for r in counts.values()) == 4
+    assert sum(r.accepted for r in counts.values()) == sum(e[2] is None for e in EXPECTED)
     assert all(r.lines == r.accepted + r.rejected for r in counts.values())
 
 
@@ -135,13 +157,13 @@ def test_pair_round_trip(spark):
     assert sorted(back.collect()) == sorted(accepted.select("repo_name", F.unix_seconds("ts")).collect())
     dated = I.dated_pair_lines(accepted).collect()
     assert sorted(r.value for r in dated) == sorted(
-        ["(a/one,01-01-2016)", "(a/one,01-01-2016)", "(a/two,01-01-2016)", "(A/One,01-01-0001)"]
+        ["(a/one,01-01-2016)"] * 3 + ["(a/two,01-01-2016)", "(A/One,01-01-0001)"]
     )
 
 
 def test_parse_runs_once_per_line(spark):
     plan = I.accepted_commits(lines_frame(spark, LINES))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(StructField(commit") == 1
+    assert plan.count("from_json(") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -156,41 +178,18 @@ def test_epoch_pairs_count_rejects_in_the_same_pass(spark):
     assert seen.get == {"lines": 5, "rejected": 3}
 
 
-def test_sliced_fields_equal_json_paths(spark):
-    """The sliced repository name and seconds equal a full JSON read on every line."""
-    from tests.conftest import data_root
-    from commitscope.functions import commits as C
-
-    # Invented odd shapes: escapes, other key orders, bare and nested values.
-    extra = [
-        '{"commit":"e1","committer":{"date":{"nanos":"0","seconds":"1451606400"}},"repo_name":["a\\"q/b"]}',
-        '{"commit":"e2","committer":{"date":{"seconds":"14516\\u00306400"}},"repo_name":["a\\u002fb"]}',
-        '{"commit":"e3","committer":{"date":{"seconds":{"x":1}}},"repo_name":["x/y",1]}',
-        '{"commit":"e4","committer":{"date":{"seconds":null}},"repo_name":["\\u00e9t\\u00e9/r"]}',
-        '{"commit":"e5","committer":{"date":{"seconds":"1451606400"',
-        '{"commit":"e6","committer":{"date":{"seconds":1451606400,"nanos":5}},"repo_name":["ünï/cødé"]}',
-        '{"commit":"e7","committer":{"date":{"seconds":"14\\"51"}},"repo_name":["tab\\there/x"]}',
-    ]
-    lines = spark.read.parquet(f"{data_root()}/odd/commit_lines.parquet").select("value")
-    for folder in ("sf0.01",):
-        lines = lines.unionByName(spark.read.parquet(f"{data_root()}/{folder}/commit_lines.parquet").select("value"))
-    lines = lines.unionByName(spark.createDataFrame([(v,) for v in extra], "value string"))
-    j = lines.select(C.parse_line(F.col("value")).alias("j"))
-    compared = j.select(
-        C.first_repo_name(F.col("j.repo_name")).alias("fast_name"),
-        F.get(C.parse_names(F.col("j.repo_name")), 0).alias("json_name"),
-        F.col("j.repo_name").startswith('["').alias("string_first"),
-        C.object_seconds_text(F.col("j.committer.date")).alias("fast_seconds"),
-        F.get_json_object(F.col("j.committer.date"), "$.seconds").alias("json_seconds"),
-        F.col("j.committer.date").startswith("{").alias("is_object"),
-    )
-    bad_names = compared.where(
-        F.col("string_first")
-        & ~F.col("fast_name").eqNullSafe(F.when(F.length("json_name") > 0, F.col("json_name")))
-    )
-    assert bad_names.count() == 0
-    bad_seconds = compared.where(
-        F.col("is_object")
-        & ~F.col("fast_seconds").try_cast("bigint").eqNullSafe(F.col("json_seconds").try_cast("bigint"))
-    )
-    assert bad_seconds.count() == 0
+def test_escaped_names_and_seconds_are_decoded(spark):
+    # Invented odd shapes: escapes, other key orders, fields beside the seconds.
+    lines = {
+        '{"committer":{"date":{"nanos":"0","seconds":"1451606400"}},"repo_name":["a\\"q/b"]}': 'a"q/b',
+        '{"committer":{"date":{"seconds":"14516\\u00306400"}},"repo_name":["a\\u002fb"]}': "a/b",
+        '{"committer":{"date":{"seconds":1451606400,"nanos":5}},"repo_name":["ünï/cødé"]}': "ünï/cødé",
+    }
+    rows = I.accepted_commits(lines_frame(spark, list(lines))).orderBy("line_no").collect()
+    assert [(r.repo_name, r.seconds) for r in rows] == [(name, UTC0) for name in lines.values()]
+
+
+def test_duplicate_commits_counts_names_and_shards(spark):
+    rows = [("c", "s1", "a"), ("c", "s1", "a"), ("c", "s1", "b"), ("c", "s2", "a"), ("d", "s1", "a")]
+    got = I.duplicate_commits(spark.createDataFrame(rows, "commit string, shard string, repo_name string")).collect()
+    assert [tuple(r) for r in got] == [("c", 4, 2, 2)]
