@@ -31,39 +31,6 @@ def commits_with_language(accepted: DataFrame, languages: DataFrame) -> DataFram
     ).select("shard", "line_no", "repo_name", "date", "lang", "bytes")
 
 
-MAX_HOT_REPOS = 1000
-
-
-def commits_with_language_salted(
-    accepted: DataFrame, languages: DataFrame, hot_repos, salts: int = 64
-) -> DataFrame:
-    """:func:`commits_with_language` with the commits of known hot repositories spread out.
-
-    ``hot_repos`` is a short list of repository names known to hold many
-    commits (for example the top of a previous activity summary; at most
-    ``MAX_HOT_REPOS``).  Their commits get a salt from the line's hash in
-    ``0 .. salts-1``, and only their language rows are repeated once per salt,
-    so a hot repository is joined by ``salts`` tasks instead of one.  Other
-    repositories join as usual.  The result is the same rows as the plain join.
-    """
-    hot = sorted(set(hot_repos))
-    if len(hot) > MAX_HOT_REPOS:
-        raise ValueError(f"at most {MAX_HOT_REPOS} hot repositories, got {len(hot)}")
-    if not hot:
-        return commits_with_language(accepted, languages)
-    commits = accepted.select("shard", "line_no", "repo_name", "date")
-    is_hot = F.col("repo_name").isin(hot)
-    langs = languages.select("repo_name", "lang", "bytes")
-    cold = commits.where(~is_hot).join(langs.where(~is_hot), "repo_name")
-    salted = commits.where(is_hot).withColumn(
-        "_salt", F.pmod(F.xxhash64("shard", "line_no"), F.lit(salts))
-    )
-    repeated = langs.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_rows = salted.join(repeated, ["repo_name", "_salt"]).drop("_salt")
-    columns = ("shard", "line_no", "repo_name", "date", "lang", "bytes")
-    return cold.select(*columns).unionByName(hot_rows.select(*columns))
-
-
 def commits_per_repo(accepted: DataFrame, period: Column, name: str = "date") -> DataFrame:
     """``repo_name, <name>, commits``: accepted lines per repository and period."""
     return accepted.groupBy("repo_name", period.alias(name)).agg(
@@ -227,11 +194,11 @@ def yearly_language_activity(accepted: DataFrame, languages: DataFrame, keep=Non
 def top_repositories(accepted: DataFrame, languages: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` repositories with most accepted commits: ``repo_name, commits, lang``.
 
-    ``lang`` is the repository's dominant language (the first such name when a
-    repository has several records, null without one).  Ties are broken by
-    name.  The list is the natural input of the salted per-commit join.
+    ``lang`` is the repository's language with most bytes over all of its records
+    (the first such name on ties, null without one).  Ties in commits are broken
+    by name.
     """
     per_repo = accepted.groupBy("repo_name").agg(F.count(F.lit(1)).alias("commits"))
     top = per_repo.orderBy(F.col("commits").desc(), F.col("repo_name")).limit(k)
-    named = languages.groupBy("repo_name").agg(F.min("lang").alias("lang"))
-    return top.join(named, "repo_name", "left").select("repo_name", "commits", "lang")
+    largest = F.min_by("lang", F.struct(-F.coalesce("bytes", F.lit(-1)), "lang")).alias("lang")
+    return top.join(languages, "repo_name", "left").groupBy("repo_name", "commits").agg(largest)

@@ -174,16 +174,12 @@ def duplicate_commits(accepted: DataFrame) -> DataFrame:
 
     ``lines`` counts accepted lines carrying the commit id, ``shards`` the
     distinct shards they sit in and ``repos`` the distinct first repository
-    names.  Counted per commit, shard and name first, then per commit and name,
-    so a commit id shared by very many lines never gathers them in one place.
+    names.  Distinct values are counted in steps that combine map-side, so a commit
+    id shared by very many lines never gathers them in one place.
     """
-    per_name = (
-        accepted.groupBy("commit", "shard", "repo_name").agg(F.count(F.lit(1)).alias("n"))
-    )
-    names = per_name.groupBy("commit", "repo_name").agg(F.sum("n").alias("n")).groupBy("commit").agg(
-        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("repos")
-    )
-    shards = per_name.groupBy("commit", "shard").agg(F.count(F.lit(1)).alias("n")).groupBy("commit").agg(
-        F.count(F.lit(1)).alias("shards")
+    counts = accepted.groupBy("commit").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("shard").alias("shards"),
+        F.count_distinct("repo_name").alias("repos"),
     )
-    return names.where(F.col("lines") > 1).join(shards, "commit").select("commit", "lines", "shards", "repos")
+    return counts.where(F.col("lines") > 1)

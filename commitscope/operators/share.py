@@ -93,6 +93,19 @@ def share_trend(report: DataFrame) -> DataFrame:
     )
 
 
+def main_period(report: DataFrame) -> DataFrame:
+    """The rows of the run of consecutive months that holds most commits (the earliest on ties).
+
+    Wrong clocks put a few commits decades away; a share of such a month says
+    nothing about a language.  The windows span one row per month and language.
+    """
+    month = F.dense_rank().over(Window.orderBy("date"))
+    runs = report.withColumn("_run", month_index(F.col("date")) - month)
+    runs = runs.withColumn("_commits", F.sum("per_lang").over(Window.partitionBy("_run")))
+    place = F.rank().over(Window.orderBy(F.desc("_commits"), "_run"))
+    return runs.withColumn("_place", place).where("_place = 1").drop("_run", "_commits", "_place")
+
+
 def share_peaks(report: DataFrame) -> DataFrame:
     """Months where a language's share is a local peak.
 
@@ -101,7 +114,8 @@ def share_peaks(report: DataFrame) -> DataFrame:
     language had no commits counts as a share of 0.  ``is_highest`` marks the
     language's highest share over the whole period (all tied months).
 
-    ``date, lang, percents, prev_percents, next_percents, is_highest``
+    ``date, lang, per_lang, total, percents, prev_percents, next_percents,
+    is_highest``: the counts tell how much a peak rests on.
     """
     by_lang = Window.partitionBy("lang").orderBy("date")
     whole = Window.partitionBy("lang")
@@ -110,6 +124,8 @@ def share_peaks(report: DataFrame) -> DataFrame:
     neighbours = report.select(
         "date",
         "lang",
+        "per_lang",
+        "total",
         "percents",
         F.when(prev_date == F.add_months(F.col("date"), -1), prev).otherwise(0.0).alias("prev_percents"),
         F.when(next_date == F.add_months(F.col("date"), 1), nxt).otherwise(0.0).alias("next_percents"),
@@ -152,7 +168,7 @@ def trend_runs(report: DataFrame) -> DataFrame:
 
 
 def share_forecast(report: DataFrame, horizon: int = 3) -> DataFrame:
-    """Forecast each language's share for the ``horizon`` months after the last month.
+    """Forecast each language's share for the ``horizon`` months after the report's last month.
 
     A least-squares line through the language's monthly shares (share against
     month index) is extended forward and clipped to 0-100.  Languages with one
@@ -160,11 +176,12 @@ def share_forecast(report: DataFrame, horizon: int = 3) -> DataFrame:
     months_ahead, history_months``
     """
     x = month_index(F.col("date")).cast("double")
-    fit = report.groupBy("lang").agg(
+    last = F.max("date").over(Window.partitionBy())
+    fit = report.withColumn("last_date", last).groupBy("lang").agg(
         F.regr_slope(F.col("percents"), x).alias("slope"),
         F.regr_intercept(F.col("percents"), x).alias("intercept"),
         F.avg("percents").alias("mean"),
-        F.max("date").alias("last_date"),
+        F.max("last_date").alias("last_date"),
         F.count(F.lit(1)).alias("history_months"),
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from commitscope.operators import ingest as I
 from commitscope.operators import languages as L
 from commitscope.operators import tables as T
 from commitscope.session import fresh_dir, use_utc
-from commitscope.sinks.files import is_complete, write_snapshot, write_text
+from commitscope.sinks.files import is_complete, write_and_read, write_once, write_snapshot, write_text
 from commitscope.sources import shards
 from commitscope.sources import tables as src
 
@@ -46,45 +45,45 @@ def read_shard_range(spark: SparkSession, root: str, first: int = 0, last: int =
     return shards.shard_range(_lines(spark, root), first, last)
 
 
+PARSED = "shard string, line_no bigint, repo_name string, seconds bigint, reason string, value string"
+
+
 def extract_commits(
     spark: SparkSession, root: str, out: str | None = None, pairs: bool = False
 ) -> DataFrame:
     """Reduce the raw export to the narrow commits table, rejected lines kept apart.
 
     Writes ``<out>/commits`` (Parquet, partitioned by month for pruning) and
-    ``<out>/quarantine``; with ``pairs`` also ``<out>/epoch_pairs`` text.  Each
-    output is written with overwrite semantics into this run's own folder, so a
-    rerun after a stop replaces partial output instead of duplicating it.
-    Returns the stored commits table.
+    ``<out>/quarantine``; with ``pairs`` also ``<out>/epoch_pairs`` text.  The raw
+    lines are parsed once, to a narrow table that all outputs are written from.
+    A rerun after a stop writes the outputs that are missing.  Returns the stored
+    commits table.
     """
     base = out or fresh_dir(spark, "extract_commits")
-    lines = _lines(spark, root)
-    parsed = I.fence(I.parse_commits(lines, carry=("value",)))
-    # Parse once for both outputs: keep the narrow parse (raw text only for
-    # rejected lines) on executors, memory first, then disk.
-    narrow = parsed.select(
-        "shard", "line_no", "repo_name", "ts", "seconds", "reason",
+    narrow = I.fence(I.parse_commits(_lines(spark, root), carry=("value",))).select(
+        "shard", "line_no", "repo_name", "seconds", "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = narrow.where(F.col("reason").isNull()).select(
-            "shard", "line_no", "repo_name", "ts", "seconds", utc_day(F.col("seconds")).alias("date")
-        )
-        table = accepted.select(
-            "shard", "line_no", "repo_name", "ts", "date", F.trunc("date", "month").alias("month")
-        )
-        # Rebalance by month: adaptive execution cuts each month into pieces of
-        # the advisory size (and merges small ones), so a month becomes a few
-        # well-sized files however large it is, not one file per task.
-        write_snapshot(
-            table.hint("rebalance", "month"), f"{base}/commits", partition_by=("month",), mode="overwrite"
-        )
-        rejected = narrow.where(F.col("reason").isNotNull()).select("shard", "line_no", "reason", "value")
-        write_snapshot(rejected.hint("rebalance"), f"{base}/quarantine", mode="overwrite")
-        if pairs:
-            write_text(I.epoch_pair_lines(accepted), f"{base}/epoch_pairs", parts=10)
-    finally:
-        narrow.unpersist()
+    )
+    parsed = write_and_read(narrow, fresh_dir(spark, "parsed_commits"), PARSED)
+    accepted = parsed.where(F.col("reason").isNull())
+    date = utc_day(F.col("seconds"))
+    table = accepted.select(
+        "shard", "line_no", "repo_name", F.timestamp_seconds("seconds").alias("ts"), date.alias("date"),
+        F.trunc(date, "month").alias("month"),
+    )
+    # Rebalance by month: adaptive execution cuts each month into pieces of
+    # the advisory size (and merges small ones), so a month becomes a few
+    # well-sized files however large it is, not one file per task.
+    write_once(table.hint("rebalance", "month"), f"{base}/commits", partition_by=("month",))
+    rejected = parsed.where(F.col("reason").isNotNull()).select("shard", "line_no", "reason", "value")
+    write_once(rejected.hint("rebalance"), f"{base}/quarantine")
+    if pairs:
+        write_text(I.epoch_pair_lines(accepted), f"{base}/epoch_pairs")
+    return stored_commits(spark, base)
+
+
+def stored_commits(spark: SparkSession, base: str) -> DataFrame:
+    """The commits table that :func:`extract_commits` wrote under ``base``."""
     return spark.read.schema(f"{schemas.COMMITS}, month date").parquet(f"{base}/commits").select(
         "shard", "line_no", "repo_name", "ts", "date"
     )
@@ -178,10 +177,11 @@ def _stored_batch_activity(spark: SparkSession, base: str) -> DataFrame | None:
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
-    runs = [s.getPath().toString() for s in fs.listStatus(root) if is_complete(spark, s.getPath().toString())]
+    found = [s.getPath() for s in fs.listStatus(root)]
+    runs = [p.toString() for p in found if p.getName().startswith("run=") and is_complete(spark, p.toString())]
     if not runs:
         return None
-    return spark.read.schema(PER_SHARD_ACTIVITY).parquet(*runs)
+    return spark.read.schema(PER_SHARD_ACTIVITY).option("basePath", folder).parquet(*runs).drop("run")
 
 
 def fold_daily_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -202,10 +202,8 @@ def fold_daily_batches(spark: SparkSession, root: str, out: str | None = None) -
     base = out or fresh_dir(spark, "fold_daily_batches")
     lines = _lines(spark, root)
     languages_path = f"{base}/languages"
-    if not is_complete(spark, languages_path):
-        dominant = L.dominant_languages(src.repo_languages(spark, root))
-        kept = dominant.where(F.col("lang").isin(list(REPORT_LANGUAGES)))
-        write_snapshot(kept, languages_path, mode="overwrite")
+    dominant = L.dominant_languages(src.repo_languages(spark, root))
+    write_once(dominant.where(F.col("lang").isin(list(REPORT_LANGUAGES))), languages_path)
     languages = spark.read.schema("repo_name string, lang string, bytes bigint").parquet(languages_path)
 
     names = [r["shard"] for r in lines.select("shard").distinct().orderBy("shard").collect()]
@@ -215,23 +213,24 @@ def fold_daily_batches(spark: SparkSession, root: str, out: str | None = None) -
     }
     missing = [n for n in names if n not in covered]
     if missing:
-        accepted = I.accepted_commits(
-            lines.where(F.col("shard").isin(missing)), keys=("shard",), fields=("repo_name", "date")
-        )
+        new = lines.where(F.col("shard").isin(missing)) if covered else lines
+        accepted = I.accepted_commits(new, keys=("shard",), fields=("repo_name", "date"))
         counts = accepted.groupBy("shard", "repo_name", "date").agg(F.count(F.lit(1)).alias("commits"))
         per_shard = counts.join(languages, "repo_name").groupBy("shard", "lang", "date").agg(
             F.sum(F.col("commits") * F.col("bytes")).alias("bytes"), F.sum("commits").alias("per_lang")
         )
-        run = f"{base}/per_shard/run-{uuid.uuid4().hex}"
-        write_snapshot(per_shard.select("shard", "lang", "date", "bytes", "per_lang"), run)
+        run = f"{base}/per_shard/run={uuid.uuid4().hex}"
+        # A row without a language marks each shard as done, also one without commits in these languages.
+        marks = spark.createDataFrame([(name,) for name in missing], "shard string")
+        rows = per_shard.unionByName(marks, allowMissingColumns=True).select("shard", "lang", "date", "bytes", "per_lang")
+        write_once(rows.hint("rebalance", "shard"), run, partition_by=("shard",))
         stored = _stored_batch_activity(spark, base)
 
     running = None
     for k, name in enumerate(names):
         path = f"{base}/round-{k:06d}-{re.sub(r'[^0-9A-Za-z]+', '_', name)}"
-        if not is_complete(spark, path):
-            batch = stored.where(F.col("shard") == name).drop("shard")
-            write_snapshot(A.merge_daily_aggregates(running, batch), path, mode="overwrite")
+        batch = stored.where((F.col("shard") == name) & F.col("lang").isNotNull()).drop("shard")
+        write_once(A.merge_daily_aggregates(running, batch), path)
         running = spark.read.schema(schemas.DAILY_ACTIVITY).parquet(path)
     if running is None:
         return spark.createDataFrame([], schemas.DAILY_ACTIVITY)

@@ -406,7 +406,8 @@ FROM per_lang p JOIN year_totals t ON p.year = t.year"""
 TOP_REPOSITORIES_SQL = "WITH " + PARSED_COMMITS_CTE + "," + DOMINANT_CTE + """,
 per_repo AS (SELECT repo_name, CAST(count(*) AS BIGINT) AS commits FROM accepted GROUP BY repo_name),
 top AS (SELECT * FROM per_repo ORDER BY commits DESC, repo_name LIMIT 20),
-named AS (SELECT repo_name, min(lang) AS lang FROM dominant GROUP BY repo_name)
+named AS (SELECT repo_name, lang FROM dominant
+    QUALIFY row_number() OVER (PARTITION BY repo_name ORDER BY coalesce(bytes, -1) DESC, lang) = 1)
 SELECT t.repo_name, t.commits, n.lang FROM top t LEFT JOIN named n ON n.repo_name = t.repo_name"""
 
 EXPECTED_SQL = {

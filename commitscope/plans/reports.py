@@ -23,8 +23,9 @@ from commitscope.operators import activity as A
 from commitscope.operators import ingest as I
 from commitscope.operators import languages as L
 from commitscope.operators import share as S
+from commitscope.plans.activity import extract_commits
 from commitscope.session import fresh_dir, use_utc
-from commitscope.sinks.files import csv_reader, export_csv, write_report_csv
+from commitscope.sinks.files import csv_reader, export_csv, write_and_read, write_report_csv
 from commitscope.sources import tables as src
 
 REPORT_ORDER = ("date", "lang")
@@ -56,10 +57,10 @@ def _deliver_csv(spark: SparkSession, report: DataFrame, job: str, out, schema:
 
 
 def _deliver_export(spark: SparkSession, report: DataFrame, job: str, out, schema: str) -> DataFrame:
-    """Export a bounded report as one CSV file with a header and return what was written."""
-    path = out or fresh_dir(spark, job)
-    export_csv(report.orderBy(*REPORT_ORDER), path, single_file=True)
-    return csv_reader(spark, schema, header=True).csv(path)
+    """Store a bounded report, export it as one CSV file with a header, and return the stored rows."""
+    stored = write_and_read(report, f"{fresh_dir(spark, job)}/rows", schema)
+    export_csv(stored, out or fresh_dir(spark, job), single_file=True, sort_by=REPORT_ORDER)
+    return stored
 
 
 def monthly_language_share(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -129,17 +130,17 @@ def language_share_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def share_peaks(spark: SparkSession, root: str) -> DataFrame:
     """Months where a language's share peaks."""
-    return S.share_peaks(monthly_language_share_frame(spark, root))
+    return S.share_peaks(S.main_period(monthly_language_share_frame(spark, root)))
 
 
 def trend_duration(spark: SparkSession, root: str) -> DataFrame:
     """How long each language's rise or fall in monthly share lasts."""
-    return S.trend_runs(monthly_language_share_frame(spark, root))
+    return S.trend_runs(S.main_period(monthly_language_share_frame(spark, root)))
 
 
 def language_share_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
     """Linear forecast of each language's monthly share for the next months."""
-    return S.share_forecast(monthly_language_share_frame(spark, root), horizon)
+    return S.share_forecast(S.main_period(monthly_language_share_frame(spark, root)), horizon)
 
 
 def approx_active_repos_per_month(spark: SparkSession, root: str) -> DataFrame:
@@ -165,6 +166,38 @@ def last_commit_share(latest: DataFrame, languages: DataFrame) -> DataFrame:
     return S.monthly_share(per_lang)
 
 
+def publish_trend_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Extract the commits once and publish every monthly language report from the stored commits.
+
+    Writes ``<out>/extract`` (commits and quarantine) and one CSV folder for
+    each report, none of which may exist yet.  Returns all reports' rows:
+    ``report, date, lang, bytes, per_lang, total, percents``.
+    """
+    base = out or fresh_dir(spark, "publish_trend_reports")
+    reports = reports_from_commits(extract_commits(spark, root, f"{base}/extract"), src.repo_languages(spark, root))
+    rows = None
+    for name, report in reports.items():
+        named = report.select(F.lit(name).alias("report"), "date", "lang", "bytes", "per_lang", "total", "percents")
+        rows = named if rows is None else rows.unionByName(named)
+    stored = write_and_read(rows, f"{base}/rows", f"report string, {schemas.MONTHLY_SHARE}")
+    for name in reports:
+        export_csv(stored.where(F.col("report") == name).drop("report"), f"{base}/{name}", single_file=True, sort_by=REPORT_ORDER)
+    return stored
+
+
+def reports_from_commits(commits: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
+    """The monthly language reports by name, from stored commits and the language export."""
+    first = L.first_languages(records)
+    last = last_commit_share(A.last_commit_per_repo(commits), first)
+    return {
+        "monthly_language_share": commit_share(commits, L.dominant_languages(records)),
+        "monthly_first_language_share": commit_share(commits, first),
+        "last_commit_language_share": last,
+        "selected_language_share": S.rebase_share(last, SELECTED_LANGUAGES).withColumnRenamed("percent", "percents"),
+        "report_languages": last.where(F.col("lang").isin(list(SELECTED_LANGUAGES))),
+    }
+
+
 def last_commit_language_share_frame(spark: SparkSession, root: str) -> DataFrame:
     latest = A.last_commit_per_repo(_accepted(spark, root, ("repo_name", "ts", "date")))
     return last_commit_share(latest, _first(spark, root))

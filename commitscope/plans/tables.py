@@ -18,7 +18,7 @@ from commitscope.operators import languages as L
 from commitscope.operators import lookups as Lk
 from commitscope.operators import tables as T
 from commitscope.session import fresh_dir, use_utc
-from commitscope.sinks.files import create_empty_table, csv_reader, export_csv, write_snapshot
+from commitscope.sinks.files import create_empty_table, export_csv, write_snapshot
 from commitscope.sources import tables as src
 
 
@@ -66,11 +66,12 @@ def keep_latest_rows(spark: SparkSession, root: str, out: str | None = None) ->
     """``last_commit`` without rows superseded by a later row of the same repository.
 
     Exported as CSV with a header, written in parallel (the table grows with
-    the data); returns the exported rows read back.
+    the data).  Returns the rows from a snapshot, since CSV can't tell empty from
+    missing text.
     """
-    path = out or fresh_dir(spark, "keep_latest_rows")
-    export_csv(T.keep_latest_rows(src.last_commit(spark, root)), path)
-    return csv_reader(spark, schemas.LAST_COMMIT, header=True).csv(path)
+    kept = _snapshot(spark, T.keep_latest_rows(src.last_commit(spark, root)), "keep_latest_rows", None, schemas.LAST_COMMIT)
+    export_csv(kept, out or fresh_dir(spark, "keep_latest_rows"))
+    return kept
 
 
 def last_commit_with_language(spark: SparkSession, root: str) -> DataFrame:
@@ -103,9 +104,9 @@ def load_languages(spark: SparkSession, root: str, out: str | None = None) -> Da
 def load_file_ids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Create an empty ``fileids`` table, then fill it with one row per listed file."""
     base = out or fresh_dir(spark, "load_file_ids")
-    create_empty_table(spark, schemas.FILE_IDS, f"{base}/empty")
+    create_empty_table(spark, schemas.FILE_IDS, f"{base}/fileids")
     rows = T.assign_ids(Fi.file_id_rows(src.file_listing(spark, root)), 0)
-    write_snapshot(rows.select("id", "repo_name", "fileid"), f"{base}/fileids")
+    write_snapshot(rows.select("id", "repo_name", "fileid"), f"{base}/fileids", mode="append")
     return spark.read.schema(schemas.FILE_IDS).parquet(f"{base}/fileids")
 
 

@@ -8,6 +8,8 @@ task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameReader
 
 # CSV text keeps leading and trailing blanks of values ('go ' is not 'go').
@@ -35,9 +37,10 @@ def write_report_csv(report: DataFrame, path: str, sort_by=None) -> None:
     single.write.mode("errorifexists").options(**CSV_KEEP_BLANKS).csv(path)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = False, sort_by=()) -> None:
     """Export a table as CSV with a header line per file; fail if ``path`` exists."""
     out = df.repartition(1) if single_file else df
+    out = out.sortWithinPartitions(*sort_by) if sort_by else out
     out.write.mode("errorifexists").options(**CSV_KEEP_BLANKS).option("header", True).csv(path)
 
 
@@ -52,17 +55,34 @@ def write_text(lines: DataFrame, path: str, parts: int | None = None) -> None:
     out.write.mode("errorifexists").text(path)
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> None:
-    """Write a table snapshot as Parquet to ``path``.
+def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table snapshot as Parquet to ``path``, which must not exist unless ``mode`` is ``append``."""
+    df.write.mode(mode).parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str, schema: str) -> DataFrame:
+    """Write a new snapshot and return its rows from the files."""
+    write_snapshot(df, path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def write_once(df: DataFrame, path: str, partition_by=()) -> None:
+    """Write ``df`` to ``path`` unless a finished write is there already.
 
-    The default refuses to touch an existing path.  ``mode='overwrite'`` is used
-    only for outputs owned by one run (a rerun then replaces its own partial
-    result instead of adding to it).
+    The files appear under ``path`` only when all are written, so a rerun after
+    a stop neither repeats nor misses rows, and nothing is ever replaced.  What a
+    stopped run leaves has a hidden name that readers pass over.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    spark = df.sparkSession
+    if is_complete(spark, path):
+        return
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    started = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(started)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(hadoop.Path(path)) or not files.rename(hadoop.Path(started), hadoop.Path(path)):
+        raise FileExistsError(f"{path} exists and is not a finished table")
 
 
 def create_empty_table(spark, schema, path: str) -> None:

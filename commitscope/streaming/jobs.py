@@ -33,7 +33,7 @@ from commitscope.operators import activity as A
 from commitscope.operators import ingest as I
 from commitscope.operators import share as S
 from commitscope.session import use_utc
-from commitscope.sinks.files import write_snapshot
+from commitscope.sinks.files import write_once
 from commitscope.sources.tables import spread
 
 LINE_SCHEMA = "shard string, line_no bigint, value string"
@@ -69,19 +69,20 @@ def _fs_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _numbered(spark: SparkSession, table: str, prefix: str) -> list[int]:
+    """Numbers of the finished folders of ``table`` that are named ``<prefix><number>``, ascending."""
+    root, fs = _fs_path(spark, table)
+    found = [status.getPath() for status in (fs.listStatus(root) if fs.exists(root) else [])]
+    return sorted(
+        int(path.getName()[len(prefix):])
+        for path in found
+        if path.getName().startswith(prefix) and fs.exists(path.suffix("/_SUCCESS"))
+    )
+
+
 def versions(spark: SparkSession, table: str) -> list[int]:
     """Batch ids of the complete snapshot versions of a versioned table, ascending."""
-    root, fs = _fs_path(spark, table)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(
-            status.getPath().suffix("/_SUCCESS")
-        ):
-            found.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(found)
+    return _numbered(spark, table, VERSION_PREFIX)
 
 
 def version_path(table: str, batch_id: int) -> str:
@@ -108,7 +109,7 @@ def stream_extract_commits(spark: SparkSession, landing: str, out: str, checkpoi
     """Ingest arriving shards into ``<out>/commits``, rejected lines into ``<out>/quarantine``.
 
     Each micro-batch appends one partition ``batch=<id>`` to both tables,
-    written with overwrite semantics so a replayed batch never duplicates rows.
+    written once, so a replayed batch never duplicates rows.
     """
     use_utc(spark)
 
@@ -121,11 +122,11 @@ def stream_extract_commits(spark: SparkSession, landing: str, out: str, checkpoi
             )
             batch_folder = f"batch={batch_id:012d}"
             # Rebalance: files of the advisory size whatever the batch size.
-            write_snapshot(accepted.hint("rebalance"), f"{out}/commits/{batch_folder}", mode="overwrite")
+            write_once(accepted.hint("rebalance"), f"{out}/commits/{batch_folder}")
             rejected = parsed.where(F.col("reason").isNotNull()).select(
                 "shard", "line_no", "reason", "value"
             )
-            write_snapshot(rejected.hint("rebalance"), f"{out}/quarantine/{batch_folder}", mode="overwrite")
+            write_once(rejected.hint("rebalance"), f"{out}/quarantine/{batch_folder}")
         finally:
             parsed.unpersist()
 
@@ -142,33 +143,30 @@ def read_stream_commits(spark: SparkSession, out: str) -> DataFrame:
 # Change logs ----------------------------------------------------------------
 
 BATCH_COLUMN = "batch"
-BASE_FOLDER = "base"
+BASE_PREFIX = "base-"
 
 
 def write_changes(changed: DataFrame, table: str, batch_id: int) -> None:
     """Write the rows a micro-batch changed as its own part of a change log."""
-    write_snapshot(changed, f"{table}/{BATCH_COLUMN}={batch_id:012d}", mode="overwrite")
+    write_once(changed, f"{table}/{BATCH_COLUMN}={batch_id:012d}")
 
 
 def read_changes(spark: SparkSession, table: str, schema: str, keys) -> DataFrame:
     """Current rows of a change log: for each key, the row of its newest batch.
 
-    A compacted base snapshot counts as batch -1.  Resolving the newest row is
+    Batches that the newest base covers are not read.  Resolving the newest row is
     an aggregation by key (``max_by``), combined map-side, with no window.
     """
     columns = [c.split()[0] for c in schema.split(", ")]
-    root, fs = _fs_path(spark, table)
-    parts = []
-    if fs.exists(root.suffix(f"/{BASE_FOLDER}/_SUCCESS")):
-        base = spark.read.schema(schema).parquet(f"{table}/{BASE_FOLDER}")
-        parts.append(base.withColumn(BATCH_COLUMN, F.lit(-1).cast("bigint")))
-    batches = [
-        status.getPath().toString()
-        for status in (fs.listStatus(root) if fs.exists(root) else [])
-        if status.getPath().getName().startswith(f"{BATCH_COLUMN}=")
+    covered = _numbered(spark, table, BASE_PREFIX)[-1:]
+    parts = [
+        spark.read.schema(schema).parquet(f"{table}/{BASE_PREFIX}{last:012d}").withColumn(BATCH_COLUMN, F.lit(last).cast("bigint"))
+        for last in covered
     ]
-    if batches:
-        log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").option("basePath", table).parquet(*batches)
+    newer = [b for b in _numbered(spark, table, f"{BATCH_COLUMN}=") if b > max(covered, default=-1)]
+    if newer:
+        paths = [f"{table}/{BATCH_COLUMN}={b:012d}" for b in newer]
+        log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").option("basePath", table).parquet(*paths)
         parts.append(log.select(*columns, BATCH_COLUMN))
     if not parts:
         return spark.createDataFrame([], schema)
@@ -180,9 +178,11 @@ def read_changes(spark: SparkSession, table: str, schema: str, keys) -> DataFram
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def compact_changes(spark: SparkSession, table: str, schema: str, keys, out: str) -> None:
-    """Write the current rows of a change log as a new base snapshot at ``out``."""
-    write_snapshot(read_changes(spark, table, schema, keys), out)
+def compact_changes(spark: SparkSession, table: str, schema: str, keys) -> None:
+    """Write the current rows of a change log as a new base, named for the last batch it covers."""
+    batches = _numbered(spark, table, f"{BATCH_COLUMN}=")
+    if batches:
+        write_once(read_changes(spark, table, schema, keys), f"{table}/{BASE_PREFIX}{batches[-1]:012d}")
 
 
 # Latest commit per repository ------------------------------------------------
@@ -254,19 +254,25 @@ def stream_monthly_language_activity(
 
     Each micro-batch is reduced to commits per repository and month, joined to
     the (static) repository languages, summed per language and month, and
-    added to the previous version of the running table.
+    added to the previous version of the running table.  The running counts live
+    in the checkpoint; ``table`` receives a copy of each version for readers.  A
+    table made with another checkpoint is refused.
     """
     use_utc(spark)
+    running = f"{checkpoint}/running"
+    if bool(versions(spark, table)) and not versions(spark, running):
+        raise ValueError(f"{table} was made with another checkpoint than {checkpoint}")
     stream = commit_line_stream(spark, landing)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         accepted = I.accepted_commits(spread(batch), keys=(), fields=("repo_name", "date"))
         activity = A.monthly_language_activity(accepted, languages, keep)
-        previous = previous_version(spark, table, MONTHLY_ACTIVITY, batch_id)
+        previous = previous_version(spark, running, MONTHLY_ACTIVITY, batch_id)
         merged = previous.unionByName(activity.select("date", "lang", "bytes", "per_lang")).groupBy(
             "date", "lang"
         ).agg(F.sum("bytes").alias("bytes"), F.sum("per_lang").alias("per_lang"))
-        write_snapshot(merged, version_path(table, batch_id), mode="overwrite")
+        write_once(merged, version_path(running, batch_id))
+        write_once(current_version(spark, running, MONTHLY_ACTIVITY), version_path(table, batch_id))
 
     _run(stream.writeStream.foreachBatch(fold), checkpoint, "monthly_language_activity")
 

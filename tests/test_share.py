@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from commitscope.operators import share as S
 
@@ -42,7 +43,7 @@ def test_rank_ties(spark):
 
 
 def monthly(spark, rows):
-    return spark.createDataFrame(rows, REPORT)
+    return spark.createDataFrame(rows, REPORT).withColumn("total", F.col("per_lang"))
 
 
 def test_change_needs_the_previous_calendar_month(spark):
@@ -92,3 +93,13 @@ def test_rebase_with_row_count_denominator(spark):
     report = S.monthly_share(activity(spark, [(D(2016, 1, 1), "C", 1, 3), (D(2016, 1, 1), "Go", 1, 1)]))
     got = {r.lang: (r.total, r.percent) for r in S.rebase_share(report, ("C", "Go"), denominator="rows").collect()}
     assert got == {"C": (2, 150.0), "Go": (2, 50.0)}
+
+
+def test_main_period_leaves_out_months_of_wrong_clocks(spark):
+    rows = [(D(1970, 1, 1), "C", 3, 100.0), (D(2037, 9, 1), "C", 1, 100.0)]
+    rows += [(D(2016, m, 1), "C", 5, 10.0 * m) for m in (1, 2, 3)] + [(D(2016, 2, 1), "Go", 5, 40.0)]
+    main = S.main_period(monthly(spark, rows))
+    assert sorted({r.date for r in main.collect()}) == [D(2016, m, 1) for m in (1, 2, 3)]
+    assert {r.date for r in S.share_forecast(main, 1).collect()} == {D(2016, 4, 1)}
+    assert S.main_period(monthly(spark, rows[:2])).collect()[0].date == D(1970, 1, 1)
+    assert S.main_period(monthly(spark, [])).count() == 0

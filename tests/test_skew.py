@@ -62,20 +62,3 @@ def test_per_commit_join_splits_the_hot_partition(spark, skewed):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def test_salted_join_equals_plain_join(spark, skewed):
-    commits, languages = skewed
-    doubled = languages.unionByName(languages.where(F.col("repo_name") == "hot/repo"))
-    plain = A.commits_with_language(commits, doubled)
-    salted = A.commits_with_language_salted(commits, doubled, ["hot/repo", "no/such"], salts=16)
-    assert salted.count() == plain.count() == 63000
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    per_task = salted.where(F.col("repo_name") == "hot/repo").groupBy(F.spark_partition_id()).count()
-    assert per_task.count() > 1
-
-
-def test_salted_join_bounds_the_hot_list(spark, skewed):
-    commits, languages = skewed
-    with pytest.raises(ValueError):
-        A.commits_with_language_salted(commits, languages, [f"r{i}" for i in range(A.MAX_HOT_REPOS + 1)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from commitscope.operators import activity as A
@@ -33,8 +34,8 @@ def all_lines(spark):
     return out
 
 
-def land(spark, landing, i):
-    lines_frame(spark, SHARDS[i], f"commits/{i:012d}.json").write.parquet(f"{landing}/shard-{i}")
+def land(spark, landing, i, suffix=""):
+    lines_frame(spark, SHARDS[i], f"commits/{i:012d}.json").write.parquet(f"{landing}/shard-{i}{suffix}")
 
 
 def test_extract_stream_with_restarts(spark, scratch_dir):
@@ -62,8 +63,18 @@ def test_latest_and_daily_streams(spark, scratch_dir):
     assert {r.repo_name: r.ts for r in latest.collect()}["a/one"] == dt.datetime(2016, 3, 1)
     daily = jobs.read_repo_daily_table(spark, f"{scratch_dir}/daily")
     assert canonical(daily.collect()) == canonical(A.repo_daily_commits(accepted).collect())
-    jobs.compact_changes(spark, f"{scratch_dir}/daily", jobs.DAILY, ("repo_name", "date"), f"{scratch_dir}/daily/base")
-    assert canonical(jobs.read_repo_daily_table(spark, f"{scratch_dir}/daily").collect()) == canonical(daily.collect())
+    jobs.compact_changes(spark, f"{scratch_dir}/daily", jobs.DAILY, ("repo_name", "date"))
+    expected = canonical(daily.collect())
+    compacted = jobs.read_repo_daily_table(spark, f"{scratch_dir}/daily")
+    assert canonical(compacted.collect()) == expected
+    assert all("/base-" in path for path in compacted.inputFiles())
+    land(spark, landing, 0, "again")
+    jobs.stream_repo_daily_commits(spark, landing, f"{scratch_dir}/daily", f"{scratch_dir}/c2")
+    jobs.compact_changes(spark, f"{scratch_dir}/daily", jobs.DAILY, ("repo_name", "date"))
+    after = jobs.read_repo_daily_table(spark, f"{scratch_dir}/daily")
+    assert all("/base-" in path for path in after.inputFiles())
+    total = lambda rows: sum(r[-1] for r in rows)
+    assert total(after.collect()) > total(expected)
 
 
 def test_monthly_share_stream(spark, scratch_dir):
@@ -81,3 +92,5 @@ def test_monthly_share_stream(spark, scratch_dir):
     assert canonical(got.collect()) == canonical(expected.collect())
     jan = {r.lang: r.per_lang for r in got.where(F.col("date") == dt.date(2016, 1, 1)).collect()}
     assert jan == {"C": 2, "Python": 1}
+    with pytest.raises(ValueError):
+        jobs.stream_monthly_language_activity(spark, landing, languages, f"{scratch_dir}/t", f"{scratch_dir}/other")

@@ -163,3 +163,24 @@ def test_fold_with_a_late_shard_that_sorts_earlier(spark, sf001, scratch_dir):
     spark.read.parquet(f"{sf001}/repo_languages.parquet").write.parquet(f"{full}/repo_languages.parquet")
     resumed = sorted(activity.fold_daily_batches(spark, full, out=out).collect())
     assert resumed == sorted(activity.fold_daily_batches(spark, sf001).collect())
+
+
+def test_published_reports_equal_the_single_jobs(spark, sf001, scratch_dir):
+    from commitscope.plans import reports
+
+    rows = reports.publish_trend_reports(spark, sf001, out=f"{scratch_dir}/published")
+    for name in ("monthly_language_share", "monthly_first_language_share", "last_commit_language_share", "selected_language_share"):
+        got = rows.where(F.col("report") == name).drop("report").collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, getattr(reports, name)(spark, sf001).collect()))
+    stored = reports.reports_from_commits(
+        spark.read.parquet(f"{scratch_dir}/published/extract/commits"), spark.read.parquet(f"{sf001}/repo_languages.parquet")
+    )
+    assert all("from_json" not in r._jdf.queryExecution().executedPlan().toString() for r in stored.values())
+
+
+def test_odd_names_survive_the_export(spark, scratch_dir):
+    from commitscope.plans import tables
+
+    rows = [(1, "two\nlines", D(2016, 1, 1)), (2, "", D(2016, 1, 1)), (3, None, None)]
+    last_commit(spark, rows).write.parquet(f"{scratch_dir}/last_commit.parquet")
+    assert sorted(map(tuple, tables.keep_latest_rows(spark, scratch_dir).collect())) == rows
