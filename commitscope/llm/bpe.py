@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -178,7 +179,14 @@ class TextCoder:
         return ids.tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        return self.cache.joined(chunks(text or ""))
+        """The text's ids as unsigned 32-bit integers; null and empty texts have none."""
+        collecting = gc.isenabled()
+        gc.disable()  # states are many, live long and hold no cycles: searching them is wasted
+        try:
+            return self.cache.joined(chunks(text or ""))
+        finally:
+            if collecting:
+                gc.enable()
 
     def decode(self, packed: bytes) -> str:
         return "".join(self.transducer.decode(memoryview(packed).cast("I")))
