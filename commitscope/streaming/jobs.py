@@ -5,9 +5,8 @@ line_no, value``, one folder per shard).  Every job reads them with the file
 stream source, keeps its progress in a checkpoint folder, and can be stopped
 and restarted at any time:
 
-* output written by a micro-batch is keyed by the batch id and written with
-  overwrite semantics, so a batch replayed after a failure replaces its own
-  output instead of adding to it;
+* output written by a micro-batch is keyed by the batch id and written
+  once: a replayed batch finds its output finished and adds nothing;
 * keyed tables that grow with the data (latest commit per repository, counts
   per repository and day) are change logs: each micro-batch writes only the
   keys it changed, under ``batch=<id>``, and readers take each key's row from
@@ -15,7 +14,7 @@ and restarted at any time:
   a base snapshot;
 * the small running monthly aggregate is kept as versioned snapshots
   ``v=<batch id>``; batch ``n`` builds version ``n`` from the newest version
-  below ``n``, so a replay rebuilds the same version.
+  below ``n``, and a replay keeps the version that is there.
 
 No watermark is used: late commits (old times in new shards) are never
 dropped, they update their own day and month.
