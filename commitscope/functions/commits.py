@@ -32,16 +32,19 @@ NO_TIME = "no_time"
 TEXT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 TEXT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss z"
 
-LINE_SCHEMA = "line array<struct<commit: string, committer: struct<date: variant>, repo_name: variant>>"
+LINE_FIELDS = "commit: string, committer: struct<date: variant>, repo_name: variant"
+AUTHOR_FIELD = "author: struct<email: variant>"
 
 
-def parse_line(value: Column) -> Column:
+def parse_line(value: Column, more: str = "") -> Column:
     """The objects on the line (one pass over the text); null or empty for broken JSON.
 
-    A field of an unexpected type is null and leaves the others as they are.
+    A field of an unexpected type is null and leaves the others as they are.  ``more``
+    names further fields to read, such as ``AUTHOR_FIELD``.
     """
     wrapped = F.concat(F.lit('{"line":['), value, F.lit("]}"))
-    return F.from_json(wrapped, LINE_SCHEMA, {"allowSingleQuotes": "false"})["line"]
+    fields = f"{LINE_FIELDS}, {more}" if more else LINE_FIELDS
+    return F.from_json(wrapped, f"line array<struct<{fields}>>", {"allowSingleQuotes": "false"})["line"]
 
 
 def only_object(objects: Column) -> Column:
@@ -55,6 +58,17 @@ def first_repo_name(names: Column) -> Column:
     return F.when(F.length(first) > 0, first)
 
 
+def text_of(value: Column) -> Column:
+    """A variant's text when it is a non-empty string, else null."""
+    text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(F.length(text) > 0, text)
+
+
+def all_repo_names(names: Column) -> Column:
+    """The non-empty strings of the ``repo_name`` array, repeats included."""
+    return F.filter(F.transform(F.try_variant_get(names, "$", "array<variant>"), text_of), F.isnotnull)
+
+
 def bounded_seconds(seconds: Column) -> Column:
     """Integer seconds kept only inside the years 1-9999, else null."""
     return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds)

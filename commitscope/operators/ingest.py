@@ -7,6 +7,8 @@ is built-in column expressions inside whole-stage code generation.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,32 @@ def accepted_commits(lines: DataFrame, keys=LINE_KEYS, fields=ACCEPTED_FIELDS) -
     )
 
 
+def commit_repositories(lines: DataFrame) -> DataFrame:
+    """``repo_name, names``: of each accepted line the first repository and all that it lists."""
+    line = lines.select("value", C.only_object(C.parse_line(F.col("value"))).alias("j"))
+    fields = line.select(
+        C.first_repo_name(F.col("j.repo_name")).alias("repo_name"),
+        C.all_repo_names(F.col("j.repo_name")).alias("names"),
+        C.date_seconds(F.col("j.committer.date")).alias("seconds"),
+    )
+    return fence(fields).where("repo_name is not null and seconds is not null").select("repo_name", "names")
+
+
+def authored_commits(lines: DataFrame) -> DataFrame:
+    """``repo_name, date, author`` of the accepted lines whose author has an e-mail address.
+
+    The address names the author; the case of A-Z does not count.
+    """
+    line = lines.select("value", C.only_object(C.parse_line(F.col("value"), C.AUTHOR_FIELD)).alias("j"))
+    fields = line.select(
+        C.first_repo_name(F.col("j.repo_name")).alias("repo_name"),
+        F.translate(C.text_of(F.col("j.author.email")), ascii_uppercase, ascii_lowercase).alias("author"),
+        C.date_seconds(F.col("j.committer.date")).alias("seconds"),
+    )
+    known = fence(fields).where("repo_name is not null and seconds is not null and author is not null")
+    return known.select("repo_name", C.utc_day(F.col("seconds")).alias("date"), "author")
+
+
 def ingest_commits(lines: DataFrame) -> DataFrame:
     """``shard, line_no, repo_name, ts, reason``: one row per line, rejects explained."""
     return parse_commits(lines).select("shard", "line_no", "repo_name", "ts", "reason")

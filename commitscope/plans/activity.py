@@ -45,7 +45,16 @@ def read_shard_range(spark: SparkSession, root: str, first: int = 0, last: int =
     return shards.shard_range(_lines(spark, root), first, last)
 
 
-PARSED = "shard string, line_no bigint, repo_name string, seconds bigint, reason string, value string"
+PARSED = "repo_name string, seconds bigint, reason string, value string"
+
+
+def _stored_parse(lines: DataFrame, keys: str) -> DataFrame:
+    """Each line's ``keys`` and parse, written once; the text is kept for rejected lines only."""
+    names = [key.split()[0] for key in keys.split(", ")]
+    narrow = I.fence(I.parse_commits(lines, carry=("value",), keys=names)).select(
+        *names, "repo_name", "seconds", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    )
+    return write_and_read(narrow, fresh_dir(lines.sparkSession, "parsed_commits"), f"{keys}, {PARSED}")
 
 
 def extract_commits(
@@ -60,11 +69,19 @@ def extract_commits(
     commits table.
     """
     base = out or fresh_dir(spark, "extract_commits")
-    narrow = I.fence(I.parse_commits(_lines(spark, root), carry=("value",))).select(
-        "shard", "line_no", "repo_name", "seconds", "reason",
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-    )
-    parsed = write_and_read(narrow, fresh_dir(spark, "parsed_commits"), PARSED)
+    return _write_extract(_stored_parse(_lines(spark, root), "shard string, line_no bigint"), base, pairs)
+
+
+def extract_shard_files(spark: SparkSession, folder: str, out: str | None = None, pairs: bool = False) -> DataFrame:
+    """:func:`extract_commits` over a folder of raw JSON shard files, lines numbered within their file."""
+    use_utc(spark)
+    base = out or fresh_dir(spark, "extract_shard_files")
+    parsed = _stored_parse(shards.read_shard_files(spark, folder), "shard string, block bigint, row bigint")
+    return _write_extract(shards.number_lines(parsed), base, pairs)
+
+
+def _write_extract(parsed: DataFrame, base: str, pairs: bool) -> DataFrame:
+    """Write the commits table, the quarantine table and, if asked for, pair text under ``base``."""
     accepted = parsed.where(F.col("reason").isNull())
     date = utc_day(F.col("seconds"))
     table = accepted.select(
@@ -79,7 +96,7 @@ def extract_commits(
     write_once(rejected.hint("rebalance"), f"{base}/quarantine")
     if pairs:
         write_text(I.epoch_pair_lines(accepted), f"{base}/epoch_pairs")
-    return stored_commits(spark, base)
+    return stored_commits(parsed.sparkSession, base)
 
 
 def stored_commits(spark: SparkSession, base: str) -> DataFrame:
@@ -161,7 +178,8 @@ def load_repo_daily_commits(spark: SparkSession, root: str, out: str | None = No
 def build_last_commit_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fold the accepted commits into the stored last-commit table as a new snapshot."""
     path = out or fresh_dir(spark, "build_last_commit_table")
-    days = _accepted(spark, root, ("repo_name", "date"))
+    days = _accepted(spark, root, ("repo_name", "date")).groupBy("repo_name").agg(F.max("date").alias("date"))
+    days = write_and_read(days, fresh_dir(spark, "last_days"), "repo_name string, date date")  # read twice below
     snapshot = T.fold_last_commit(src.last_commit(spark, root), days)
     write_snapshot(snapshot.select("id", "repo_name", "date"), path)
     return spark.read.schema(schemas.LAST_COMMIT).parquet(path)

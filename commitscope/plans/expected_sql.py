@@ -225,6 +225,63 @@ FROM accepted a JOIN dominant d ON a.repo_name = d.repo_name
 WHERE d.lang IN {REPORT_LANGUAGES_SQL}
 GROUP BY 1, 2 ORDER BY 1, 2"""
 
+LANGUAGE_LIFETIME_SQL = "WITH " + PARSED_COMMITS_CTE + "," + DOMINANT_CTE + """,
+months AS (
+    SELECT a.repo_name, d.lang, CAST(date_trunc('month', a.date) AS DATE) AS date
+    FROM accepted a JOIN dominant d ON a.repo_name = d.repo_name
+),
+sizes AS (SELECT date, count(*) AS n, year(date) * 12 + month(date) AS m FROM months GROUP BY date),
+runs AS (SELECT *, m - row_number() OVER (ORDER BY m) AS run FROM sizes),
+main_run AS (SELECT run FROM runs GROUP BY run ORDER BY sum(n) DESC, run LIMIT 1),
+main_months AS (SELECT date, m FROM runs WHERE run = (SELECT run FROM main_run)),
+lives AS (
+    SELECT repo_name, lang, min(date) AS start_date, min(m) AS first_m, max(m) AS last_m
+    FROM months JOIN main_months USING (date) GROUP BY repo_name, lang
+),
+ages AS (SELECT m - (SELECT min(m) FROM main_months) AS age FROM main_months)
+SELECT start_date, lang, CAST(age AS INTEGER) AS age, count(*) AS started, count(*) FILTER (last_m - first_m >= age) AS alive,
+       100.0 * count(*) FILTER (last_m - first_m >= age) / count(*) AS percents
+FROM lives JOIN ages ON first_m + age <= (SELECT max(m) FROM main_months)
+GROUP BY start_date, lang, age"""
+
+DEVELOPER_LANGUAGE_MOVES_SQL = "WITH " + PARSED_COMMITS_CTE + "," + DOMINANT_CTE + """,
+authors AS (
+    SELECT DISTINCT shard, line_no,
+           translate(json_extract_string(j, '$.author.email'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS author
+    FROM line_fields WHERE json_type(j, '$.author.email') = 'VARCHAR' AND json_extract_string(j, '$.author.email') <> ''
+),
+yearly AS (
+    SELECT author, year(a.date) AS year, lang, count(*) AS n
+    FROM accepted a JOIN authors USING (shard, line_no) JOIN dominant d ON a.repo_name = d.repo_name
+    WHERE lang <> 'no_lang' GROUP BY ALL
+),
+main AS (
+    SELECT author, year, lang FROM yearly QUALIFY row_number() OVER (PARTITION BY author, year ORDER BY n DESC, lang) = 1
+),
+moves AS (
+    SELECT b.year, a.lang AS from_lang, b.lang AS to_lang, count(*) AS developers
+    FROM main a JOIN main b ON a.author = b.author AND b.year = a.year + 1 GROUP BY ALL
+)
+SELECT CAST(year AS INTEGER) AS year, from_lang, to_lang, developers,
+       100.0 * developers / sum(developers) OVER (PARTITION BY year, from_lang) AS percents
+FROM moves"""
+
+REPOSITORY_FAMILIES_SQL = "WITH RECURSIVE " + PARSED_COMMITS_CTE + """,
+named AS (
+    SELECT DISTINCT first_name AS a, unnest(CAST(json_extract(j, '$.repo_name[*]') AS JSON[])) AS b
+    FROM line_fields WHERE is_object AND first_name IS NOT NULL AND raw_seconds BETWEEN -62135596800 AND 253402300799
+),
+links AS (
+    SELECT a, json_extract_string(b, '$') AS b FROM named WHERE json_type(b) = 'VARCHAR' AND json_extract_string(b, '$') <> ''
+),
+both_ways AS MATERIALIZED (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach AS (
+    SELECT a AS repo_name, a AS member FROM both_ways
+    UNION
+    SELECT r.repo_name, l.b FROM reach r JOIN both_ways l ON l.a = r.member
+)
+SELECT repo_name, min(member) AS family, count(*) AS repos FROM reach GROUP BY repo_name"""
+
 COMMITS_WITH_LANGUAGE_SQL = "WITH " + PARSED_COMMITS_CTE + "," + DOMINANT_CTE + """
 SELECT a.shard, a.line_no, a.repo_name, a.date, d.lang, d.bytes
 FROM accepted a JOIN dominant d ON a.repo_name = d.repo_name"""
@@ -465,6 +522,9 @@ EXPECTED_SQL = {
     "language_coverage_per_month": LANGUAGE_COVERAGE_PER_MONTH_SQL,
     "yearly_language_share": YEARLY_LANGUAGE_SHARE_SQL,
     "top_repositories": TOP_REPOSITORIES_SQL,
+    "language_lifetime": LANGUAGE_LIFETIME_SQL,
+    "developer_language_moves": DEVELOPER_LANGUAGE_MOVES_SQL,
+    "repository_families": REPOSITORY_FAMILIES_SQL,
 }
 
 

@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope import schemas
+from commitscope.operators import activity as A
 from commitscope.operators import files as Fi
+from commitscope.operators import ingest as I
 from commitscope.operators import languages as L
 from commitscope.operators import lookups as Lk
 from commitscope.operators import tables as T
 from commitscope.session import fresh_dir, use_utc
-from commitscope.sinks.files import create_empty_table, export_csv, write_snapshot
+from commitscope.sinks.files import create_empty_table, export_csv, replace_table, write_snapshot
 from commitscope.sources import tables as src
 
+BASE_TABLE_ROWS = (
+    "table_name string, id bigint, repo_name string, lang string, bytes bigint, date date, commits bigint, fileid string"
+)
+
 
 def _snapshot(spark: SparkSession, df: DataFrame, job: str, out, schema: str) -> DataFrame:
     path = out or fresh_dir(spark, job)
@@ -110,6 +116,31 @@ def load_file_ids(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.schema(schemas.FILE_IDS).parquet(f"{base}/fileids")
 
 
+def rebuild_base_tables(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Build the four base tables anew from the raw exports and put them in place of those in ``folder``.
+
+    ``last_commit``, ``all_commits_day``, ``langs`` and ``fileids`` are replaced or created.
+    Returns the rows of all four as stored, with ``table_name`` and null where a table lacks a column.
+    """
+    use_utc(spark)
+    accepted = I.accepted_commits(src.commit_lines(spark, root), keys=(), fields=("repo_name", "date"))
+    days = _snapshot(spark, A.repo_daily_commits(accepted), "repo_days", None, "repo_name string, date date, commits bigint")
+    tables = {
+        "last_commit": (days.groupBy("repo_name").agg(F.max("date").alias("date")), schemas.LAST_COMMIT),
+        "all_commits_day": (days, schemas.REPO_DAILY_COMMITS),
+        "langs": (L.first_languages(src.repo_languages(spark, root)).where("bytes is not null"), schemas.LANGS),
+        "fileids": (Fi.file_id_rows(src.file_listing(spark, root)), schemas.FILE_IDS),
+    }
+    rows = spark.createDataFrame([], BASE_TABLE_ROWS)
+    for name, (new, schema) in tables.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        columns = [column.split()[0] for column in schema.split(", ")]
+        replace_table(T.assign_ids(new, 0).select(*columns), path)
+        stored = spark.read.schema(schema).parquet(path).withColumn("table_name", F.lit(name))
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    return rows
+
+
 def files_with_language(spark: SparkSession, root: str) -> DataFrame:
     """Each listed file with its repository's stored language (null when unknown)."""
     return Fi.files_with_language(src.file_listing(spark, root), src.langs(spark, root))

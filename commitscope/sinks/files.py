@@ -76,15 +76,39 @@ def write_once(df: DataFrame, path: str, partition_by=()) -> None:
     spark = df.sparkSession
     if is_complete(spark, path):
         return
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    started = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    started = _beside(path)
     df.write.partitionBy(*partition_by).parquet(started)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if files.exists(hadoop.Path(path)) or not files.rename(hadoop.Path(started), hadoop.Path(path)):
+    if not _move(spark, started, path):
         raise FileExistsError(f"{path} exists and is not a finished table")
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the table at ``path``, in place of the one that may be there.
+
+    The old table is moved aside once the new one is complete, under a hidden name
+    beside it.  It is never deleted, so ``df`` may even read from it.
+    """
+    spark, started = df.sparkSession, _beside(path)
+    df.write.parquet(started)
+    _move(spark, path, _beside(path))
+    if not _move(spark, started, path):
+        raise FileExistsError(f"{path} was written by another job")
+
+
+def _beside(path: str) -> str:
+    """A new hidden name in the same folder."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return f"{folder}/_{name}-{uuid.uuid4().hex}"
+
+
+def _move(spark, source: str, target: str) -> bool:
+    """Rename a folder; false where there is none or the target exists."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    files = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(old) and not files.exists(new) and files.rename(old, new)
+
+
 def create_empty_table(spark, schema, path: str) -> None:
     """Create an empty Parquet table with ``schema`` at a new ``path``."""
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)

@@ -47,7 +47,7 @@ def test_raw_shard_files_read_as_one_scan(spark, scratch_dir):
         write_lines(f"{folder}/{shards.shard_file_name(n)}", [line % n, "{broken"])
     lines = shards.read_shard_files(spark, folder, 1, 2)
     assert sorted({r.shard for r in lines.collect()}) == ["commits/000000000001.json", "commits/000000000002.json"]
-    parsed = I.parse_commits(lines.withColumn("line_no", lines.shard.isNull().cast("long")))
+    parsed = I.parse_commits(lines, keys=shards.PLACE)
     assert sorted(r.reason or "ok" for r in parsed.collect()) == ["bad_json", "bad_json", "ok", "ok"]
 
 
