@@ -26,17 +26,32 @@ SPELLINGS = {
 COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©|all rights reserved\b).*$"
 
 
-def canonical(text: Column) -> Column:
-    bare = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, " ")
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(bare), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+def canonical_lines(text: Column) -> Column:
+    """The canonical form of each line, as an array."""
+
+    def line(raw: Column) -> Column:
+        bare = F.regexp_replace(raw, COPYRIGHT_LINE, " ")
+        # Two spaces between words, so that each has its own on both sides.
+        words = F.concat(F.lit(" "), F.regexp_replace(F.lower(bare), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+        for old, new in SPELLINGS.items():
+            words = F.replace(words, F.lit(f" {old.replace(' ', '  ')} "), F.lit(f" {new.replace(' ', '  ')} "))
+        return F.btrim(F.regexp_replace(words, " +", " "))
+
+    return F.transform(F.split(F.coalesce(text, F.lit("")), r"\R"), line)
+
+
+def joined(lines: Column) -> Column:
+    """The canonical form of a text, from those of its lines; also spellings that a line end cuts."""
+    words = F.concat(F.lit(" "), F.array_join(F.filter(lines, lambda line: line != ""), " "), F.lit(" "))
     for old, new in SPELLINGS.items():
-        words = F.replace(words, F.lit(f" {old} "), F.lit(f" {new} "))
+        if " " in old:
+            words = F.replace(words, F.lit(f" {old} "), F.lit(f" {new} "))
     return F.btrim(words)
 
 
 def digests(texts: DataFrame) -> DataFrame:
     """``licence, text`` -> ``licence, digest``, one row for each digest."""
-    rows = texts.select("licence", canonical(F.col("text")).alias("text")).where("text != ''")
+    rows = texts.select("licence", joined(canonical_lines(F.col("text"))).alias("text")).where("text != ''")
     return rows.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
@@ -53,10 +68,10 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
 
     ``licences(licence, text)`` may have any size; Spark broadcasts its digests if they are few.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    parts = F.concat(F.array(text), F.when(F.contains(text, F.lit("\n")), F.split(text, r"\R")).otherwise(F.array()))
-    rows = docs.select(F.col(id_col).alias("id"), F.posexplode(parts).alias("part", "text"))
-    rows = rows.select("id", (F.col("part") == 0).alias("whole"), F.sha2(canonical(F.col("text")), 256).alias("digest"))
+    lines = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("lines"))
+    parts = F.concat(F.array(joined(F.col("lines"))), F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array()))
+    rows = lines.select("id", F.posexplode(parts).alias("part", "text")).where("text != ''")
+    rows = rows.select("id", (F.col("part") == 0).alias("whole"), F.sha2("text", 256).alias("digest"))
     found = rows.join(digests(licences), "digest")
     return found.groupBy("id", "licence").agg(F.max("whole").alias("whole"))
 

@@ -162,3 +162,11 @@ def test_token_store_gives_places_and_ids_back(spark, docs, scratch_dir):
     for row in got:
         assert row.start == start and row.n_tokens in want[row.doc_id]
         start += row.n_tokens
+
+
+def test_licence_spellings_side_by_side_and_across_lines(spark):
+    known = spark.createDataFrame([("L", "License, license and sublicense in favor of the center")], "licence string, text string")
+    texts = ["LICENCE licence\nand sub-\nlicense in favour of the centre", "x\nlicense license and sub license in favor of the center", "license", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.find_licences(docs, known).collect()
+    assert sorted((r.id, r.licence, r.whole) for r in found) == [(0, "L", True), (1, "L", False)]
