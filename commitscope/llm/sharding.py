@@ -2,9 +2,10 @@
 
 Keys are sampled with a chance in proportion to their rows' sizes.  Equal steps through
 the sample give splitters that cut the key range into ranges of about equal bytes,
-several for each shard.  The ranges are then measured; one that turns out overfull is
-cut again by a sample of its own.  Last, the ranges are dealt to the shards, largest
-first, each to the emptiest shard.
+several for each shard.  A row larger than such a range gets one of its own.  The ranges
+are then measured; one that turns out overfull is cut again by a sample of its own, until
+none is.  Last, the ranges are dealt to the shards, largest first, each to the emptiest
+shard.
 
 Rows are ordered by key and, where keys repeat or are null, by their place in the table,
 so a key of very many rows is cut like any other range.  Everything is planned as
@@ -28,7 +29,6 @@ OVERFULL = 2.0
 #: A range of more rows is overfull too, so that numbering its rows fits one task.
 RANGE_ROWS = 2_000_000
 ROW_BYTES = 8
-ROUNDS = 8
 
 
 def _position(splitters: list, key: Column) -> Column:
@@ -55,10 +55,18 @@ def _splitters(rows: DataFrame, sizes: dict[int, tuple[int, int]], full: dict[in
     return [(row["at"]["key"], row["at"]["row"]) for row in marks.where("mark > 0").collect()]
 
 
+def _around_large(rows: DataFrame, ranges: int) -> set[tuple]:
+    """Splitters at and right after each row larger than an even range; there are fewer such rows than ranges."""
+    even = (rows.agg(F.sum("size")).first()[0] or 0) / ranges
+    large = rows.where(F.col("size") > even).select("at.key", "at.row").collect()
+    return {(row.key, row.row + after) for row in large for after in (0, 1)}
+
+
 def _ranged(rows: DataFrame, ranges: int) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
     """``rows``, all in range 0 at first, cut into ranges; and the bytes and rows of each."""
     splitters: set[tuple] = set()
-    for _ in range(ROUNDS):
+    new = _around_large(rows, ranges)
+    while True:
         measured = rows.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
         sizes = {row["range"]: (row["bytes"], row["n"]) for row in measured}
         most = OVERFULL * sum(size for size, _ in sizes.values()) / ranges
@@ -66,14 +74,15 @@ def _ranged(rows: DataFrame, ranges: int) -> tuple[DataFrame, dict[int, tuple[in
             k: max(2, round(2 * size / most), 2 * n // RANGE_ROWS)
             for k, (size, n) in sizes.items() if n > 1 and (size > most or n > RANGE_ROWS)
         }
-        new = set(_splitters(rows, sizes, full)) - splitters if full else None
+        if full:
+            new |= set(_splitters(rows, sizes, full)) - splitters
         if not new:
-            break
+            return rows, sizes
         splitters |= new
+        new = set()
         # Null keys come first, as they do in Spark's order.
         ordered = sorted(splitters, key=lambda at: (at[0] is not None, at[0] or 0, at[1]))
         rows = stored(rows.withColumn("range", _position(ordered, F.col("at"))), "ranges")
-    return rows, sizes
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

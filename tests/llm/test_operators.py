@@ -109,6 +109,18 @@ def test_shards_are_gapless_and_even(spark, docs):
     assert max(sizes.values()) < 1.05 * min(sizes.values())
 
 
+def test_rows_after_a_huge_one_stay_whole(spark):
+    """A text of most bytes, with hundreds of short ones after it in key order."""
+    rows = spark.range(600).selectExpr("id as doc_id", "repeat('x', if(id = 3, 300000, 20)) as text")
+    placed = sharding.assign_shards(rows, shards=2).collect()
+    assert sorted(r.id for r in placed) == list(range(600))
+    slots = defaultdict(list)
+    for r in placed:
+        slots[r.shard].append(r.slot)
+    assert sorted(map(len, slots.values())) == [1, 599]
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_licence_is_known_in_another_edition(spark):
     known = licences.known_licences(spark)
     text = known.where("licence = 'MIT'").first().text
