@@ -23,7 +23,14 @@ SPELLINGS = {
     "licenced": "licensed", "noncommercial": "non commercial", "organisation": "organization", "programme": "program",
     "recognised": "recognized", "sub license": "sublicense", "whilst": "while", "wilful": "willful",
 }
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©|all rights reserved\b).*$"
+#: Words that follow "copyright" in a licence's own wording, where a statement has a sign, a year or a holder.
+WORDING = "and|are|disclaimer|doctrines|holders?|if|interest|laws?|licen[cs]es?|notices?|on|or|owners?|ownership|permission|statements?|treaty"
+_MARK = r"(?:\(c\)|©|\d{4}|[<\[{])"
+#: A copyright statement, which ends with its line.
+COPYRIGHT_LINE = (
+    rf"(?im)^\W*(?:copyright\b[\s:,]*(?:{_MARK}|(?!(?:{WORDING})\b)(?-i:\p{{Lu}}))"
+    rf"|\(c\)\s*(?:copyright\b|{_MARK})|©|all rights reserved\b).*$"
+)
 
 
 def canonical_lines(text: Column) -> Column:

@@ -5,6 +5,7 @@ columns whose names the operators use themselves.
 """
 
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -182,3 +183,16 @@ def test_licence_spellings_side_by_side_and_across_lines(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = licences.find_licences(docs, known).collect()
     assert sorted((r.id, r.licence, r.whole) for r in found) == [(0, "L", True), (1, "L", False)]
+
+
+def test_licences_are_known_at_any_line_width(spark):
+    def wrapped(text, width):
+        """Paragraphs filled anew; a copyright statement keeps its line."""
+        fill = lambda part: part if re.match(r"\s*Copyright \(C\)", part) else textwrap.fill(part, width, break_long_words=False)
+        return "\n\n".join(map(fill, text.split("\n\n")))
+
+    known = licences.known_licences(spark)
+    texts = [(r.licence, r.text) for r in known.collect() if "\n" in r.text]
+    rows = [(f"{name} {width}", "Copyright (c) 2020 Somebody\n\n" + wrapped(text, width)) for name, text in texts for width in range(20, 100, 9)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string"), known).where("whole").collect()
+    assert {(r.id, r.licence) for r in found} == {(i, i.split()[0]) for i, _ in rows}
