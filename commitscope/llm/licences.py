@@ -3,7 +3,8 @@
 A text is brought to a canonical form in which editions of the same licence agree:
 copyright lines go, case and punctuation don't count, and equivalent spellings are made
 one.  The SHA-256 of the whole canonical text is then looked up among the digests of the
-known licences, by a hash join.  Documents are looked up as a whole, and each of their
+known licences, by a hash join.  Each licence is known in several editions: with and
+without its title, list numbers and the advice that follows its terms.  Documents are looked up as a whole, and each of their
 lines for itself, since notices usually stand on a line of their own.
 
 Null texts, and texts of copyright lines and punctuation alone, match nothing.
@@ -11,6 +12,7 @@ Null texts, and texts of copyright lines and punctuation alone, match nothing.
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -21,7 +23,13 @@ SPELLINGS = {
     "cancelled": "canceled", "favour": "favor", "favourite": "favorite", "fulfil": "fulfill", "https": "http",
     "initialise": "initialize", "judgement": "judgment", "labour": "labor", "licence": "license", "licences": "licenses",
     "licenced": "licensed", "noncommercial": "non commercial", "organisation": "organization", "programme": "program",
-    "recognised": "recognized", "sub license": "sublicense", "whilst": "while", "wilful": "willful",
+    "copyright owner": "copyright holder", "recognised": "recognized", "sub license": "sublicense", "whilst": "while", "wilful": "willful",
+}
+#: Places where a licence names its holder, in the canonical form of a whole text.
+HOLDERS = {
+    r" neither the names? of .{1,200}? (?:nor|or) the names? of (?:its|their|any|the) contributors ": " neither the holder nor contributors ",
+    r" provided by .{1,200}? as is and any express ": " provided as is and any express ",
+    r" in no event shall .{1,200}? be liable for any direct ": " in no event shall be liable for any direct ",
 }
 #: Words that follow "copyright" in a licence's own wording, where a statement has a sign, a year or a holder.
 WORDING = "and|are|disclaimer|doctrines|holders?|if|interest|laws?|licen[cs]es?|notices?|on|or|owners?|ownership|permission|statements?|treaty"
@@ -53,6 +61,8 @@ def joined(lines: Column) -> Column:
     for old, new in SPELLINGS.items():
         if " " in old:
             words = F.replace(words, F.lit(f" {old} "), F.lit(f" {new} "))
+    for old, new in HOLDERS.items():
+        words = F.regexp_replace(words, old, new)
     return F.btrim(words)
 
 
@@ -62,12 +72,23 @@ def digests(texts: DataFrame) -> DataFrame:
     return rows.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
+def editions(text: str, titles: list[str]) -> set[str]:
+    """The text with each title or none, with and without list numbers and what follows the end of its terms."""
+    end = "END OF TERMS AND CONDITIONS"
+    terms = text.split(end)[0]
+    bodies = {form for whole in (text, terms, terms + end) for form in (whole, re.sub(r"(?m)^[ \t]*\d+\.[ \t]+", "", whole))}
+    return {f"{title}\n\n{body}" for title in ("", *titles) for body in bodies}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The licence texts and notices that come with the library: ``licence, text``."""
+    """The licence texts, in all editions, and notices that come with the library: ``licence, text``."""
     folder = files("commitscope.llm") / "licence_texts"
-    texts = [(f.name.removesuffix(".txt"), f.read_text()) for f in folder.iterdir() if f.name != "notices.txt"]
-    notices = [tuple(line.split("\t")) for line in (folder / "notices.txt").read_text().splitlines()]
-    return spark.createDataFrame(texts + notices, "licence string, text string")
+    listed = {name: [line.split("\t") for line in (folder / name).read_text().splitlines()] for name in ("titles.txt", "notices.txt")}
+    texts = [
+        (name, edition) for f in folder.iterdir() if f.name not in listed for name in [f.name.removesuffix(".txt")]
+        for edition in sorted(editions(f.read_text(), [title for of, title in listed["titles.txt"] if of == name]))
+    ]
+    return spark.createDataFrame(texts + [tuple(notice) for notice in listed["notices.txt"]], "licence string, text string")
 
 
 def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

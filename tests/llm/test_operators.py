@@ -8,6 +8,7 @@ import re
 import textwrap
 import zlib
 from collections import Counter, defaultdict
+from importlib.resources import files
 
 import pytest
 
@@ -187,8 +188,8 @@ def test_licence_spellings_side_by_side_and_across_lines(spark):
 
 def test_licences_are_known_at_any_line_width(spark):
     def wrapped(text, width):
-        """Paragraphs filled anew; a copyright statement keeps its line."""
-        fill = lambda part: part if re.match(r"\s*Copyright \(C\)", part) else textwrap.fill(part, width, break_long_words=False)
+        """Paragraphs filled anew, but for those with a copyright statement, which ends with its line."""
+        fill = lambda part: part if re.search(r"Copyright \(C\)", part) else textwrap.fill(part, width, break_long_words=False)
         return "\n\n".join(map(fill, text.split("\n\n")))
 
     known = licences.known_licences(spark)
@@ -196,3 +197,19 @@ def test_licences_are_known_at_any_line_width(spark):
     rows = [(f"{name} {width}", "Copyright (c) 2020 Somebody\n\n" + wrapped(text, width)) for name, text in texts for width in range(20, 100, 9)]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string"), known).where("whole").collect()
     assert {(r.id, r.licence) for r in found} == {(i, i.split()[0]) for i, _ in rows}
+
+
+def test_usual_licence_files_are_known(spark):
+    """Files as projects have them: with a title, a holder's name, or without the advice at the end."""
+    known = licences.known_licences(spark)
+    folder = files("commitscope.llm") / "licence_texts"
+    mit, apache, bsd = ((folder / f"{name}.txt").read_text() for name in ("MIT", "Apache-2.0", "BSD-3-Clause"))
+    apache = "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\n" + apache
+    head = "Copyright (c) 2020 Somebody\n\n"
+    rows = [
+        ("MIT", "MIT License\n\n" + head + mit), ("MIT", "The MIT License (MIT)\n\n" + head + mit), ("MIT", head + mit),
+        ("Apache-2.0", apache), ("Apache-2.0", apache.split("   APPENDIX")[0]),
+        ("BSD-3-Clause", head + bsd.replace("the copyright holder nor", "Some Project nor").replace("3. ", "* ").replace("2. ", "* ").replace("1. ", "* ")),
+    ]
+    found = licences.find_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string"), known)
+    assert sorted((r.id, r.licence, r.whole) for r in found.collect()) == [(i, name, True) for i, (name, _) in enumerate(rows)]
