@@ -1,6 +1,7 @@
 """Credentials in text, with false alarms removed by a random forest.
 
-A candidate is a run of 12 or more letters, digits and ``+ / _ -`` with a digit in it.
+A candidate is any value that a name such as ``password`` is set to by ``=`` or ``:``, and
+any other run of 12 or more letters, digits and ``+ / _ -`` with a digit in it.
 The forest decides on each from its length, how often its characters change between
 digits, upper and lower case, how much of it is dictionary words, the document's path,
 and the words next to it.  It is trained from labelled findings.
@@ -17,6 +18,9 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, functions as F
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{12,}"
+#: A credential's name with the sign that sets it.
+NAMED = r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private|auth)[_\-]?key)[\w\-]*[\"'\]]* ?[:=]+>?"
+VALUE = r"[\"'`]*([^\s\"'`]+)"
 CHANGE = r"(?<=[0-9])(?=[^0-9])|(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])"
 NEIGHBOURS = 2
 HASHED = 256
@@ -32,13 +36,20 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+").alias("words"),
     )
     looks = lambda word: (F.length(word) >= 12) & word.rlike("[0-9]") & word.rlike(CANDIDATE)
-    found = F.filter(F.transform("words", lambda word, i: F.when(looks(word), i)), lambda i: i.isNotNull())
+    at = lambda i: F.coalesce(F.get("words", i), F.lit(""))
+    follows = lambda i: at(i - 1).rlike("[:=]>?$") & F.concat_ws(" ", at(i - 2), at(i - 1)).rlike(f"{NAMED}$")
+    wanted = lambda word, i: looks(word) | word.rlike(NAMED + VALUE) | follows(i)
+    found = F.filter(F.transform("words", lambda word, i: F.when(wanted(word, i), i)), lambda i: i.isNotNull())
     rows = words.select("*", F.explode(found).alias("word"))
     near = F.slice("words", F.greatest(F.lit(1), F.col("word") + 1 - NEIGHBOURS), F.least(F.col("word"), F.lit(NEIGHBOURS)))
     own = F.get("words", F.col("word"))
     rows = rows.select("id", "path", "word", near.alias("before"), F.slice("words", F.col("word") + 2, F.lit(NEIGHBOURS)).alias("after"), own.alias("own"))
-    values = F.filter(F.regexp_extract_all("own", F.lit(f"({CANDIDATE})")), lambda value: value.rlike("[0-9]"))
-    rows = rows.withColumn("value", F.explode(values))
+    set_before = F.array_join("before", " ").rlike(f"{NAMED}$")
+    named = F.when(set_before, F.regexp_extract("own", VALUE, 1)).otherwise(F.regexp_extract("own", NAMED + VALUE, 1))
+    rows = rows.withColumn("named", F.regexp_replace(named, "[,;.]+$", ""))
+    runs = F.regexp_extract_all(F.replace("own", "named", F.lit(" ")), F.lit(f"({CANDIDATE})"))
+    values = F.concat(F.filter(F.array("named"), lambda value: value != ""), F.filter(runs, lambda value: value.rlike("[0-9]")))
+    rows = rows.withColumn("value", F.explode(values)).drop("named")
     lead = F.expr("substring_index(own, value, 1)")  # such as "password=" in the same word
     return rows.withColumn("before", F.concat("before", F.array(lead))).drop("own")
 

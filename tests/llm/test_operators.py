@@ -12,7 +12,7 @@ from importlib.resources import files
 
 import pytest
 
-from commitscope.llm import decontamination, exact_dedup, licences, quality, sharding, simhash, token_files, urls
+from commitscope.llm import decontamination, exact_dedup, licences, quality, secrets, sharding, simhash, token_files, urls
 
 LONG = " ".join(f"word{i}" for i in range(3000))
 ROWS = [
@@ -213,3 +213,14 @@ def test_usual_licence_files_are_known(spark):
     ]
     found = licences.find_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string"), known)
     assert sorted((r.id, r.licence, r.whole) for r in found.collect()) == [(i, name, True) for i, (name, _) in enumerate(rows)]
+
+
+def test_any_value_of_a_credential_name_is_a_candidate(spark):
+    # All credentials here are made up for the test.
+    texts = {
+        "so password=hunter2, then": "hunter2", "PASSWORD: Tr0ub4dor&3": "Tr0ub4dor&3", 'Token = "9233A8ECF7C5"### x': "9233A8ECF7C5",
+        "api_key='abc'": "abc", "card 9807915762804490 raie": "9807915762804490", "the password is short": None,
+    }
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, path string")
+    found = secrets.candidates(docs).collect()
+    assert sorted((r.id, r.value) for r in found) == [(i, value) for i, value in enumerate(texts.values()) if value]
