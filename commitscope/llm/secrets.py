@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from commitscope.llm.storage import stored
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{12,}"
 #: A credential's name with the sign that sets it.
@@ -25,8 +27,6 @@ CHANGE = r"(?<=[0-9])(?=[^0-9])|(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])"
 NEIGHBOURS = 2
 HASHED = 256
 TREES, DEPTH, SEED = 30, 8, 11
-#: The dictionary becomes part of the plan, so it holds common words only.
-MAX_WORDS = 20_000
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "path") -> DataFrame:
@@ -54,32 +54,31 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.withColumn("before", F.concat("before", F.array(lead))).drop("own")
 
 
-def _covered(value: Column, dictionary: list[str]) -> Column:
-    """Share of the value's characters that stand in dictionary words."""
-    parts = F.split(F.regexp_replace(value, r"(?<=[a-z])(?=[A-Z])", " "), r"[^A-Za-z]+")
-    known = F.filter(parts, lambda part: (F.length(part) > 2) & F.lower(part).isin(dictionary))
-    return F.length(F.array_join(known, "")) / F.length(value)
+def _covered(found: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``value, known``: how many characters of each value stand in dictionary words, where any do."""
+    parts = F.split(F.regexp_replace("value", r"(?<=[a-z])(?=[A-Z])", " "), r"[^A-Za-z]+")
+    words = found.select("value").distinct().select("value", F.explode(parts).alias("part")).where("length(part) > 2")
+    known = words.withColumn("word", F.lower("part")).join(dictionary, "word", "left_semi")
+    return known.groupBy("value").agg(F.sum(F.length("part")).alias("known"))
 
 
-def _numbers(found: DataFrame, dictionary: list[str]) -> DataFrame:
+def _numbers(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     value, tag = F.col("value"), lambda mark, words: F.transform(words, lambda w: F.concat(F.lit(mark), F.lower(F.regexp_replace(w, r"[\W_]+", ""))))
-    return found.withColumns({
+    return found.join(_covered(found, dictionary), "value", "left").withColumns({
         "size": F.length(value).cast("double"),
         "changes": F.regexp_count(value, F.lit(CHANGE)) / F.length(value),
         "digits": F.regexp_count(value, F.lit("[0-9]")) / F.length(value),
-        "covered": _covered(value, dictionary),
+        "covered": F.coalesce("known", F.lit(0)) / F.length(value),
         "near": F.concat(tag("<", F.col("before")), tag(">", F.col("after")), tag("/", F.split("path", r"[/\\.]"))),
     })
 
 
-def train_forest(findings: DataFrame, dictionary: DataFrame) -> tuple[PipelineModel, list[str]]:
+def train_forest(findings: DataFrame, dictionary: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit on labelled ``findings`` (columns of ``candidates`` and ``secret``, 0 or 1).
 
-    ``dictionary(word)`` lists common words in lower case.
+    ``dictionary(word)`` lists common words in lower case, any number of them.
     """
-    words = [row.word for row in dictionary.select("word").distinct().limit(MAX_WORDS + 1).collect()]
-    if len(words) > MAX_WORDS:
-        raise ValueError(f"the dictionary has more than {MAX_WORDS} words")
+    words = stored(dictionary.select("word").distinct(), "dictionary")
     stages = [
         HashingTF(inputCol="near", outputCol="hashed", numFeatures=HASHED, binary=True),
         VectorAssembler(inputCols=["size", "changes", "digits", "covered", "hashed"], outputCol="features"),
@@ -89,7 +88,7 @@ def train_forest(findings: DataFrame, dictionary: DataFrame) -> tuple[PipelineMo
     return Pipeline(stages=stages).fit(rows), words
 
 
-def find_secrets(found: DataFrame, forest: tuple[PipelineModel, list[str]]) -> DataFrame:
+def find_secrets(found: DataFrame, forest: tuple[PipelineModel, DataFrame]) -> DataFrame:
     """``id, word, value, secret`` for every candidate; ``secret`` is false for false alarms."""
     model, words = forest
     return model.transform(_numbers(found, words)).select("id", "word", "value", (F.col("prediction") == 1).alias("secret"))

@@ -224,3 +224,13 @@ def test_any_value_of_a_credential_name_is_a_candidate(spark):
     docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, path string")
     found = secrets.candidates(docs).collect()
     assert sorted((r.id, r.value) for r in found) == [(i, value) for i, value in enumerate(texts.values()) if value]
+
+
+def test_dictionary_of_any_size(spark):
+    # All credentials here are made up for the test.
+    texts = [f"password=x{i}Kq{i * 7919}" for i in range(40)] + [f"see chapter-summary-{i} there" for i in range(40)] + [None]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, path string")
+    words = spark.range(30_000).selectExpr("concat('w', id) as word").union(spark.createDataFrame([("chapter",), ("summary",)], "word string"))
+    found = secrets.candidates(docs)
+    forest = secrets.train_forest(found.withColumn("secret", (found.id < 40).cast("int")), words)
+    assert {r.id: r.secret for r in secrets.find_secrets(found, forest).collect()} == {i: i < 40 for i in range(80)}
