@@ -13,14 +13,17 @@ distance from there to the 90 % quantile.  What scores above it is rejected.
 
 A document's score is its mean surprise per symbol (the logarithm of its perplexity),
 taken together with ``PRIOR`` symbols of its language's typical surprise, so that a very
-short text needs strong evidence.  Documents without words, or in a language without
-trusted text, are kept: nothing speaks against them.
+short text needs strong evidence.  Documents whose language is not given, or has too
+little trusted text for a limit, are judged by a model and limit made from all trusted
+text.  Documents without words, or in a language without any trusted text, are kept:
+nothing speaks against them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from math import exp
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -36,7 +39,10 @@ REPEAT_MARK = "\x01"
 HELD_OUT = 5
 PRIOR = 100
 FENCE, LEAST_MARGIN = 8, 0.2
-MAX_LANGUAGES = 256
+#: Stands for all trusted text, and for documents without a language.
+ANY = ""
+#: Languages whose tables a task keeps unpacked at a time.
+UNPACKED = 16
 #: Up to so many ids of trusted documents are sent to every task (some 50 MB); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -105,9 +111,7 @@ def _alphabets(trusted: DataFrame) -> dict[str, np.ndarray]:
     ranked = counts.groupBy("lang", "point").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "point"))
     top = ranked.withColumn("rank", rank).where(F.col("rank") <= SYMBOLS - REPEAT - 1)
-    rows = top.groupBy("lang").agg(F.sort_array(F.collect_list("point")).alias("points")).limit(MAX_LANGUAGES + 1).collect()
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages have trusted text")
+    rows = top.groupBy("lang").agg(F.sort_array(F.collect_list("point")).alias("points")).collect()
     return {row.lang: row.points for row in rows}
 
 
@@ -125,7 +129,7 @@ def _models(trusted: DataFrame, alphabets: dict[str, list[int]]) -> dict[str, by
         counts = np.zeros(SYMBOLS**ORDER, np.int64)
         counts[rows["gram"]] = rows["n"]
         table = surprise(counts.reshape((SYMBOLS,) * ORDER)).astype(np.float16)
-        return pd.DataFrame({"lang": [key[0]], "model": [table.tobytes()]})
+        return pd.DataFrame({"lang": [key[0]], "model": [compress(table.tobytes(), 1)]})
 
     counts = trusted.mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     return {row.lang: bytes(row.model) for row in counts.groupBy("lang").applyInPandas(model, "lang string, model binary").toLocalIterator()}
@@ -137,7 +141,8 @@ class QualityJudge:
     def __init__(self, trusted: DataFrame):
         """``trusted``: ``lang, text`` of documents known to be good."""
         spark = trusted.sparkSession
-        rows = trusted.select(_language("lang"), "text", (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out"))
+        langs = F.explode(F.array_distinct(F.array(_language("lang"), F.lit(ANY)))).alias("lang")
+        rows = trusted.select(langs, "text", (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out"))
         alphabets = _alphabets(rows.select("lang", "text"))
         self.models = spark.sparkContext.broadcast((alphabets, _models(rows.where("not held_out").select("lang", "text"), alphabets)))
         scored = stored(rows.where("held_out").select("lang", self._sums("lang", "text").alias("s")), "held-out-scores").where("s.symbols > 0")
@@ -146,6 +151,7 @@ class QualityJudge:
         score = self._score(F.col("lang"), F.col("s"))
         spread = scored.groupBy("lang").agg(F.percentile(score, F.array(F.lit(0.5), F.lit(0.9))).alias("q")).collect()
         self.limits = {row.lang: row.q[0] + max(LEAST_MARGIN, FENCE * (row.q[1] - row.q[0])) for row in spread}
+        self.judged_as = {lang: lang if lang in self.limits else ANY for lang in alphabets}
 
     def _sums(self, lang, text):
         models, tables = self.models, {}
@@ -153,13 +159,18 @@ class QualityJudge:
         @F.pandas_udf("surprise double, symbols long")
         def of(langs: pd.Series, texts: pd.Series) -> pd.DataFrame:
             alphabets, known = models.value
-            rows = []
-            for lang, text in zip(langs, texts):
-                if lang in known and lang not in tables:
-                    tables[lang] = alphabet(alphabets[lang]), np.frombuffer(known[lang], np.float16)
-                found = grams(text, tables[lang][0]) if lang in known else ()
-                rows.append((tables[lang][1][found].sum(dtype=np.float64) if len(found) else 0.0, len(found)))
-            return pd.DataFrame(rows, columns=["surprise", "symbols"])
+            surprises, symbols = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+            for lang, places in texts.groupby(langs.to_numpy()).indices.items():
+                if lang not in known:
+                    continue
+                if lang not in tables:
+                    if len(tables) >= UNPACKED:
+                        tables.clear()
+                    tables[lang] = alphabet(alphabets[lang]), np.frombuffer(decompress(known[lang]), np.float16)
+                for place in places:
+                    found = grams(texts.iat[place], tables[lang][0])
+                    surprises[place], symbols[place] = tables[lang][1][found].sum(dtype=np.float64), len(found)
+            return pd.DataFrame({"surprise": surprises, "symbols": symbols})
 
         return of(lang, text)
 
@@ -170,7 +181,8 @@ class QualityJudge:
     def judged(self, docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
         """``docs`` as column ``doc``, with ``perplexity``, ``limit`` (null: not judged) and ``kept``."""
         rows = docs.select(F.struct("*").alias("doc"))
-        lang = _language(f"doc.`{lang_col}`")
+        own = _language(f"doc.`{lang_col}`")
+        lang = F.coalesce(_lookup(self.judged_as, own).cast("string"), own)
         rows = rows.withColumn("sums", self._sums(lang, F.col(f"doc.`{text_col}`")))
         rows = rows.withColumn("perplexity", F.exp(self._score(lang, F.col("sums"))))
         rows = rows.withColumn("limit", _lookup({k: exp(v) for k, v in self.limits.items()}, lang)).drop("sums")
@@ -178,10 +190,10 @@ class QualityJudge:
 
 
 def _language(column: str):
-    return F.coalesce(F.col(column), F.lit("")).alias("lang")
+    return F.coalesce(F.col(column), F.lit(ANY)).alias("lang")
 
 
-def _lookup(values: dict[str, float], key):
+def _lookup(values: dict[str, float | str], key):
     pairs = [F.lit(x) for pair in values.items() for x in pair]
     return F.try_element_at(F.create_map(*pairs), key) if pairs else F.lit(None).cast("double")
 

@@ -144,6 +144,17 @@ def test_poor_text_is_told_from_good(spark):
     assert len(rows) == len(docs) and all(r.kept == r.doc.want for r in rows)
 
 
+def test_poor_text_goes_without_a_language_or_a_limit_of_its_own(spark):
+    good = [f"The {a} {b} walked to the {c}." for a in ("big", "small", "young", "tired") for b in ("dog", "man", "girl", "horse") for c in ("river", "hill", "road", "lake")]
+    # More languages than a task keeps unpacked, with one text each.
+    trusted = [("en", text) for text in good] + [(f"l{i}", good[i % len(good)]) for i in range(300)]
+    judge = quality.QualityJudge(spark.createDataFrame(trusted, "lang string, text string"))
+    junk = "xq7 zzkw #@! vvvv qqj 0x9f " * 40  # made up for the test
+    docs = [(lang, text, text != junk) for lang in (None, "en", "l1", "l2", "l299") for text in (good[5], junk)]
+    rows = judge.judged(spark.createDataFrame(docs, "lang string, text string, want boolean"), "lang", "text").collect()
+    assert len(rows) == len(docs) and all(r.kept == r.doc.want and r.limit is not None for r in rows)
+
+
 def test_longest_rule_decides(spark):
     rules = [urls.Rule("allow", "org", "/"), urls.Rule("block", "example.org", "/es/")]
     pages = [("http://www.Example.ORG/es/x?q", "example.org/es/"), ("http://example.org/en", "org/"), ("http://badexample.org/es/", "org/"),
