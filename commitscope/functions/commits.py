@@ -6,8 +6,8 @@ the first entry of ``repo_name`` and ``committer.date``.  The date is usually
 object, sometimes the text ``yyyy-MM-dd HH:mm:ss UTC``; anything else has no
 usable time.
 
-The line is parsed once, as the only element of an array: text around the object,
-or a second object on the line, then breaks the parse or gives a second element.
+The line is parsed once, between two marks in a list: text around the object, or a
+second object on the line, then breaks the parse or gives a further element.
 The repository names and the date come back as variants, which keep apart a list
 or an object and a text that looks like one.
 """
@@ -33,23 +33,30 @@ TEXT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 TEXT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss z"
 
 LINE_FIELDS = "commit: string, committer: struct<date: variant>, repo_name: variant"
-AUTHOR_FIELD = "author: struct<email: variant>"
+WITH_AUTHOR = f"{LINE_FIELDS}, author: struct<email: variant>"
+WITH_COMMITTER = LINE_FIELDS.replace("date: variant", "date: variant, email: variant")
+WITH_MESSAGE = f"{LINE_FIELDS}, message: variant"
 
+# Spark's reader also takes single quotes, NaN and Infinity unless told otherwise.
+JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_line(value: Column, more: str = "") -> Column:
-    """The objects on the line (one pass over the text); null or empty for broken JSON.
 
-    A field of an unexpected type is null and leaves the others as they are.  ``more``
-    names further fields to read, such as ``AUTHOR_FIELD``.
+def parse_line(value: Column, fields: str = LINE_FIELDS) -> Column:
+    """The objects on the line between two marks (one pass over the text); null for broken JSON.
+
+    A field of an unexpected type is null and leaves the others as they are.  ``fields``
+    names those to read.  The mark is a hash of the line, which the line itself can't
+    hold: text that closes the list early loses one.
     """
-    wrapped = F.concat(F.lit('{"line":['), value, F.lit("]}"))
-    fields = f"{LINE_FIELDS}, {more}" if more else LINE_FIELDS
-    return F.from_json(wrapped, f"line array<struct<{fields}>>", {"allowSingleQuotes": "false"})["line"]
+    mark = F.concat(F.lit('{"mark":'), F.xxhash64(value).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"line":['), mark, F.lit(","), value, F.lit(","), mark, F.lit("]}"))
+    return F.from_json(wrapped, f"line array<struct<mark: bigint, {fields}>>", JSON_ONLY)["line"]
 
 
-def only_object(objects: Column) -> Column:
-    """The parsed line when it is one JSON object, else null."""
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+def only_object(objects: Column, value: Column) -> Column:
+    """The parsed line when ``value`` is one JSON object, else null."""
+    marked = lambda place: F.get(objects, F.lit(place))["mark"] == F.xxhash64(value)
+    return F.when((F.size(objects) == 3) & marked(0) & marked(2), F.get(objects, F.lit(1)))
 
 
 def first_repo_name(names: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitscope.functions import commits as C
@@ -35,7 +35,7 @@ def parse_commits(lines: DataFrame, carry: tuple[str, ...] = (), keys=LINE_KEYS)
     """
     keys = (*keys, *carry)
     line = lines.select(*keys, "value", C.parse_line(F.col("value")).alias("objects"))
-    nested = line.select(*keys, C.only_object(F.col("objects")).alias("j"))
+    nested = line.select(*keys, C.only_object(F.col("objects"), F.col("value")).alias("j"))
     values = nested.select(
         *keys,
         F.col("j").isNotNull().alias("is_object"),
@@ -87,30 +87,45 @@ def accepted_commits(lines: DataFrame, keys=LINE_KEYS, fields=ACCEPTED_FIELDS) -
     )
 
 
-def commit_repositories(lines: DataFrame) -> DataFrame:
-    """``repo_name, names``: of each accepted line the first repository and all that it lists."""
-    line = lines.select("value", C.only_object(C.parse_line(F.col("value"))).alias("j"))
-    fields = line.select(
+def _accepted_with(lines: DataFrame, fields: str, more: dict[str, Column]) -> DataFrame:
+    """``repo_name, seconds`` of the accepted lines, and ``more``: expressions over the parsed line ``j``."""
+    line = lines.select("value", C.parse_line(F.col("value"), fields).alias("objects"))
+    line = line.select(C.only_object(F.col("objects"), F.col("value")).alias("j"))
+    parsed = line.select(
         C.first_repo_name(F.col("j.repo_name")).alias("repo_name"),
-        C.all_repo_names(F.col("j.repo_name")).alias("names"),
         C.date_seconds(F.col("j.committer.date")).alias("seconds"),
+        *(column.alias(name) for name, column in more.items()),
     )
-    return fence(fields).where("repo_name is not null and seconds is not null").select("repo_name", "names")
+    return fence(parsed).where("repo_name is not null and seconds is not null")
+
+
+def _address(email: Column) -> Column:
+    """An e-mail address that names a developer; the case of A-Z does not count."""
+    return F.translate(C.text_of(email), ascii_uppercase, ascii_lowercase)
+
+
+def commit_repositories(lines: DataFrame) -> DataFrame:
+    """``repo_name, names``: of each accepted line the first repository and all that it lists."""
+    names = C.all_repo_names(F.col("j.repo_name"))
+    return _accepted_with(lines, C.LINE_FIELDS, {"names": names}).select("repo_name", "names")
 
 
 def authored_commits(lines: DataFrame) -> DataFrame:
-    """``repo_name, date, author`` of the accepted lines whose author has an e-mail address.
+    """``repo_name, date, author`` of the accepted lines whose author has an e-mail address."""
+    known = _accepted_with(lines, C.WITH_AUTHOR, {"author": _address(F.col("j.author.email"))})
+    return known.where("author is not null").select("repo_name", C.utc_day(F.col("seconds")).alias("date"), "author")
 
-    The address names the author; the case of A-Z does not count.
-    """
-    line = lines.select("value", C.only_object(C.parse_line(F.col("value"), C.AUTHOR_FIELD)).alias("j"))
-    fields = line.select(
-        C.first_repo_name(F.col("j.repo_name")).alias("repo_name"),
-        F.translate(C.text_of(F.col("j.author.email")), ascii_uppercase, ascii_lowercase).alias("author"),
-        C.date_seconds(F.col("j.committer.date")).alias("seconds"),
-    )
-    known = fence(fields).where("repo_name is not null and seconds is not null and author is not null")
-    return known.select("repo_name", C.utc_day(F.col("seconds")).alias("date"), "author")
+
+def committed_moments(lines: DataFrame) -> DataFrame:
+    """``repo_name, seconds, developer`` of the accepted lines whose committer has an e-mail address."""
+    known = _accepted_with(lines, C.WITH_COMMITTER, {"developer": _address(F.col("j.committer.email"))})
+    return known.where("developer is not null").select("repo_name", "seconds", "developer")
+
+
+def commit_messages(lines: DataFrame) -> DataFrame:
+    """``repo_name, date, message`` of the accepted lines; ``message`` is null where there is no text."""
+    known = _accepted_with(lines, C.WITH_MESSAGE, {"message": C.text_of(F.col("j.message"))})
+    return known.select("repo_name", C.utc_day(F.col("seconds")).alias("date"), "message")
 
 
 def ingest_commits(lines: DataFrame) -> DataFrame:

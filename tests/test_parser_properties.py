@@ -17,10 +17,14 @@ LOW, HIGH = -62135596800, 253402300799
 TEXT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC")
 
 
+def not_json(name: str):
+    raise ValueError(name)
+
+
 def expected(line: str):
     """(repo_name, seconds, reason) computed with the standard library only."""
     try:
-        obj = json.loads(line)
+        obj = json.loads(line, parse_constant=not_json)
     except ValueError:
         return (None, None, "bad_json")
     if not isinstance(obj, dict):
@@ -96,6 +100,11 @@ def test_parser_matches_brute_force(spark, rows):
         '{"commit":"f2","committer":{"date":{"seconds":"NO DATE"}},"repo_name":["a/one"]}',
         "null", "", "[1]", '"x"', "{}",
     ]
+    whole = fixed[0]
+    # Texts that are no JSON object but could pass for one inside other JSON; made up for the test.
+    fixed += [whole.replace('"f1"', number) for number in ("NaN", "-Infinity", "Infinity", "+INF")]
+    fixed += [f"{whole}{between}{whole}" for between in ('],"x":[', '],"line":[', ",", " ", '],"line":[{"mark":1},', "]}")]
+    fixed += [f"{whole},", f",{whole}", f"{whole}]", f"[{whole}", f'{whole}],"x":[{{}}', f"  {whole}\t", whole[:-1]]
     lines = [render(obj, cut) for obj, cut in rows] + fixed
     parsed = I.parse_commits(lines_frame(spark, lines)).orderBy("line_no")
     got = [(r.repo_name, r.seconds, r.reason) for r in parsed.select("repo_name", "seconds", "reason").collect()]
