@@ -2,11 +2,12 @@
 
     spark-submit --py-files commitscope.zip -m commitscope JOB DATASET OUT [--format parquet|csv]
     python -m commitscope JOB DATASET OUT
+    python -m commitscope sql DATASET OUT --statement "SELECT lang, count(*) FROM langs GROUP BY lang"
 
 ``DATASET`` is a folder of input tables (``commit_lines.parquet`` ...).  The
 job's result is written to ``OUT`` (Parquet by default, CSV with a header on
 request); ``OUT`` must not exist.  ``python -m commitscope --list`` prints the
-jobs with their descriptions.
+jobs with their descriptions.  ``sql`` runs a statement over the input tables as views.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import argparse
 import inspect
 import sys
 
-from commitscope.plans import activity, cohorts, reports, tables
+from commitscope.plans import activity, cohorts, insights, reports, tables
 from commitscope.sinks.files import CSV_KEEP_BLANKS
+from commitscope.sources.tables import register_views
 
-MODULES = (reports, activity, tables)
+SQL_JOB = "sql"
+
+MODULES = (reports, activity, tables, cohorts, insights)
 
 
 def jobs() -> dict:
@@ -47,6 +51,7 @@ def main(argv=None) -> int:
     parser.add_argument("dataset", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--statement", help="the query of the sql job")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     available = jobs()
@@ -54,13 +59,19 @@ def main(argv=None) -> int:
         for name in sorted(available):
             print(f"{name}: {describe(available[name])}")
         return 0
-    if args.job not in available or not args.dataset or not args.out:
+    if args.job not in (*available, SQL_JOB) or not args.dataset or not args.out:
         parser.error("give a job from --list, a dataset folder and an output path")
+    if (args.job == SQL_JOB) != bool(args.statement):
+        parser.error("the sql job, and no other, takes a --statement")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"commitscope {args.job}").getOrCreate()
-    result = available[args.job](spark, args.dataset)
+    if args.job == SQL_JOB:
+        register_views(spark, args.dataset)
+        result = spark.sql(args.statement)
+    else:
+        result = available[args.job](spark, args.dataset)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.options(**CSV_KEEP_BLANKS).option("header", True).csv(args.out)

@@ -282,6 +282,103 @@ reach AS (
 )
 SELECT repo_name, min(member) AS family, count(*) AS repos FROM reach GROUP BY repo_name"""
 
+LAST_COMMIT_HISTORY_CTE = """
+ended AS (SELECT id, min(seq) AS seq FROM row_edits WHERE op = 'delete' GROUP BY id),
+changes AS (
+    SELECT e.* FROM row_edits e JOIN last_commit USING (id) LEFT JOIN ended d ON d.id = e.id
+    WHERE e.op IN ('update', 'delete') AND (d.seq IS NULL OR e.seq <= d.seq)
+),
+started AS (
+    SELECT id, repo_name, date, NULL AS valid_from FROM last_commit
+    UNION ALL
+    SELECT id, repo_name, date, seq FROM changes WHERE op = 'update'
+)"""
+
+# Rows without ids, since those of inserted rows are free.
+LAST_COMMIT_HISTORY_ROWS_SQL = "WITH " + LAST_COMMIT_HISTORY_CTE + """
+SELECT repo_name, date, valid_from,
+       (SELECT min(seq) FROM changes c WHERE c.id = s.id AND c.seq > coalesce(s.valid_from, -1)) AS valid_to
+FROM started s
+UNION ALL
+SELECT repo_name, date, seq, NULL FROM row_edits WHERE op = 'insert'"""
+
+LANGUAGE_WORKING_TIME_SQL = "WITH " + PARSED_COMMITS_CTE + "," + DOMINANT_CTE + """,
+known AS (
+    SELECT repo_name, arg_min(lang, (-bytes, lang)) AS lang FROM dominant WHERE lang <> 'no_lang' GROUP BY repo_name
+),
+moments AS (
+    SELECT DISTINCT a.repo_name, a.seconds,
+           translate(json_extract_string(j, '$.committer.email'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS developer
+    FROM accepted a JOIN line_fields f ON f.shard = a.shard AND f.line_no = a.line_no AND f.first_name = a.repo_name
+    WHERE json_type(j, '$.committer.email') = 'VARCHAR' AND json_extract_string(j, '$.committer.email') <> ''
+),
+times AS (SELECT developer, seconds, count(*) AS repos FROM moments GROUP BY ALL),
+gaps AS (
+    SELECT *, least(7200, coalesce(seconds - lag(seconds) OVER (PARTITION BY developer ORDER BY seconds), 7200)) AS worked FROM times
+),
+worked AS (
+    SELECT CAST(date_trunc('month', make_timestamp(seconds * 1000000)) AS DATE) AS date, lang, developer, worked / repos / 3600 AS hours
+    FROM moments JOIN gaps USING (developer, seconds) LEFT JOIN known USING (repo_name)
+),
+totals AS (SELECT date, sum(hours) AS total FROM worked GROUP BY date)
+SELECT date, lang, sum(hours) AS hours, count(DISTINCT developer) AS developers, 100 * sum(hours) / any_value(total) AS percents
+FROM worked JOIN totals USING (date) GROUP BY date, lang"""
+
+LANGUAGES_USED_TOGETHER_SQL = """WITH used AS (
+    SELECT DISTINCT repo_name, e.name AS lang FROM (SELECT repo_name, unnest(language) AS e FROM repo_languages) WHERE e.name <> ''
+),
+everyone AS (SELECT count(DISTINCT repo_name) AS n FROM used),
+single AS (SELECT lang, count(*) / (SELECT n FROM everyone) AS share FROM used GROUP BY lang),
+sets AS (
+    SELECT a.lang AS lang_1, b.lang AS lang_2, NULL AS lang_3 FROM used a JOIN used b ON a.repo_name = b.repo_name AND a.lang < b.lang
+    UNION ALL
+    SELECT a.lang, b.lang, c.lang FROM used a JOIN used b ON a.repo_name = b.repo_name AND a.lang < b.lang
+    JOIN used c ON b.repo_name = c.repo_name AND b.lang < c.lang
+),
+counts AS (SELECT lang_1, lang_2, lang_3, count(*) AS repos FROM sets GROUP BY ALL)
+SELECT lang_1, lang_2, lang_3, repos, 100 * repos / n AS percents,
+       repos / n / (x.share * y.share * coalesce(z.share, 1)) AS lift
+FROM counts CROSS JOIN everyone JOIN single x ON x.lang = lang_1 JOIN single y ON y.lang = lang_2 LEFT JOIN single z ON z.lang = lang_3
+WHERE repos * 100 >= n"""
+
+TRENDING_TERMS_SQL = "WITH " + PARSED_COMMITS_CTE + r""",
+messages AS (
+    SELECT a.repo_name, CAST(date_trunc('month', a.date) AS DATE) AS date, year(a.date) * 12 + month(a.date) AS m,
+           CASE WHEN json_type(j, '$.message') = 'VARCHAR' THEN json_extract_string(j, '$.message') END AS message
+    FROM accepted a JOIN (SELECT DISTINCT shard, line_no, first_name, CAST(j AS VARCHAR) AS text, j FROM line_fields) f
+      ON f.shard = a.shard AND f.line_no = a.line_no AND f.first_name = a.repo_name
+),
+sizes AS (SELECT m, date, count(*) AS n, count(DISTINCT repo_name) AS active FROM messages GROUP BY ALL),
+runs AS (SELECT *, m - row_number() OVER (ORDER BY m) AS run FROM sizes),
+main_run AS (SELECT run FROM runs GROUP BY run ORDER BY sum(n) DESC, run LIMIT 1),
+months AS (SELECT m, date, active FROM runs WHERE run = (SELECT run FROM main_run)),
+words AS (
+    SELECT DISTINCT m, repo_name,
+           unnest(regexp_extract_all(translate(message, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[\p{L}\p{M}\p{Nd}+#]+')) AS term
+    FROM messages
+),
+used AS (SELECT m, term, count(*) AS repos FROM words JOIN months USING (m) WHERE regexp_matches(term, '\p{L}') GROUP BY m, term),
+compared AS (
+    SELECT x.date, u.term, u.repos, x.active,
+           coalesce((SELECT sum(b.repos) FROM used b WHERE b.term = u.term AND b.m BETWEEN u.m - 12 AND u.m - 1), 0) AS before,
+           (SELECT sum(active) FROM months b WHERE b.m BETWEEN u.m - 12 AND u.m - 1) AS active_before
+    FROM used u JOIN months x USING (m)
+)
+SELECT date, term, repos, 100 * repos / active AS percents, CAST(100 * before / active_before AS DOUBLE) AS before_percents,
+       CASE WHEN before > 0 THEN repos / active / (before / active_before) END AS growth
+FROM compared WHERE repos * 1000 >= active AND repos * active_before > before * active
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY CASE WHEN before > 0 THEN repos / before END DESC NULLS FIRST, repos DESC, term) <= 20"""
+
+INPUT_RECORD_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS records, count(*) FILTER ({' AND '.join(f'{c} IS NOT NULL' for c in columns)}) AS complete FROM {name}"
+    for name, columns in {
+        "commit_lines": ("shard", "line_no"), "repo_languages": ("repo_name", "language"),
+        "file_listing": ("repo_name", "ref", "path", "mode", "id"), "epoch_lines": ("path", "value"), "day_lines": ("path", "value"),
+        "langs": ("id", "repo_name", "lang", "bytes"), "last_commit": ("id", "repo_name", "date"),
+        "row_edits": ("seq", "op", "id", "repo_name", "date"),
+    }.items()
+)
+
 COMMITS_WITH_LANGUAGE_SQL = "WITH " + PARSED_COMMITS_CTE + "," + DOMINANT_CTE + """
 SELECT a.shard, a.line_no, a.repo_name, a.date, d.lang, d.bytes
 FROM accepted a JOIN dominant d ON a.repo_name = d.repo_name"""
@@ -525,6 +622,10 @@ EXPECTED_SQL = {
     "language_lifetime": LANGUAGE_LIFETIME_SQL,
     "developer_language_moves": DEVELOPER_LANGUAGE_MOVES_SQL,
     "repository_families": REPOSITORY_FAMILIES_SQL,
+    "language_working_time": LANGUAGE_WORKING_TIME_SQL,
+    "languages_used_together": LANGUAGES_USED_TOGETHER_SQL,
+    "trending_terms": TRENDING_TERMS_SQL,
+    "input_record_counts": INPUT_RECORD_COUNTS_SQL,
 }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from commitscope import schemas
 from commitscope.operators import activity as A
 from commitscope.operators import files as Fi
+from commitscope.operators import history as H
 from commitscope.operators import ingest as I
 from commitscope.operators import languages as L
 from commitscope.operators import lookups as Lk
@@ -58,11 +59,36 @@ def apply_row_edits(spark: SparkSession, root: str, out: str | None = None) -> D
     return _snapshot(spark, snapshot, "apply_row_edits", out, schemas.LAST_COMMIT)
 
 
+def last_commit_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every version of each ``last_commit`` row, with the edits that made and ended it.
+
+    ``operators.history.as_of`` reads the table as it stood after any edit.
+    """
+    versions = H.row_versions(src.last_commit(spark, root), src.row_edits(spark, root))
+    return _snapshot(spark, versions, "last_commit_history", out, schemas.LAST_COMMIT_HISTORY)
+
+
 def select_records_by_ids(spark: SparkSession, root: str) -> DataFrame:
     """``last_commit`` rows whose id appears among the pending edits (inner join)."""
     return T.select_records_by_ids(src.last_commit(spark, root), src.row_edits(spark, root))
 
 
+def input_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per input table its rows and those with no missing value, to see what an import lost.
+
+    ``table_name, records, complete``.  The text of commit lines is not read.
+    """
+    counts = []
+    for name in src.TABLES:
+        table = src.read_table(spark, root, name)
+        table = table.drop("value") if name == "commit_lines" else table
+        whole = T.count_records(T.drop_incomplete(table, table.columns)).withColumnRenamed("records", "complete")
+        every = T.count_records(table).withColumn("complete", F.lit(0).cast("bigint"))
+        both = T.union_batches([every, whole.select(F.lit(0).cast("bigint").alias("records"), "complete")])
+        counts.append(both.withColumn("table_name", F.lit(name)))
+    return T.union_batches(counts).groupBy("table_name").agg(F.sum("records").alias("records"), F.sum("complete").alias("complete"))
+
+
 def duplicate_repos(spark: SparkSession, root: str) -> DataFrame:
     """The first 20 repositories with more than one ``last_commit`` row."""
     return T.duplicate_repos(src.last_commit(spark, root))

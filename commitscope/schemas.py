@@ -8,6 +8,7 @@ COMMITS = "shard string, line_no bigint, repo_name string, ts timestamp, date da
 QUARANTINE = "shard string, line_no bigint, reason string, value string"
 LANGS = "id bigint, repo_name string, lang string, bytes bigint"
 LAST_COMMIT = "id bigint, repo_name string, date date"
+LAST_COMMIT_HISTORY = f"{LAST_COMMIT}, valid_from bigint, valid_to bigint"
 FILE_IDS = "id bigint, repo_name string, fileid string"
 REPO_DAILY_COMMITS = "id bigint, repo_name string, date date, commits bigint"
 DAILY_ACTIVITY = "lang string, date date, bytes bigint, per_lang bigint"

@@ -76,9 +76,9 @@ def write_once(df: DataFrame, path: str, partition_by=()) -> None:
     spark = df.sparkSession
     if is_complete(spark, path):
         return
-    started = _beside(path)
+    started = beside(path)
     df.write.partitionBy(*partition_by).parquet(started)
-    if not _move(spark, started, path):
+    if not move(spark, started, path):
         raise FileExistsError(f"{path} exists and is not a finished table")
 
 
@@ -88,20 +88,22 @@ def replace_table(df: DataFrame, path: str) -> None:
     The old table is moved aside once the new one is complete, under a hidden name
     beside it.  It is never deleted, so ``df`` may even read from it.
     """
-    spark, started = df.sparkSession, _beside(path)
+    spark, started, aside = df.sparkSession, beside(path), beside(path)
     df.write.parquet(started)
-    _move(spark, path, _beside(path))
-    if not _move(spark, started, path):
-        raise FileExistsError(f"{path} was written by another job")
+    moved = move(spark, path, aside)
+    if not move(spark, started, path):
+        if moved:
+            move(spark, aside, path)  # does nothing where another job's table is in place
+        raise FileExistsError(f"the new table could not take the place of {path}")
 
 
-def _beside(path: str) -> str:
+def beside(path: str) -> str:
     """A new hidden name in the same folder."""
     folder, name = path.rstrip("/").rsplit("/", 1)
     return f"{folder}/_{name}-{uuid.uuid4().hex}"
 
 
-def _move(spark, source: str, target: str) -> bool:
+def move(spark, source: str, target: str) -> bool:
     """Rename a folder; false where there is none or the target exists."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     old, new = hadoop.Path(source), hadoop.Path(target)
@@ -109,6 +111,14 @@ def _move(spark, source: str, target: str) -> bool:
     return files.exists(old) and not files.exists(new) and files.rename(old, new)
 
 
+def subfolders(spark, path: str) -> list[str]:
+    """Names of the folders in ``path`` that readers see, in order; none where it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath().getName() for status in files.listStatus(folder) if status.isDirectory()] if files.exists(folder) else []
+    return sorted(name for name in found if not name.startswith(("_", ".")))
+
+
 def create_empty_table(spark, schema, path: str) -> None:
     """Create an empty Parquet table with ``schema`` at a new ``path``."""
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
