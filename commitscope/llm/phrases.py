@@ -33,11 +33,13 @@ NO_LANGUAGE = "und"
 ENDS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 #: Bytes of text that are worked on at once.
-BLOCK = 4 * 2**20
+BLOCK = 2**20
 #: Phrases that a shard gathers before it reports.
-SHARD = 8_000_000
+SHARD = 4_000_000
 #: Part of the support that may stay unreported over all shards.
 LOWERED = 0.25
+#: Rows handed to Spark at once.
+BATCH = 100_000
 LEAST_BITS, MOST_BITS = 20, 29
 SLICE = 2**15
 
@@ -124,10 +126,14 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, int, by
 def _mined(docs: DataFrame, lengths: tuple[int, ...], support: int, bits) -> DataFrame:
     """``hash, n``: what the shards report of phrases of these lengths whose parts are candidates."""
 
-    def report(gathered: list[np.ndarray], share: float) -> pd.DataFrame:
-        hashes, n = np.unique(np.concatenate(gathered), return_counts=True)
+    def report(gathered: list[np.ndarray], share: float) -> Iterator[pd.DataFrame]:
+        hashes = np.concatenate(gathered)
+        gathered.clear()
+        hashes, n = np.unique(hashes, return_counts=True)
         often = n > int(support * LOWERED * share)
-        return pd.DataFrame({"hash": hashes[often].view(np.int64), "n": n[often]})
+        hashes, n = hashes[often].view(np.int64), n[often]
+        for at in range(0, len(n), BATCH):
+            yield pd.DataFrame({"hash": hashes[at : at + BATCH], "n": n[at : at + BATCH]})
 
     def mine(batches):
         shards, shares = defaultdict(list), defaultdict(float)
@@ -141,9 +147,9 @@ def _mined(docs: DataFrame, lengths: tuple[int, ...], support: int, bits) -> Dat
                 shards[lang].append(hashes[at])
             shares[lang] += size / max(total, 1)
             if sum(map(len, shards[lang])) >= SHARD or len(shards) > 1 and sum(len(part) for shard in shards.values() for part in shard) >= 2 * SHARD:
-                yield report(shards.pop(lang), shares.pop(lang))
+                yield from report(shards.pop(lang), shares.pop(lang))
         for lang in list(shards):
-            yield report(shards.pop(lang), shares.pop(lang))
+            yield from report(shards.pop(lang), shares.pop(lang))
 
     return docs.mapInPandas(mine, "hash bigint, n bigint")
 
@@ -222,9 +228,9 @@ def collocations(counts: DataFrame, most: int = 2000, inside_percent: int = 50)
     around = longer.groupBy("lang", joined(F.col("at"), F.col("size")).alias("phrase")).agg(F.max("a").alias("longer"))
     free = scored.join(around, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer") * 100 < F.col("a") * inside_percent, F.lit(True)))
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= most)
+    ranked = free.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     every = counts.where("words = 0").select("lang", "n")
-    return ranked.join(every, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return ranked.join(every, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_phrases(spark: SparkSession, root: str) -> DataFrame:
