@@ -7,7 +7,8 @@ digits, upper and lower case, how much of it is dictionary words, the document's
 and the words next to it.  It is trained from labelled findings.
 
 Everything runs as DataFrame functions and Spark's own forest.  Null texts have no
-candidates; a null path counts as empty.
+candidates; a null path counts as empty.  Without labelled findings of both kinds there is no
+forest, and every candidate counts as a secret.
 """
 
 from __future__ import annotations
@@ -68,27 +69,35 @@ def _numbers(found: DataFrame, dictionary: DataFrame) -> DataFrame:
         "size": F.length(value).cast("double"),
         "changes": F.regexp_count(value, F.lit(CHANGE)) / F.length(value),
         "digits": F.regexp_count(value, F.lit("[0-9]")) / F.length(value),
+        "capitals": F.regexp_count(value, F.lit("[A-Z]")) / F.length(value),
+        "signs": F.regexp_count(value, F.lit("[^A-Za-z0-9]")) / F.length(value),
+        "hex": value.rlike("^[0-9a-f-]+$").cast("double"),
+        "named": F.concat_ws(" ", "before").rlike(f"{NAMED} ?[\"'`]*$").cast("double"),
         "covered": F.coalesce("known", F.lit(0)) / F.length(value),
         "near": F.concat(tag("<", F.col("before")), tag(">", F.col("after")), tag("/", F.split("path", r"[/\\.]"))),
     })
 
 
-def train_forest(findings: DataFrame, dictionary: DataFrame) -> tuple[PipelineModel, DataFrame]:
+def train_forest(findings: DataFrame, dictionary: DataFrame) -> tuple[PipelineModel, DataFrame] | None:
     """Fit on labelled ``findings`` (columns of ``candidates`` and ``secret``, 0 or 1).
 
     ``dictionary(word)`` lists common words in lower case, any number of them.
     """
+    if findings.select("secret").distinct().count() < 2:
+        return None
     words = stored(dictionary.select("word").distinct(), "dictionary")
     stages = [
         HashingTF(inputCol="near", outputCol="hashed", numFeatures=HASHED, binary=True),
-        VectorAssembler(inputCols=["size", "changes", "digits", "covered", "hashed"], outputCol="features"),
+        VectorAssembler(inputCols=["size", "changes", "digits", "capitals", "signs", "hex", "named", "covered", "hashed"], outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=SEED),
     ]
     rows = _numbers(findings, words).withColumn("secret", F.col("secret").cast("double"))
     return Pipeline(stages=stages).fit(rows), words
 
 
-def find_secrets(found: DataFrame, forest: tuple[PipelineModel, DataFrame]) -> DataFrame:
+def find_secrets(found: DataFrame, forest: tuple[PipelineModel, DataFrame] | None) -> DataFrame:
     """``id, word, value, secret`` for every candidate; ``secret`` is false for false alarms."""
+    if forest is None:
+        return found.select("id", "word", "value", F.lit(True).alias("secret"))
     model, words = forest
     return model.transform(_numbers(found, words)).select("id", "word", "value", (F.col("prediction") == 1).alias("secret"))

@@ -96,7 +96,7 @@ class Packer:
         self.cache = PieceCache(self._encode)
 
     def _encode(self, texts: list[str]):
-        for found in self.tokenizer.encode_batch(texts, add_special_tokens=False):
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array(self.dtype.char, found.ids).tobytes()
 
     def pack(self, text: str | None) -> bytes:

@@ -179,13 +179,15 @@ def test_token_store_gives_places_and_ids_back(spark, docs, scratch_dir):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     token_files.write_tokens(docs, path, f"{scratch_dir}/store", block_ids=50)
-    tokenizer, start, want = Tokenizer.from_file(path), 0, {}
+    tokenizer, start, want, sums = Tokenizer.from_file(path), 0, {}, {}
     got = token_files.read_tokens(spark, f"{scratch_dir}/store").orderBy("start").collect()
     assert [r.doc_id for r in got] == sorted((i for i, _ in ROWS), key=lambda i: (i is not None, i))
     for doc_id, text in ROWS:
-        want.setdefault(doc_id, set()).add(len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1)
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
+        want.setdefault(doc_id, set()).add(len(ids))
+        sums.setdefault(doc_id, set()).add(zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids)))
     for row in got:
-        assert row.start == start and row.n_tokens in want[row.doc_id]
+        assert row.start == start and row.n_tokens in want[row.doc_id] and row.ids_crc32 in sums[row.doc_id]
         start += row.n_tokens
 
 
