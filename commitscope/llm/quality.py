@@ -1,50 +1,53 @@
 """Documents judged by how well a language model of trusted text predicts them.
 
-For each language an interpolated, modified Kneser-Ney model of four-grams is trained
-on trusted documents.  Its symbols are the language's 30 most frequent characters, one
-for all others, and one for a word that repeats the word before it.  Such a model has at
-most 32^4 four-grams, so what every task holds is 2 MiB a language, however much text
-it was trained on.
+For each language an interpolated, modified Kneser-Ney model of ``ORDER`` characters is
+trained on trusted documents, and one more on all trusted text.  Any character counts, and
+one more symbol stands for a word that repeats the word before it.  The model is a set of
+count tables that grow with the trusted text and stay distributed.
 
-Counting is sharded: tasks count the four-grams of their own documents, and the counts
-meet by language and four-gram.  A fifth of the trusted documents is held out of the
-counts.  Their scores set the limit of their language: the median plus eight times the
-distance from there to the 90 % quantile.  What scores above it is rejected.
+To judge documents, tasks gather the texts of a language in shards and list each shard's
+different n-grams.  These are joined with the count tables, which gives every n-gram its
+probability, and sent back to the shards that hold them.  So the text moves once, packed,
+and no task holds more of the model than its own texts use.
+
+A fifth of the trusted documents is held out of the counts.  Their scores set the limit of
+their language: the median plus eight times the distance from there to the 90 % quantile.
+What scores above it is rejected.
 
 A document's score is its mean surprise per symbol (the logarithm of its perplexity),
 taken together with ``PRIOR`` symbols of its language's typical surprise, so that a very
 short text needs strong evidence.  Documents whose language is not given, or has too
-little trusted text for a limit, are judged by a model and limit made from all trusted
-text.  Documents without words, or in a language without any trusted text, are kept:
-nothing speaks against them.
+little trusted text for a limit, are judged by all trusted text.  Documents without words,
+or in a language without any trusted text, are kept: nothing speaks against them.
+
+Documents are read twice and must come the same both times, as from stored tables.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from math import exp
+from collections import defaultdict
+from collections.abc import Iterator
 from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from commitscope.llm.storage import stored
 
 ORDER = 4
-BITS = 5
-SYMBOLS = 2**BITS
-OTHER, REPEAT = 0, 1
+SYMBOL_BITS = 16
 REPEAT_MARK = "\x01"
 HELD_OUT = 5
 PRIOR = 100
 FENCE, LEAST_MARGIN = 8, 0.2
 #: Stands for all trusted text, and for documents without a language.
 ANY = ""
-#: Languages whose tables a task keeps unpacked at a time.
-UNPACKED = 16
-#: Up to so many ids of trusted documents are sent to every task (some 50 MB); more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
+#: Characters of text in a shard.
+SHARD = 2**25
+#: N-grams that a task gathers before it drops repeated ones.
+GATHERED = 2**21
 
 
 def marked(text: str | None) -> str:
@@ -53,166 +56,191 @@ def marked(text: str | None) -> str:
     return "".join(REPEAT_MARK if word == last else " " + word for last, word in zip([None, *words], words))
 
 
-def points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-
-
-def alphabet(characters: list[int]) -> np.ndarray:
-    """Symbol of every code point; ``characters`` are the frequent ones."""
-    symbols = np.full(0x110000, OTHER, np.int32)
-    symbols[characters] = np.arange(len(characters)) + REPEAT + 1
-    symbols[ord(REPEAT_MARK)] = REPEAT
-    return symbols
-
+def grams(text: str | None) -> np.ndarray:
+    """The text's n-grams as 64-bit numbers, one for each symbol.
 
-def grams(text: str | None, symbols: np.ndarray) -> np.ndarray:
-    """The text's four-grams as numbers below 32^4, one for each symbol."""
+    Characters beyond the first 65,536 code points share 2,048 symbols that no text uses.
+    """
     line = marked(text)
     if not line:
-        return np.empty(0, np.int32)
-    s = symbols[points(" " * (ORDER - 1) + line)]
-    out = s[ORDER - 1 :].copy()
+        return np.empty(0, np.int64)
+    points = np.frombuffer((" " * (ORDER - 1) + line).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    points = np.where(points < 2**16, points, 0xD800 + points % 2048)
+    out = points[ORDER - 1 :].copy()
     for back in range(1, ORDER):
-        out |= s[ORDER - 1 - back : len(s) - back] << BITS * back
-    return out
+        out |= points[ORDER - 1 - back : len(points) - back] << np.uint64(SYMBOL_BITS * back)
+    return out.view(np.int64)
 
 
-def surprise(counts: np.ndarray) -> np.ndarray:
-    """Negative log probability of each symbol after each context, from four-gram counts.
+def _ending(gram: Column, size: int) -> Column:
+    """The last ``size`` symbols."""
+    return gram if size == ORDER else gram.bitwiseAND(F.lit(2 ** (SYMBOL_BITS * size) - 1))
 
-    Lower orders count in how many different contexts a gram appears.  Each order's
-    counts are discounted by one of three amounts, and what that frees goes to the
-    order below.
-    """
-    orders = [counts.astype(np.float64)]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0).astype(np.float64))
-    p = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for c in reversed(orders):
-        n1, n2, n3, n4 = (max(1, int((c == n).sum())) for n in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        amounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
-        off = amounts[np.minimum(c, 3).astype(int)]
-        total = c.sum(axis=-1, keepdims=True)
-        p = np.where(total > 0, (c - off + off.sum(axis=-1, keepdims=True) * p) / np.maximum(total, 1), p)
-    return -np.log(np.maximum(p, 1e-12))
-
-
-def _alphabets(trusted: DataFrame) -> dict[str, np.ndarray]:
-    def count(batches):
-        found: dict[str, Counter] = {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                found.setdefault(lang, Counter()).update(marked(text))
-        for lang, counts in found.items():
-            yield pd.DataFrame({"lang": lang, "point": list(map(ord, counts)), "n": list(counts.values())})
 
-    counts = trusted.mapInPandas(count, "lang string, point int, n long").where(F.col("point") != ord(REPEAT_MARK))
-    ranked = counts.groupBy("lang", "point").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "point"))
-    top = ranked.withColumn("rank", rank).where(F.col("rank") <= SYMBOLS - REPEAT - 1)
-    rows = top.groupBy("lang").agg(F.sort_array(F.collect_list("point")).alias("points")).collect()
-    return {row.lang: row.points for row in rows}
+def _beginning(gram: Column) -> Column:
+    """All symbols but the last."""
+    return F.shiftrightunsigned(gram, SYMBOL_BITS)
 
 
-def _models(trusted: DataFrame, alphabets: dict[str, list[int]]) -> dict[str, bytes]:
-    def count(batches):
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                symbols, counts = alphabet(alphabets[lang]), np.zeros(SYMBOLS**ORDER, np.int64)
-                for text in texts:
-                    np.add.at(counts, grams(text, symbols), 1)
-                seen = np.flatnonzero(counts)
-                yield pd.DataFrame({"lang": lang, "gram": seen, "n": counts[seen]})
-
-    def model(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(SYMBOLS**ORDER, np.int64)
-        counts[rows["gram"]] = rows["n"]
-        table = surprise(counts.reshape((SYMBOLS,) * ORDER)).astype(np.float16)
-        return pd.DataFrame({"lang": [key[0]], "model": [compress(table.tobytes(), 1)]})
-
-    counts = trusted.mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    return {row.lang: bytes(row.model) for row in counts.groupBy("lang").applyInPandas(model, "lang string, model binary").toLocalIterator()}
-
-
-class QualityJudge:
-    """Models and limits of each language, ready to judge documents."""
+class Model:
+    """Per order the share that an n-gram has of its own, and the share that its context leaves to shorter ones."""
 
     def __init__(self, trusted: DataFrame):
-        """``trusted``: ``lang, text`` of documents known to be good."""
-        spark = trusted.sparkSession
-        langs = F.explode(F.array_distinct(F.array(_language("lang"), F.lit(ANY)))).alias("lang")
-        rows = trusted.select(langs, "text", (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out"))
-        alphabets = _alphabets(rows.select("lang", "text"))
-        self.models = spark.sparkContext.broadcast((alphabets, _models(rows.where("not held_out").select("lang", "text"), alphabets)))
-        scored = stored(rows.where("held_out").select("lang", self._sums("lang", "text").alias("s")), "held-out-scores").where("s.symbols > 0")
-        typical = scored.groupBy("lang").agg(F.median(F.col("s.surprise") / F.col("s.symbols")).alias("typical"))
-        self.typical = {row.lang: row.typical for row in typical.collect()}
-        score = self._score(F.col("lang"), F.col("s"))
-        spread = scored.groupBy("lang").agg(F.percentile(score, F.array(F.lit(0.5), F.lit(0.9))).alias("q")).collect()
-        self.limits = {row.lang: row.q[0] + max(LEAST_MARGIN, FENCE * (row.q[1] - row.q[0])) for row in spread}
-        self.judged_as = {lang: lang if lang in self.limits else ANY for lang in alphabets}
-
-    def _sums(self, lang, text):
-        models, tables = self.models, {}
-
-        @F.pandas_udf("surprise double, symbols long")
-        def of(langs: pd.Series, texts: pd.Series) -> pd.DataFrame:
-            alphabets, known = models.value
-            surprises, symbols = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-            for lang, places in texts.groupby(langs.to_numpy()).indices.items():
-                if lang not in known:
-                    continue
-                if lang not in tables:
-                    if len(tables) >= UNPACKED:
-                        tables.clear()
-                    tables[lang] = alphabet(alphabets[lang]), np.frombuffer(decompress(known[lang]), np.float16)
-                for place in places:
-                    found = grams(texts.iat[place], tables[lang][0])
-                    surprises[place], symbols[place] = tables[lang][1][found].sum(dtype=np.float64), len(found)
-            return pd.DataFrame({"surprise": surprises, "symbols": symbols})
-
-        return of(lang, text)
-
-    def _score(self, lang, sums):
-        typical = _lookup(self.typical, lang)
-        return F.when(sums["symbols"] > 0, (sums["surprise"] + PRIOR * typical) / (sums["symbols"] + PRIOR))
-
-    def judged(self, docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-        """``docs`` as column ``doc``, with ``perplexity``, ``limit`` (null: not judged) and ``kept``."""
-        rows = docs.select(F.struct("*").alias("doc"))
-        own = _language(f"doc.`{lang_col}`")
-        lang = F.coalesce(_lookup(self.judged_as, own).cast("string"), own)
-        rows = rows.withColumn("sums", self._sums(lang, F.col(f"doc.`{text_col}`")))
-        rows = rows.withColumn("perplexity", F.exp(self._score(lang, F.col("sums"))))
-        rows = rows.withColumn("limit", _lookup({k: exp(v) for k, v in self.limits.items()}, lang)).drop("sums")
-        return rows.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)))
-
-
-def _language(column: str):
-    return F.coalesce(F.col(column), F.lit(ANY)).alias("lang")
-
-
-def _lookup(values: dict[str, float | str], key):
-    pairs = [F.lit(x) for pair in values.items() for x in pair]
-    return F.try_element_at(F.create_map(*pairs), key) if pairs else F.lit(None).cast("double")
+        """``trusted``: ``lang, text``."""
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for lang, texts in batch.groupby("lang")["text"]:
+                    found, n = np.unique(np.concatenate([grams(text) for text in texts]), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": found, "n": n})
+
+        counts = trusted.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        self.own, self.left = {}, {}
+        for order in range(ORDER, 0, -1):
+            counts = stored(counts, f"counts-{order}")
+            off = counts.groupBy("lang").agg(*(F.greatest(F.lit(1), F.count_if(F.col("n") == k)).alias(f"n{k}") for k in range(1, 5)))
+            y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+            amount = lambda k: F.greatest(F.lit(0.0), F.least(F.lit(float(k)), k - (k + 1) * y * F.col(f"n{k + 1}") / F.col(f"n{k}")))
+            off = off.select("lang", *(amount(k).alias(f"off{k}") for k in (1, 2, 3)))
+            discounted = counts.join(F.broadcast(off), "lang").withColumn(
+                "off", F.when(F.col("n") == 1, F.col("off1")).when(F.col("n") == 2, F.col("off2")).otherwise(F.col("off3"))
+            )
+            context = _beginning(F.col("gram")).alias("context")
+            sums = discounted.groupBy("lang", context).agg(F.sum("n").alias("total"), F.sum("off").alias("off"))
+            self.left[order] = stored(sums.select("lang", "context", "total", (F.col("off") / F.col("total")).alias("left")), f"contexts-{order}")
+            own = discounted.withColumn("context", context).join(self.left[order].select("lang", "context", "total"), ["lang", "context"])
+            self.own[order] = stored(own.select("lang", "gram", ((F.col("n") - F.col("off")) / F.col("total")).alias("own")), f"shares-{order}")
+            self.symbols = counts.groupBy("lang").agg((F.count("*") + 1).alias("symbols"))
+            # Shorter n-grams count in how many different contexts they appear.
+            counts = counts.groupBy("lang", _ending(F.col("gram"), order - 1).alias("gram")).agg(F.count("*").alias("n")) if order > 1 else counts
+
+    def surprise(self, wanted: DataFrame) -> DataFrame:
+        """``wanted(lang, gram, ...)`` with ``surprise``, the negative log probability of the last symbol after the others."""
+        rows = wanted.join(F.broadcast(self.symbols), "lang").withColumn("p", 1 / F.col("symbols")).drop("symbols")
+        for order in range(1, ORDER + 1):
+            ending = _ending(F.col("gram"), order)
+            rows = rows.withColumns({"ending": ending, "context": _beginning(ending)})
+            rows = rows.join(self.left[order].drop("total"), ["lang", "context"], "left").join(self.own[order].withColumnRenamed("gram", "ending"), ["lang", "ending"], "left")
+            rows = rows.withColumn("p", F.coalesce("own", F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * F.col("p")).drop("own", "left", "ending", "context")
+        return rows.withColumn("surprise", -F.log("p")).drop("p")
+
+
+def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, str, list[tuple]]]:
+    """``shard, lang, rows``: a task's rows of one language, numbered alike whenever they are read."""
+    waiting, sizes, number = defaultdict(list), defaultdict(int), TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            waiting[row.lang].append(row)
+            sizes[row.lang] += len(row.text)
+            if sizes[row.lang] >= SHARD or sum(sizes.values()) >= 2 * SHARD:
+                lang = max(sizes, key=sizes.get)
+                yield number, lang, waiting.pop(lang)
+                number += 1
+                del sizes[lang]
+    for lang, rows in waiting.items():
+        yield number, lang, rows
+        number += 1
+
+
+def _sums(rows: DataFrame, model: Model) -> DataFrame:
+    """``id, lang, held_out, surprise, symbols`` for every row of ``id, lang, held_out, text``."""
+
+    def different(batches):
+        for shard, lang, texts in _shards(batches):
+            found, size = [np.empty(0, np.int64)], 0
+            for row in texts:
+                found.append(grams(row.text))
+                size += len(found[-1])
+                if size > GATHERED:
+                    found = [np.unique(np.concatenate(found))]
+                    size = len(found[0]) // 2
+            yield pd.DataFrame({"lang": lang, "gram": np.unique(np.concatenate(found)), "shard": shard})
+
+    def packed(batches):
+        for shard, lang, texts in _shards(batches):
+            data = [row.text.encode("utf-8", "replace") for row in texts]
+            yield pd.DataFrame({
+                "shard": [shard], "lang": [lang], "ids": [[row.id for row in texts]], "held_out": [[row.held_out for row in texts]],
+                "ends": [np.cumsum([len(text) for text in data])], "texts": [compress(b"".join(data), 1)],
+            })
+
+    def score(batches):
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                order = np.argsort(row.grams)
+                known, surprise, texts = row.grams[order], row.surprises[order], decompress(row.texts)
+                sums, sizes = [], []
+                for start, end in zip([0, *row.ends], row.ends):
+                    found = grams(texts[start:end].decode("utf-8"))
+                    at = np.searchsorted(known, found)
+                    if len(found) and (at.max() == len(known) or (known[at] != found).any()):
+                        raise ValueError("the documents were not the same when they were read again")
+                    sums.append(float(surprise[at].sum(dtype=np.float64)))
+                    sizes.append(len(found))
+                yield pd.DataFrame({"id": pd.Series(list(row.ids), dtype=object), "lang": row.lang, "held_out": row.held_out, "surprise": sums, "symbols": sizes})
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    wanted = rows.mapInPandas(different, "lang string, gram long, shard long").groupBy("lang", "gram").agg(F.collect_list("shard").alias("shards"))
+    judged = model.surprise(wanted).select("gram", F.col("surprise").cast("float").alias("surprise"), F.explode("shards").alias("shard"))
+    tables = judged.groupBy("shard").agg(F.collect_list(F.struct("gram", "surprise")).alias("t")).select("shard", F.col("t.gram").alias("grams"), F.col("t.surprise").alias("surprises"))
+    texts = rows.mapInPandas(packed, f"shard long, lang string, ids array<{id_type}>, held_out array<boolean>, ends array<long>, texts binary")
+    nothing = lambda kind: F.array().cast(f"array<{kind}>")
+    both = texts.join(tables, "shard", "left").withColumns({"grams": F.coalesce("grams", nothing("long")), "surprises": F.coalesce("surprises", nothing("float"))})
+    return both.mapInPandas(score, f"id {id_type}, lang string, held_out boolean, surprise double, symbols long")
+
+
+def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``id, perplexity, limit, kept`` for every row of ``docs(id, lang, text)``; a null limit means not judged.
+
+    ``trusted`` holds ``lang, text`` of documents known to be good.
+    """
+    given = F.coalesce("lang", F.lit(ANY)).alias("lang")
+    text = F.coalesce("text", F.lit("")).alias("text")
+    held_out = (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out")
+    trusted = trusted.select(F.explode(F.array_distinct(F.array(given, F.lit(ANY)))).alias("lang"), text).select("lang", "text", held_out)
+    model = Model(trusted.where("not held_out").select("lang", "text"))
+    # A language's own model needs both counts and held-out documents.
+    langs = trusted.where("text != ''").groupBy("lang").agg(F.count_distinct("held_out").alias("parts"))
+    langs = stored(langs.select("lang", F.when((F.col("parts") == 2) | (F.col("lang") == ANY), F.col("lang")).otherwise(ANY).alias("model")), "trusted-languages")
+    rows = docs.select("id", given, text).join(F.broadcast(langs), "lang", "left")
+    known = rows.where("model is not null").select("id", F.col("model").alias("lang"), F.lit(False).alias("held_out"), "text")
+    tests = trusted.where("held_out").join(F.broadcast(langs.where("lang = model").select("lang")), "lang")
+    tests = tests.select(F.lit(None).cast(docs.schema["id"].dataType).alias("id"), "lang", "held_out", "text")
+    sums = stored(_sums(known.unionByName(tests), model), "document-surprise")
+
+    tests = sums.where("held_out and symbols > 0")
+    typical = tests.groupBy("lang").agg(F.median(F.col("surprise") / F.col("symbols")).alias("typical"))
+    score = F.when(F.col("symbols") > 0, (F.col("surprise") + PRIOR * F.col("typical")) / (F.col("symbols") + PRIOR))
+    spread = tests.join(F.broadcast(typical), "lang").groupBy("lang", "typical").agg(F.percentile(score, F.array(F.lit(0.5), F.lit(0.9))).alias("q"))
+    margin = F.greatest(F.lit(LEAST_MARGIN), FENCE * (F.col("q")[1] - F.col("q")[0]))
+    limits = spread.select("lang", "typical", F.exp(F.col("q")[0] + margin).alias("limit"))
+    judged = sums.where("not held_out").join(F.broadcast(limits), "lang", "left").select("id", F.exp(score).alias("perplexity"), "limit")
+    unjudged = rows.where("model is null").select("id", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("limit"))
+    return judged.unionByName(unjudged).withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``lang, text`` of the documents that ``labels(doc_id, quality)`` call good."""
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    good = F.broadcast(good) if good.count() <= BROADCAST_IDS else good
     return docs.select("doc_id", "lang", "text").join(good, "doc_id", "left_semi").select("lang", "text")
 
 
+def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """:func:`judge` for ``docs(doc_id, lang, text)``, trusting those that ``labels`` call good."""
+    return judge(docs.select(F.col("doc_id").alias("id"), "lang", "text"), trusted_documents(docs, labels))
+
+
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those whose perplexity is above the limit of their language."""
-    judge = QualityJudge(trusted_documents(docs, labels))
-    return judge.judged(docs, "lang", "text").where("kept").select("doc.*")
+    """``docs`` without those whose perplexity is above the limit of their language.
+
+    The id names a document: rows that share an id go only when all of them are poor.
+    """
+    poor = judge_documents(docs, labels).groupBy("id").agg(F.bool_or("kept").alias("kept")).where("not kept").select(F.col("id").alias("poor_id"))
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.join(poor, F.col("doc.doc_id").eqNullSafe(F.col("poor_id")), "left_anti").select("doc.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Each document's perplexity under its language's model, the limit, and whether it is kept."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang", "text")
-    judge = QualityJudge(trusted_documents(docs, spark.read.parquet(f"{root}/labels.parquet")))
-    return judge.judged(docs, "lang", "text").select("doc.doc_id", "doc.lang", "perplexity", "limit", "kept")
+    return judge_documents(docs, spark.read.parquet(f"{root}/labels.parquet")).withColumnRenamed("id", "doc_id")

@@ -4,6 +4,7 @@ The rows hold what real tables do: missing ids and texts, repeated rows, ties, a
 columns whose names the operators use themselves.
 """
 
+import math
 import re
 import textwrap
 import zlib
@@ -132,27 +133,65 @@ def test_licence_is_known_in_another_edition(spark):
     assert [(r.id, r.licence, r.whole) for r in found] == [(1, "MIT", True)]
 
 
+def numbered(spark, docs):
+    return spark.createDataFrame([(i, lang, text) for i, (lang, text, _) in enumerate(docs)], "id long, lang string, text string")
+
+
+def plain_surprise(trusted, text):
+    """Mean surprise by an interpolated, modified Kneser-Ney model written out plainly."""
+    line = lambda text: "   " + quality.marked(text)
+    counts = {4: Counter(line(t)[i : i + 4] for t in trusted for i in range(len(line(t)) - 3))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        c = counts[len(gram)]
+        n = [max(1, sum(v == k for v in c.values())) for k in range(5)]
+        y = n[1] / (n[1] + 2 * n[2])
+        off = [0] + [min(k, max(0, k - (k + 1) * y * n[k + 1] / n[k])) for k in (1, 2, 3)]
+        after = {g: v for g, v in c.items() if g[:-1] == gram[:-1]}
+        if not after:
+            return p(gram[1:])
+        spare = sum(off[min(3, v)] for v in after.values())
+        return (c[gram] - off[min(3, c[gram])] + spare * p(gram[1:])) / sum(after.values())
+
+    grams = [line(text)[i : i + 4] for i in range(len(line(text)) - 3)]
+    return sum(-math.log(p(gram)) for gram in grams), len(grams)
+
+
+def test_model_equals_plain_kneser_ney(spark):
+    trusted = ["the old house by the river", "an old man and the sea sea sea", "über den Fluß 北京", "the the end"]
+    texts = ["the old sea", "zzz 北京北", "an end end", "über allem", "", "😀 the 😀"]
+    model = quality.Model(spark.createDataFrame([("x", t) for t in trusted], "lang string, text string"))
+    rows = spark.createDataFrame([(i, "x", False, t) for i, t in enumerate(texts)], "id long, lang string, held_out boolean, text string")
+    for r in quality._sums(rows, model).collect():
+        surprise, symbols = plain_surprise(trusted, texts[r.id])
+        assert r.symbols == symbols and r.surprise == pytest.approx(surprise, rel=1e-5)
+
+
 def test_poor_text_is_told_from_good(spark):
     good = [f"The {a} {b} walked over to the old house by the {c}." for a in ("big", "small", "young", "tired")
             for b in ("dog", "man", "girl", "horse", "teacher") for c in ("river", "hill", "road", "forest", "lake")]
     unseen = good[::10]  # not in the trusted text
     trusted = [("en", text) for text in good if text not in unseen]
-    judge = quality.QualityJudge(spark.createDataFrame(trusted, "lang string, text string"))
+    trusted = spark.createDataFrame(trusted, "lang string, text string")
     docs = [("en", text, True) for text in unseen] + [("en", "xq7 zzkw #@! vvvv qqj 0x9f " * 40, False)]
     docs += [("en", None, True), ("xx", "unknown language", True), (None, "", True)]
-    rows = judge.judged(spark.createDataFrame(docs, "lang string, text string, want boolean"), "lang", "text").collect()
-    assert len(rows) == len(docs) and all(r.kept == r.doc.want for r in rows)
+    rows = quality.judge(numbered(spark, docs), trusted).collect()
+    assert len(rows) == len(docs) and all(r.kept == docs[r.id][2] for r in rows)
 
 
 def test_poor_text_goes_without_a_language_or_a_limit_of_its_own(spark):
     good = [f"The {a} {b} walked to the {c}." for a in ("big", "small", "young", "tired") for b in ("dog", "man", "girl", "horse") for c in ("river", "hill", "road", "lake")]
     # More languages than a task keeps unpacked, with one text each.
     trusted = [("en", text) for text in good] + [(f"l{i}", good[i % len(good)]) for i in range(300)]
-    judge = quality.QualityJudge(spark.createDataFrame(trusted, "lang string, text string"))
+    trusted = spark.createDataFrame(trusted, "lang string, text string")
     junk = "xq7 zzkw #@! vvvv qqj 0x9f " * 40  # made up for the test
     docs = [(lang, text, text != junk) for lang in (None, "en", "l1", "l2", "l299") for text in (good[5], junk)]
-    rows = judge.judged(spark.createDataFrame(docs, "lang string, text string, want boolean"), "lang", "text").collect()
-    assert len(rows) == len(docs) and all(r.kept == r.doc.want and r.limit is not None for r in rows)
+    rows = quality.judge(numbered(spark, docs), trusted).collect()
+    assert len(rows) == len(docs) and all(r.kept == docs[r.id][2] and r.limit is not None for r in rows)
 
 
 def test_longest_rule_decides(spark):
