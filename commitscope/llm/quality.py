@@ -114,15 +114,20 @@ class Model:
             # Shorter n-grams count in how many different contexts they appear.
             counts = counts.groupBy("lang", _ending(F.col("gram"), order - 1).alias("gram")).agg(F.count("*").alias("n")) if order > 1 else counts
 
-    def surprise(self, wanted: DataFrame) -> DataFrame:
-        """``wanted(lang, gram, ...)`` with ``surprise``, the negative log probability of the last symbol after the others."""
-        rows = wanted.join(F.broadcast(self.symbols), "lang").withColumn("p", 1 / F.col("symbols")).drop("symbols")
-        for order in range(1, ORDER + 1):
-            ending = _ending(F.col("gram"), order)
-            rows = rows.withColumns({"ending": ending, "context": _beginning(ending)})
-            rows = rows.join(self.left[order].drop("total"), ["lang", "context"], "left").join(self.own[order].withColumnRenamed("gram", "ending"), ["lang", "ending"], "left")
-            rows = rows.withColumn("p", F.coalesce("own", F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * F.col("p")).drop("own", "left", "ending", "context")
-        return rows.withColumn("surprise", -F.log("p")).drop("p")
+    def probability(self, wanted: DataFrame, order: int = ORDER) -> DataFrame:
+        """``wanted(lang, gram, ...)`` with ``p``, the probability of the last symbol after the others.
+
+        The different shorter endings are few, so they are worked out first.
+        """
+        if order == 0:
+            return wanted.join(F.broadcast(self.symbols), "lang").withColumn("p", 1 / F.col("symbols")).drop("symbols")
+        ending = _ending(F.col("gram"), order - 1) if order > 1 else F.lit(0).cast("long")
+        shorter = self.probability(wanted.select("lang", ending.alias("gram")).distinct(), order - 1)
+        shorter = stored(shorter.select("lang", F.col("gram").alias("ending"), F.col("p").alias("shorter")), f"endings-{order - 1}")
+        rows = wanted.join(self.own[order], ["lang", "gram"], "left").withColumns({"ending": ending, "context": _beginning(F.col("gram"))})
+        rows = rows.join(self.left[order].drop("total"), ["lang", "context"], "left").join(shorter, ["lang", "ending"])
+        p = F.coalesce("own", F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * F.col("shorter")
+        return rows.withColumn("p", p).drop("own", "left", "ending", "context", "shorter")
 
 
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, str, list[tuple]]]:
@@ -181,7 +186,7 @@ def _sums(rows: DataFrame, model: Model) -> DataFrame:
 
     id_type = rows.schema["id"].dataType.simpleString()
     wanted = rows.mapInPandas(different, "lang string, gram long, shard long").groupBy("lang", "gram").agg(F.collect_list("shard").alias("shards"))
-    judged = model.surprise(wanted).select("gram", F.col("surprise").cast("float").alias("surprise"), F.explode("shards").alias("shard"))
+    judged = model.probability(stored(wanted, "wanted-grams")).select("gram", (-F.log("p")).cast("float").alias("surprise"), F.explode("shards").alias("shard"))
     tables = judged.groupBy("shard").agg(F.collect_list(F.struct("gram", "surprise")).alias("t")).select("shard", F.col("t.gram").alias("grams"), F.col("t.surprise").alias("surprises"))
     texts = rows.mapInPandas(packed, f"shard long, lang string, ids array<{id_type}>, held_out array<boolean>, ends array<long>, texts binary")
     nothing = lambda kind: F.array().cast(f"array<{kind}>")
@@ -197,7 +202,8 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     given = F.coalesce("lang", F.lit(ANY)).alias("lang")
     text = F.coalesce("text", F.lit("")).alias("text")
     held_out = (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out")
-    trusted = trusted.select(F.explode(F.array_distinct(F.array(given, F.lit(ANY)))).alias("lang"), text).select("lang", "text", held_out)
+    trusted = stored(trusted.select(given, text), "trusted-text")
+    trusted = trusted.select(F.explode(F.array_distinct(F.array("lang", F.lit(ANY)))).alias("lang"), "text").select("lang", "text", held_out)
     model = Model(trusted.where("not held_out").select("lang", "text"))
     # A language's own model needs both counts and held-out documents.
     langs = trusted.where("text != ''").groupBy("lang").agg(F.count_distinct("held_out").alias("parts"))
@@ -221,7 +227,8 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``lang, text`` of the documents that ``labels(doc_id, quality)`` call good."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    # Stored, so that Spark knows its size and moves the texts only where it is too large to send around.
+    good = stored(labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct(), "trusted-ids")
     return docs.select("doc_id", "lang", "text").join(good, "doc_id", "left_semi").select("lang", "text")
 
 

@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token ids, with everything but the text kept beside them."""
+    """Each document's ``token_ids`` and ``n_tokens``, in place of the text and of any columns of these names."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
     coded = bpe.encode(docs.select(F.struct("*").alias("doc")), ranks, F.col("doc.text"), "token_ids")
     beside = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("text", "token_ids", "n_tokens")]
