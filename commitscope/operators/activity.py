@@ -180,11 +180,6 @@ def merge_daily_aggregates(running: DataFrame | None, batch: DataFrame) -> DataF
     )
 
 
-def month_label(date: Column) -> Column:
-    """Three-letter English month label (``Jan`` ... ``Dec``) of a date."""
-    return F.date_format(date, "MMM")
-
-
 def yearly_language_activity(accepted: DataFrame, languages: DataFrame, keep=None) -> DataFrame:
     """``year, lang, bytes, per_lang`` per UTC year and language (counts combined per repository first)."""
     counts = commits_per_repo(accepted, F.year("date"), "year")

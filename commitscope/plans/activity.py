@@ -45,16 +45,11 @@ def read_shard_range(spark: SparkSession, root: str, first: int = 0, last: int =
     return shards.shard_range(_lines(spark, root), first, last)
 
 
-PARSED = "repo_name string, seconds bigint, reason string, value string"
-
-
-def _stored_parse(lines: DataFrame, keys: str) -> DataFrame:
-    """Each line's ``keys`` and parse, written once; the text is kept for rejected lines only."""
+def _parsed(lines: DataFrame, keys: str) -> DataFrame:
+    """Each line's ``keys`` and parse; the text is kept for rejected lines only."""
     names = [key.split()[0] for key in keys.split(", ")]
-    narrow = I.fence(I.parse_commits(lines, carry=("value",), keys=names)).select(
-        *names, "repo_name", "seconds", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
-    )
-    return write_and_read(narrow, fresh_dir(lines.sparkSession, "parsed_commits"), f"{keys}, {PARSED}")
+    text = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return I.fence(I.parse_commits(lines, carry=("value",), keys=names)).select(*names, "repo_name", "seconds", "reason", text)
 
 
 def extract_commits(
@@ -62,48 +57,59 @@ def extract_commits(
 ) -> DataFrame:
     """Reduce the raw export to the narrow commits table, rejected lines kept apart.
 
-    Writes ``<out>/commits`` (Parquet, partitioned by month for pruning) and
-    ``<out>/quarantine``; with ``pairs`` also ``<out>/epoch_pairs`` text.  The raw
-    lines are parsed once, to a narrow table that all outputs are written from.
-    A rerun after a stop writes the outputs that are missing.  Returns the stored
-    commits table.
+    Writes ``<out>/lines`` (Parquet), where ``table=commits`` holds accepted lines,
+    partitioned by month for pruning, and ``table=quarantine`` the others; with ``pairs``
+    also ``<out>/epoch_pairs`` text.  Lines are parsed, shuffled and written once, and
+    both tables appear together.  A rerun after a stop writes what is missing.  Returns
+    the stored commits table.
     """
     base = out or fresh_dir(spark, "extract_commits")
-    return _write_extract(_stored_parse(_lines(spark, root), "shard string, line_no bigint"), base, pairs)
+    return _write_extract(_parsed(_lines(spark, root), "shard string, line_no bigint"), base, pairs)
 
 
 def extract_shard_files(spark: SparkSession, folder: str, out: str | None = None, pairs: bool = False) -> DataFrame:
-    """:func:`extract_commits` over a folder of raw JSON shard files, lines numbered within their file."""
+    """:func:`extract_commits` over a folder of raw JSON shard files, lines numbered within their file.
+
+    Numbering needs every line's place first, so the parse is stored in between.
+    """
     use_utc(spark)
-    base = out or fresh_dir(spark, "extract_shard_files")
-    parsed = _stored_parse(shards.read_shard_files(spark, folder), "shard string, block bigint, row bigint")
-    return _write_extract(shards.number_lines(parsed), base, pairs)
+    base, keys = out or fresh_dir(spark, "extract_shard_files"), "shard string, block bigint, row bigint"
+    parsed = _parsed(shards.read_shard_files(spark, folder), keys)
+    schema = f"{keys}, repo_name string, seconds bigint, reason string, value string"
+    return _write_extract(shards.number_lines(write_and_read(parsed, fresh_dir(spark, "parsed_commits"), schema)), base, pairs)
 
 
 def _write_extract(parsed: DataFrame, base: str, pairs: bool) -> DataFrame:
-    """Write the commits table, the quarantine table and, if asked for, pair text under ``base``."""
-    accepted = parsed.where(F.col("reason").isNull())
+    """Write the commits and quarantine tables and, if asked for, pair text under ``base``."""
     date = utc_day(F.col("seconds"))
-    table = accepted.select(
-        "shard", "line_no", "repo_name", F.timestamp_seconds("seconds").alias("ts"), date.alias("date"),
-        F.trunc(date, "month").alias("month"),
+    lines = parsed.select(
+        "shard", "line_no", "repo_name", F.timestamp_seconds("seconds").alias("ts"), date.alias("date"), "reason", "value",
+        F.when(F.col("reason").isNull(), "commits").otherwise("quarantine").alias("table"),
+        F.when(F.col("reason").isNull(), F.trunc(date, "month")).alias("month"),
     )
     # Rebalance by month: adaptive execution cuts each month into pieces of
     # the advisory size (and merges small ones), so a month becomes a few
     # well-sized files however large it is, not one file per task.
-    write_once(table.hint("rebalance", "month"), f"{base}/commits", partition_by=("month",))
-    rejected = parsed.where(F.col("reason").isNotNull()).select("shard", "line_no", "reason", "value")
-    write_once(rejected.hint("rebalance"), f"{base}/quarantine")
+    write_once(lines.hint("rebalance", "table", "month"), f"{base}/lines", partition_by=("table", "month"))
+    commits = stored_commits(parsed.sparkSession, base)
     if pairs:
-        write_text(I.epoch_pair_lines(accepted), f"{base}/epoch_pairs")
-    return stored_commits(parsed.sparkSession, base)
+        write_text(I.epoch_pair_lines(commits.withColumn("seconds", F.unix_seconds("ts"))), f"{base}/epoch_pairs")
+    return commits
+
+
+def _stored_lines(spark: SparkSession, base: str, table: str) -> DataFrame:
+    schema = f"{schemas.COMMITS}, reason string, value string, table string, month date"
+    return spark.read.schema(schema).parquet(f"{base}/lines").where(F.col("table") == table)
 
 
 def stored_commits(spark: SparkSession, base: str) -> DataFrame:
     """The commits table that :func:`extract_commits` wrote under ``base``."""
-    return spark.read.schema(f"{schemas.COMMITS}, month date").parquet(f"{base}/commits").select(
-        "shard", "line_no", "repo_name", "ts", "date"
-    )
+    return _stored_lines(spark, base, "commits").select("shard", "line_no", "repo_name", "ts", "date")
+
+
+def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines that :func:`extract_commits` rejected, each with its ``reason`` and text."""
+    return _stored_lines(spark, base, "quarantine").select("shard", "line_no", "reason", "value")
 
 
 def commits_with_language(spark: SparkSession, root: str) -> DataFrame:

@@ -169,7 +169,7 @@ def last_commit_share(latest: DataFrame, languages: DataFrame) -> DataFrame:
 def publish_trend_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Extract the commits once and publish every monthly language report from the stored commits.
 
-    Writes ``<out>/extract`` (commits and quarantine) and one CSV folder for
+    Writes ``<out>/extract`` (accepted and rejected lines) and one CSV folder for
     each report, none of which may exist yet.  Returns all reports' rows:
     ``report, date, lang, bytes, per_lang, total, percents``.
     """

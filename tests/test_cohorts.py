@@ -58,7 +58,7 @@ def test_line_numbers_do_not_depend_on_splits(spark, scratch_dir):
             out = f"{scratch_dir}/out-{size}"
             rows = activity.extract_shard_files(spark, folder, out).select("shard", "line_no").collect()
             assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
-            assert spark.read.parquet(f"{out}/quarantine").where("line_no = 1").count() == 2
+            assert activity.quarantined_lines(spark, out).where("line_no = 1").count() == 2
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 

@@ -138,11 +138,25 @@ def test_extract_rerun_leaves_no_duplicates(spark, sf001, scratch_dir):
     first = sorted(activity.extract_commits(spark, sf001, out=out).collect())
     second = sorted(activity.extract_commits(spark, sf001, out=out, pairs=True).collect())
     assert first == second and len(first) > 0
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = activity.quarantined_lines(spark, out)
     lines = spark.read.parquet(f"{sf001}/commit_lines.parquet").count()
     assert quarantine.count() + len(first) == lines
+    assert quarantine.where("reason is null or value is null").count() == 0
     pairs = spark.read.text(f"{out}/epoch_pairs")
-    assert pairs.count() == len(first)
+    assert sorted(r.value for r in pairs.collect()) == sorted(
+        f"({r.repo_name},{int(r.seconds)})" for r in activity.stored_commits(spark, out).select("repo_name", F.unix_seconds("ts").alias("seconds")).collect()
+    )
+
+
+def test_extract_without_rejected_or_any_lines(spark, scratch_dir):
+    from commitscope.plans import activity
+
+    line = '{"repo_name": ["a/b"], "committer": {"date": {"seconds": "1480000000"}}}'
+    for name, rows in (("sound", [("s", 1, line)]), ("none", [])):
+        spark.createDataFrame(rows, "shard string, line_no long, value string").write.parquet(f"{scratch_dir}/{name}/commit_lines.parquet")
+        out = f"{scratch_dir}/{name}/out"
+        assert [r.repo_name for r in activity.extract_commits(spark, f"{scratch_dir}/{name}", out=out).collect()] == ["a/b"][: len(rows)]
+        assert activity.quarantined_lines(spark, out).count() == 0
 
 
 def test_fold_with_a_late_shard_that_sorts_earlier(spark, sf001, scratch_dir):
@@ -166,14 +180,14 @@ def test_fold_with_a_late_shard_that_sorts_earlier(spark, sf001, scratch_dir):
 
 
 def test_published_reports_equal_the_single_jobs(spark, sf001, scratch_dir):
-    from commitscope.plans import reports
+    from commitscope.plans import activity, reports
 
     rows = reports.publish_trend_reports(spark, sf001, out=f"{scratch_dir}/published")
     for name in ("monthly_language_share", "monthly_first_language_share", "last_commit_language_share", "selected_language_share"):
         got = rows.where(F.col("report") == name).drop("report").collect()
         assert sorted(map(tuple, got)) == sorted(map(tuple, getattr(reports, name)(spark, sf001).collect()))
     stored = reports.reports_from_commits(
-        spark.read.parquet(f"{scratch_dir}/published/extract/commits"), spark.read.parquet(f"{sf001}/repo_languages.parquet")
+        activity.stored_commits(spark, f"{scratch_dir}/published/extract"), spark.read.parquet(f"{sf001}/repo_languages.parquet")
     )
     assert all("from_json" not in r._jdf.queryExecution().executedPlan().toString() for r in stored.values())
 
