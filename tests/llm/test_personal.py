@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.ml.functions import array_to_vector
+
 from commitscope.llm import personal
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -82,3 +84,16 @@ def test_odd_rows_and_redaction(spark):
     assert {r.doc_id: (r.text, r.spans) for r in clean.collect()} == {1: ("Write to [email], please", "r"), 2: (None, "r"), 3: ("", "r")}
     assert personal.redacted("ab1234cd", "card:2:6,phone:4:7") == "ab[card]d"
     assert personal.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_trees_learn_from_every_labelled_span(spark):
+    # Made-up forms that differ in one number; which ones are confirmed changes with every fifth.
+    rows = spark.range(30 * 1000).selectExpr("id % 30 as size").selectExpr("size", "'phone' as kind", "transform(sequence(1, 24), i -> float(if(i = 5, size, 0))) as form")
+    one = "array(named_struct('kind', kind, 'start', 0, 'end', 1, 'form', form))"
+    none = "array_remove(" + one + ", " + one + "[0])"
+    confirmed = "size div 5 % 2 = 1"
+    scanned = rows.selectExpr("form", f"if({confirmed}, {none}, {one}) as loose", f"if({confirmed}, {one}, {none}) as lessons")
+    trees, _ = personal._trained(scanned)
+    forms = rows.distinct().selectExpr("size", "kind", "form", f"double({confirmed}) as label", f"pmod(xxhash64(form, kind), {personal.HELD_OUT}) = 0 as held_out")
+    judged = trees.transform(forms.where("not held_out").withColumn("form", array_to_vector("form")))
+    assert judged.count() > 20 and judged.where("prediction != label").count() == 0
