@@ -179,6 +179,38 @@ def test_fold_with_a_late_shard_that_sorts_earlier(spark, sf001, scratch_dir):
     assert resumed == sorted(activity.fold_daily_batches(spark, sf001).collect())
 
 
+def test_fold_takes_as_many_jobs_for_many_shards_and_keeps_every_round(spark, scratch_dir):
+    from commitscope.plans import activity
+
+    def folder(name, shards):
+        line = '{"repo_name": ["a/b"], "committer": {"date": {"seconds": "%d"}}}'
+        rows = [(f"s{k:03d}", 1, line % (1480000000 + k % 3 * 86400)) for k in shards]
+        spark.createDataFrame(rows, "shard string, line_no long, value string").write.parquet(f"{scratch_dir}/{name}/commit_lines.parquet")
+        languages = spark.createDataFrame([("a/b", [("Java", "5")])], "repo_name string, language array<struct<name: string, bytes: string>>")
+        languages.write.parquet(f"{scratch_dir}/{name}/repo_languages.parquet")
+        return f"{scratch_dir}/{name}"
+
+    def jobs(name, shards, out):
+        root = folder(name, shards)
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            rows = activity.fold_daily_batches(spark, root, out=out).collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sum(r.per_lang for r in rows) == len(shards) and sum(r.bytes for r in rows) == 5 * len(shards)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    out = f"{scratch_dir}/fold"
+    assert jobs("many", range(1, 41), out) <= jobs("few", range(1, 4), f"{scratch_dir}/other") + 3
+    jobs("more", range(1, 61), out)
+    for last in (1, 2, 30, 40, 41, 60):
+        counts = sorted(r.per_lang for r in activity.daily_activity_after(spark, out, f"s{last:03d}").collect())
+        assert counts == sorted(n for n in (len([k for k in range(1, last + 1) if k % 3 == day]) for day in range(3)) if n)
+    jobs("late", range(0, 61), out)
+    jobs("gone", range(5, 50), out)
+    assert sum(r.per_lang for r in activity.daily_activity_after(spark, out, "s010").collect()) == 6
+
+
 def test_published_reports_equal_the_single_jobs(spark, sf001, scratch_dir):
     from commitscope.plans import activity, reports
 
