@@ -43,7 +43,7 @@ def repeated_bits(digests: DataFrame, bits: int) -> DataFrame:
     )
 
 
-def _is_set(bitmap: Column, position: Column) -> Column:
+def is_set(bitmap: Column, position: Column) -> Column:
     """Whether the bit is set; a missing bitmap has none."""
     byte = F.conv(F.hex(F.substring(bitmap, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     return F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), position % 8).cast("int")) != 0, F.lit(False))
@@ -57,7 +57,7 @@ def flag_possible_copies(rows: DataFrame, digests: DataFrame) -> DataFrame:
     for i, probe in enumerate(probes):
         side = bitmaps.select(F.col("bucket").alias(f"bucket{i}"), F.col("bitmap").alias(f"bitmap{i}"))
         rows = rows.join(side, F.bitmap_bucket_number(probe) == F.col(f"bucket{i}"), "left")
-    hits = [_is_set(F.col(f"bitmap{i}"), F.bitmap_bit_position(probe)) for i, probe in enumerate(probes)]
+    hits = [is_set(F.col(f"bitmap{i}"), F.bitmap_bit_position(probe)) for i, probe in enumerate(probes)]
     return rows.withColumn("maybe", reduce(Column.__and__, hits)).drop("bucket0", "bitmap0", "bucket1", "bitmap1")
 
 

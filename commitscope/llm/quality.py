@@ -5,10 +5,11 @@ trained on trusted documents, and one more on all trusted text.  Any character c
 one more symbol stands for a word that repeats the word before it.  The model is a set of
 count tables that grow with the trusted text and stay distributed.
 
-To judge documents, tasks gather the texts of a language in shards and list each shard's
-different n-grams.  These are joined with the count tables, which gives every n-gram its
-probability, and sent back to the shards that hold them.  So the text moves once, packed,
-and no task holds more of the model than its own texts use.
+To judge documents, every task gets the probabilities of the most frequent n-grams, up to
+``FREQUENT`` of them, and adds up what it finds there.  Only a text's other n-grams move:
+tasks gather them in shards, whose different n-grams are joined with the count tables and
+sent back with their probabilities.  So texts stay where they are, and no task holds more
+of the model than the frequent n-grams and those of one shard.
 
 A fifth of the trusted documents is held out of the counts.  Their scores set the limit of
 their language: the median plus eight times the distance from there to the 90 % quantile.
@@ -19,8 +20,6 @@ taken together with ``PRIOR`` symbols of its language's typical surprise, so tha
 short text needs strong evidence.  Documents whose language is not given, or has too
 little trusted text for a limit, are judged by all trusted text.  Documents without words,
 or in a language without any trusted text, are kept: nothing speaks against them.
-
-Documents are read twice and must come the same both times, as from stored tables.
 """
 
 from __future__ import annotations
@@ -34,6 +33,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from commitscope.llm.exact_dedup import MAX_FILTER_BITS, is_set
 from commitscope.llm.storage import stored
 
 ORDER = 4
@@ -44,10 +44,12 @@ PRIOR = 100
 FENCE, LEAST_MARGIN = 8, 0.2
 #: Stands for all trusted text, and for documents without a language.
 ANY = ""
-#: Characters of text in a shard.
-SHARD = 2**25
-#: N-grams that a task gathers before it drops repeated ones.
-GATHERED = 2**21
+#: N-grams whose probabilities every task gets.
+FREQUENT = 2**21
+#: Other n-grams in a shard, and documents in it.
+SHARD, SHARD_DOCS = 2**21, 2**16
+#: Bits per trusted document in the filter that goes before their join.
+FILTER_BITS = 16
 
 
 def marked(text: str | None) -> str:
@@ -98,6 +100,8 @@ class Model:
         self.own, self.left = {}, {}
         for order in range(ORDER, 0, -1):
             counts = stored(counts, f"counts-{order}")
+            if order == ORDER:
+                self.counts = counts
             off = counts.groupBy("lang").agg(*(F.greatest(F.lit(1), F.count_if(F.col("n") == k)).alias(f"n{k}") for k in range(1, 5)))
             y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
             amount = lambda k: F.greatest(F.lit(0.0), F.least(F.lit(float(k)), k - (k + 1) * y * F.col(f"n{k + 1}") / F.col(f"n{k}")))
@@ -129,69 +133,91 @@ class Model:
         p = F.coalesce("own", F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * F.col("shorter")
         return rows.withColumn("p", p).drop("own", "left", "ending", "context", "shorter")
 
+    def frequent(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Per language n-grams in order and the surprise of each: those counted most often, ``FREQUENT`` at most."""
+        digits = F.length(F.bin("n"))
+        total, least = 0, 65
+        for size, n in sorted(self.counts.groupBy(digits).count().collect(), reverse=True):
+            total += n
+            if total > FREQUENT:
+                break
+            least = size
+        found = self.probability(self.counts.where(digits >= least).select("lang", "gram")).select("lang", "gram", _surprise())
+        return {
+            lang: (rows["gram"].to_numpy(), rows["surprise"].to_numpy())
+            for lang, rows in found.toArrow().to_pandas().sort_values("gram").groupby("lang")
+        }
+
+
+def _surprise() -> Column:
+    return (-F.log("p")).cast("float").alias("surprise")
 
-def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, str, list[tuple]]]:
-    """``shard, lang, rows``: a task's rows of one language, numbered alike whenever they are read."""
-    waiting, sizes, number = defaultdict(list), defaultdict(int), TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            waiting[row.lang].append(row)
-            sizes[row.lang] += len(row.text)
-            if sizes[row.lang] >= SHARD or sum(sizes.values()) >= 2 * SHARD:
-                lang = max(sizes, key=sizes.get)
-                yield number, lang, waiting.pop(lang)
-                number += 1
-                del sizes[lang]
-    for lang, rows in waiting.items():
-        yield number, lang, rows
-        number += 1
+
+def _look_up(wanted: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted n-gram among the known ones, which are in order, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
 
 
 def _sums(rows: DataFrame, model: Model) -> DataFrame:
     """``id, lang, held_out, surprise, symbols`` for every row of ``id, lang, held_out, text``."""
+    frequent = rows.sparkSession.sparkContext.broadcast(model.frequent())
+
+    def shards(batches):
+        """A language's documents with what their frequent n-grams add up to, and their other n-grams."""
+        waiting, sizes, number = defaultdict(list), defaultdict(int), TaskContext.get().partitionId() << 32
+        nothing = np.empty(0, np.int64), np.empty(0, np.float32)
+
+        def shard(number, lang):
+            ids, held_out, surprise, symbols, others = zip(*waiting.pop(lang))
+            del sizes[lang]
+            return pd.DataFrame({
+                "shard": [number], "lang": [lang], "ids": [ids], "held_out": [held_out], "surprise": [surprise], "symbols": [symbols],
+                "ends": [np.cumsum([len(found) for found in others])], "others": [compress(np.concatenate(others).tobytes(), 1)],
+            })
+
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                found = grams(row.text)
+                known, surprise = frequent.value.get(row.lang, nothing)
+                at, there = _look_up(found, known)
+                others = found[~there]
+                waiting[row.lang].append((row.id, row.held_out, float(surprise[at[there]].sum(dtype=np.float64)), len(found), others))
+                sizes[row.lang] += len(others) + SHARD // SHARD_DOCS
+                if sizes[row.lang] >= SHARD or sum(sizes.values()) >= 2 * SHARD:
+                    yield shard(number, max(sizes, key=sizes.get))
+                    number += 1
+        for lang in list(waiting):
+            yield shard(number, lang)
+            number += 1
 
     def different(batches):
-        for shard, lang, texts in _shards(batches):
-            found, size = [np.empty(0, np.int64)], 0
-            for row in texts:
-                found.append(grams(row.text))
-                size += len(found[-1])
-                if size > GATHERED:
-                    found = [np.unique(np.concatenate(found))]
-                    size = len(found[0]) // 2
-            yield pd.DataFrame({"lang": lang, "gram": np.unique(np.concatenate(found)), "shard": shard})
-
-    def packed(batches):
-        for shard, lang, texts in _shards(batches):
-            data = [row.text.encode("utf-8", "replace") for row in texts]
-            yield pd.DataFrame({
-                "shard": [shard], "lang": [lang], "ids": [[row.id for row in texts]], "held_out": [[row.held_out for row in texts]],
-                "ends": [np.cumsum([len(text) for text in data])], "texts": [compress(b"".join(data), 1)],
-            })
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                yield pd.DataFrame({"lang": row.lang, "gram": np.unique(np.frombuffer(decompress(row.others), np.int64)), "shard": row.shard})
 
-    def score(batches):
+    def add(batches):
         for batch in batches:
             for row in batch.itertuples(index=False):
                 order = np.argsort(row.grams)
-                known, surprise, texts = row.grams[order], row.surprises[order], decompress(row.texts)
-                sums, sizes = [], []
-                for start, end in zip([0, *row.ends], row.ends):
-                    found = grams(texts[start:end].decode("utf-8"))
-                    at = np.searchsorted(known, found)
-                    if len(found) and (at.max() == len(known) or (known[at] != found).any()):
-                        raise ValueError("the documents were not the same when they were read again")
-                    sums.append(float(surprise[at].sum(dtype=np.float64)))
-                    sizes.append(len(found))
-                yield pd.DataFrame({"id": pd.Series(list(row.ids), dtype=object), "lang": row.lang, "held_out": row.held_out, "surprise": sums, "symbols": sizes})
+                others = np.frombuffer(decompress(row.others), np.int64)
+                at, _ = _look_up(others, row.grams[order])
+                more = row.surprises[order][at].astype(np.float64) if len(others) else np.empty(0)
+                sums = [known + float(more[start:end].sum()) for known, start, end in zip(row.surprise, [0, *row.ends], row.ends)]
+                yield pd.DataFrame({"id": pd.Series(list(row.ids), dtype=object), "lang": row.lang, "held_out": row.held_out, "surprise": sums, "symbols": row.symbols})
 
     id_type = rows.schema["id"].dataType.simpleString()
-    wanted = rows.mapInPandas(different, "lang string, gram long, shard long").groupBy("lang", "gram").agg(F.collect_list("shard").alias("shards"))
-    judged = model.probability(stored(wanted, "wanted-grams")).select("gram", (-F.log("p")).cast("float").alias("surprise"), F.explode("shards").alias("shard"))
+    packed = f"shard long, lang string, ids array<{id_type}>, held_out array<boolean>, surprise array<double>, symbols array<long>, ends array<long>, others binary"
+    docs = stored(rows.mapInPandas(shards, packed), "document-shards")
+    wanted = docs.select("shard", "lang", "others").mapInPandas(different, "lang string, gram long, shard long")
+    wanted = stored(wanted.groupBy("lang", "gram").agg(F.collect_list("shard").alias("shards")), "wanted-grams")
+    judged = model.probability(wanted).select("gram", _surprise(), F.explode("shards").alias("shard"))
     tables = judged.groupBy("shard").agg(F.collect_list(F.struct("gram", "surprise")).alias("t")).select("shard", F.col("t.gram").alias("grams"), F.col("t.surprise").alias("surprises"))
-    texts = rows.mapInPandas(packed, f"shard long, lang string, ids array<{id_type}>, held_out array<boolean>, ends array<long>, texts binary")
     nothing = lambda kind: F.array().cast(f"array<{kind}>")
-    both = texts.join(tables, "shard", "left").withColumns({"grams": F.coalesce("grams", nothing("long")), "surprises": F.coalesce("surprises", nothing("float"))})
-    return both.mapInPandas(score, f"id {id_type}, lang string, held_out boolean, surprise double, symbols long")
+    both = docs.join(tables, "shard", "left").withColumns({"grams": F.coalesce("grams", nothing("long")), "surprises": F.coalesce("surprises", nothing("float"))})
+    return both.mapInPandas(add, f"id {id_type}, lang string, held_out boolean, surprise double, symbols long")
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -227,9 +253,15 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``lang, text`` of the documents that ``labels(doc_id, quality)`` call good."""
-    # Stored, so that Spark knows its size and moves the texts only where it is too large to send around.
     good = stored(labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct(), "trusted-ids")
-    return docs.select("doc_id", "lang", "text").join(good, "doc_id", "left_semi").select("lang", "text")
+    # A filter of the ids' hashes goes first, so that a join too large for a broadcast moves few other texts.
+    bits = min(MAX_FILTER_BITS, FILTER_BITS * max(1024, good.count()))
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(bits)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = good.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    docs = docs.select("doc_id", "lang", "text")
+    likely = docs.join(F.broadcast(bitmaps), bucket == F.col("bucket")).where(is_set(F.col("bitmap"), bit)).select(docs.columns)
+    return likely.join(good, "doc_id", "left_semi").select("lang", "text")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

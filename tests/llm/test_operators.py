@@ -171,6 +171,26 @@ def test_model_equals_plain_kneser_ney(spark):
         assert r.symbols == symbols and r.surprise == pytest.approx(surprise, rel=1e-5)
 
 
+def test_trusted_documents_are_those_called_good(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "'en' as lang", "cast(id as string) as text")
+    docs = docs.unionByName(spark.createDataFrame([(7, None, "again"), (None, "en", "none")], "doc_id long, lang string, text string"))
+    labels = spark.range(3000).selectExpr("cast(if(id = 5, null, id) as int) as doc_id", "if(id % 10 < 1 or id = 7, 1, 0) as quality")
+    trusted = quality.trusted_documents(docs, labels)
+    assert sorted(r.text for r in trusted.collect()) == sorted([*map(str, range(0, 3000, 10)), "7", "again"])
+
+
+def test_only_rare_ngrams_move_and_sums_stay_the_same(spark, monkeypatch):
+    trusted = spark.createDataFrame([("x", "the old house by the river"), ("x", "the old man"), ("y", "ein altes Haus")], "lang string, text string")
+    texts = [("x", "the old river"), ("y", "the old house"), ("x", "zzz 北京"), ("x", ""), ("y", "ein Haus")]
+    rows = spark.createDataFrame([(i, lang, False, text) for i, (lang, text) in enumerate(texts)], "id long, lang string, held_out boolean, text string")
+    model, sums = quality.Model(trusted), []
+    for most in (12, 1000):
+        monkeypatch.setattr(quality, "FREQUENT", most)
+        assert sum(len(known) for known, _ in model.frequent().values()) <= most
+        sums.append({r.id: r.surprise for r in quality._sums(rows, model).collect()})
+    assert sums[0] == pytest.approx(sums[1])
+
+
 def test_poor_text_is_told_from_good(spark):
     good = [f"The {a} {b} walked over to the old house by the {c}." for a in ("big", "small", "young", "tired")
             for b in ("dog", "man", "girl", "horse", "teacher") for c in ("river", "hill", "road", "forest", "lake")]
