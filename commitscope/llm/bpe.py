@@ -1,10 +1,11 @@
 """Byte-level BPE encoding by a lazily determinised transducer, and streaming decoding.
 
 A token sequence is the encoding of its bytes exactly when every two neighbours in it
-are, so an encoder needs to remember only where the tokens still open began and what
-stood before them.  ``Transducer`` reads a text byte by byte and keeps every such
+are, so an encoder needs to remember only where the tokens still open began and which
+token stood before each.  ``Transducer`` reads a text byte by byte and keeps every such
 reading alive until the following bytes rule it out, which takes no more bytes than
-the longest token has.  Tokens that all live readings share are emitted at once.
+the longest token has.  Each state names the token that ends there if the text does, so
+the encoding is read off from the last state backwards, token by token.
 States and their transitions are made when first needed and then looked up.
 
 Texts are cut by the split pattern of the vocabulary first, each piece encoded for
@@ -19,14 +20,16 @@ import codecs
 import gc
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import getitem
 
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from commitscope.llm.pieces import SPACE, PieceCache, chunks
+from commitscope.llm.pieces import LONG, SPACE, chunks
 
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -41,14 +44,27 @@ def read_ranks(lines: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines.splitlines())}
 
 
-class Transducer:
-    """Merges compiled to a trie of tokens; states over it are made on demand.
+class State(dict):
+    """The next state for each byte met so far.
 
-    A state is a tuple of live readings ``(trie node, tokens)``, where ``tokens[0]`` is
-    the last token emitted.  The first reading is the encoding of the bytes so far, at
-    node 0; in the others a token is still open.
+    ``readings`` are the live ones, each ``(trie node, token before it)``.  The first is the
+    encoding of the bytes so far, at node 0 and after ``token``; in the others a token is
+    still open.
     """
 
+    __slots__ = ("readings", "token", "advance")
+
+    def __init__(self, readings: tuple[tuple[int, int], ...], advance: Callable[[State, int], State]):
+        self.readings, self.token, self.advance = readings, readings[0][1], advance
+
+    def __missing__(self, byte: int) -> State:
+        found = self[byte] = self.advance(self, byte)
+        return found
+
+
+class Transducer:
+    """Merges compiled to a trie of tokens; states over it are made on demand."""
+
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
@@ -62,6 +78,8 @@ class Transducer:
             if len(parts) <= 2:  # any other token can't come out of merges
                 self._insert(token, rank)
         self.edges: tuple[dict, dict] = {}, {}
+        self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
+        self.states: dict[tuple, State] = {}
         self._forget()
 
     def _merge(self, token: bytes, below: int) -> list[bytes]:
@@ -106,55 +124,47 @@ class Transducer:
         return True
 
     def _forget(self) -> None:
-        start = ((0, (NOTHING,)),)
-        self.states, self.numbers = [start], {start: 0}
-        self.next: dict[int, int] = {}
-        self.emits: dict[int, tuple[int, ...]] = {}
+        for state in self.states.values():
+            state.clear()  # states point at each other, which would keep them in memory
+        start = ((0, NOTHING),)
+        self.start = State(start, self._advance)
+        self.states = {start: self.start}
         self.fits: dict[tuple[int, int], bool] = {}
 
-    def _advance(self, step: int) -> int:
-        """Make the transition ``step`` (state and byte): its next state and the tokens now certain."""
+    def _advance(self, state: State, byte: int) -> State:
+        """The state after one more byte."""
         children, token_at, fits = self.children, self.token_at, self.fits
-        byte, whole, still_open = step & 255, None, []
-        for node, tokens in self.states[step >> 8]:
+        whole, still_open = None, []
+        for node, before in state.readings:
             child = children[node].get(byte)
             if child is None:
                 continue
             if whole is None and token_at[child] is not None:
-                pair = tokens[-1], token_at[child]
+                pair = before, token_at[child]
                 if pair not in fits:
                     fits[pair] = self._may_follow(*pair)
                 if fits[pair]:
-                    whole = 0, (*tokens, pair[1])
+                    whole = 0, pair[1]
             if children[child]:
-                still_open.append((child, tokens))
-        readings, shared = (whole, *still_open), 0
-        for column in zip(*(tokens for _, tokens in readings)):
-            if column.count(column[0]) < len(column):
-                break
-            shared += 1
-        if shared > 1:
-            self.emits[step] = whole[1][1:shared]
-            readings = tuple((node, tokens[shared - 1 :]) for node, tokens in readings)
-        state = self.next[step] = self.numbers.setdefault(readings, len(self.states))
-        if state == len(self.states):
-            self.states.append(readings)
-        return state
+                still_open.append((child, before))
+        readings = (whole, *still_open)
+        found = self.states.get(readings)
+        if found is None:
+            found = self.states[readings] = State(readings, self._advance)
+        return found
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.states) > MAX_STATES:
             self._forget()
-        state, ids = 0, []
-        for byte in piece:
-            step = state << 8 | byte
-            state = self.next.get(step)
-            if state is None:
-                state = self._advance(step)
-            if step in self.emits:
-                ids += self.emits[step]
-        return [*ids, *self.states[state][0][1][1:]]
+        path, sizes, end, ids = list(accumulate(piece, getitem, initial=self.start)), self.sizes, len(piece), []
+        while end:
+            token = path[end].token
+            ids.append(token)
+            end -= sizes[token]
+        ids.reverse()
+        return ids
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Text as it becomes complete; bytes of an unfinished character wait for the next block."""
@@ -164,26 +174,47 @@ class Transducer:
         yield decoder.decode(b"", final=True)
 
 
+class Known(dict):
+    """Packed ids of chunks, worked out when first asked for; long chunks are not kept.
+
+    ``before`` holds chunks met earlier, which are taken over when they come again.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], before: dict[str, bytes]):
+        self.encode, self.before = encode, before
+
+    def __missing__(self, chunk: str) -> bytes:
+        found = self.before.get(chunk)
+        if found is None:
+            found = self.encode(chunk)
+        if len(chunk) <= LONG:
+            self[chunk] = found
+        return found
+
+
 class TextCoder:
-    """Encodes whole texts to packed ids, remembering the pieces it has met."""
+    """Encodes whole texts to packed ids, remembering the chunks it has met."""
 
     def __init__(self, ranks: str, split: str = SPLIT):
         self.transducer, self.split = Transducer(read_ranks(ranks)), regex.compile(split)
-        self.cache = PieceCache(lambda missing: map(self._encode_chunk, missing), MAX_CHUNKS)
+        self.known = Known(self._encode_chunk, {})
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        pieces = [chunk] if chunk.lstrip(" ").isalpha() else self.split.findall(chunk)
+        if chunk.lstrip(" ").isalpha():
+            return array("I", self.transducer.encode(chunk.encode())).tobytes()
         ids = array("I")
-        for piece in pieces:
+        for piece in self.split.findall(chunk):
             ids.extend(self.transducer.encode(piece.encode()))
         return ids.tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as unsigned 32-bit integers; null and empty texts have none."""
+        if len(self.known) > MAX_CHUNKS:
+            self.known = Known(self._encode_chunk, dict(self.known))
         collecting = gc.isenabled()
-        gc.disable()  # states are many, live long and hold no cycles: searching them is wasted
+        gc.disable()  # states are many and live long: searching them is wasted
         try:
-            return self.cache.joined(chunks(text or ""))
+            return b"".join(map(self.known.__getitem__, chunks(text or "")))
         finally:
             if collecting:
                 gc.enable()

@@ -1,6 +1,7 @@
 """Text helpers of the corpus operators against plain definitions, on texts made up here."""
 
 import os
+import random
 
 import pytest
 import tiktoken
@@ -22,6 +23,15 @@ def test_encoding_equals_plain_merges_and_decodes_back():
         assert coder.decode(packed) == (text or "")
 
 
+def test_new_words_need_few_new_states():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)) as file:
+        coder = bpe.TextCoder(file.read())
+    pick, parts = random.Random(1), "the and ing tion er on re th en at ou ly st ha".split()
+    words = ["".join(pick.choices(parts, k=5)) for _ in range(3000)]
+    coder.encode(" ".join(words))
+    assert len(coder.transducer.states) < 3 * len(words)
+
+
 @pytest.mark.parametrize("values", [[1], [0, 0, 5], [7, 7, 90, 4000], list(range(3, 9000, 41))])
 def test_boundaries_read_back(values):
     marks = token_files.EliasFano.of(values)
