@@ -21,12 +21,13 @@ import gc
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import accumulate
 from operator import getitem
+from weakref import WeakKeyDictionary
 
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from commitscope.llm.pieces import LONG, SPACE, chunks
@@ -36,7 +37,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 MAX_STATES = 220_000
 MAX_CHUNKS = 150_000
 DECODE_BLOCK = 65_536
-NOTHING = -1
+NOTHING = 2**32 - 1
 
 
 def read_ranks(lines: str) -> dict[bytes, int]:
@@ -47,15 +48,15 @@ def read_ranks(lines: str) -> dict[bytes, int]:
 class State(dict):
     """The next state for each byte met so far.
 
-    ``readings`` are the live ones, each ``(trie node, token before it)``.  The first is the
-    encoding of the bytes so far, at node 0 and after ``token``; in the others a token is
-    still open.
+    ``readings`` are the live ones, each a trie node and, in the lower 32 bits, the token
+    before it.  The first is the encoding of the bytes so far, at node 0 and after
+    ``token``; in the others a token is still open.
     """
 
     __slots__ = ("readings", "token", "advance")
 
-    def __init__(self, readings: tuple[tuple[int, int], ...], advance: Callable[[State, int], State]):
-        self.readings, self.token, self.advance = readings, readings[0][1], advance
+    def __init__(self, readings: tuple[int, ...], advance: Callable[[State, int], State]):
+        self.readings, self.token, self.advance = readings, readings[0], advance
 
     def __missing__(self, byte: int) -> State:
         found = self[byte] = self.advance(self, byte)
@@ -79,7 +80,7 @@ class Transducer:
                 self._insert(token, rank)
         self.edges: tuple[dict, dict] = {}, {}
         self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
-        self.states: dict[tuple, State] = {}
+        self.states: dict[tuple[int, ...], State] = {}
         self._forget()
 
     def _merge(self, token: bytes, below: int) -> list[bytes]:
@@ -126,27 +127,28 @@ class Transducer:
     def _forget(self) -> None:
         for state in self.states.values():
             state.clear()  # states point at each other, which would keep them in memory
-        start = ((0, NOTHING),)
+        start = (NOTHING,)
         self.start = State(start, self._advance)
         self.states = {start: self.start}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
 
     def _advance(self, state: State, byte: int) -> State:
         """The state after one more byte."""
         children, token_at, fits = self.children, self.token_at, self.fits
         whole, still_open = None, []
-        for node, before in state.readings:
-            child = children[node].get(byte)
+        for reading in state.readings:
+            child = children[reading >> 32].get(byte)
             if child is None:
                 continue
-            if whole is None and token_at[child] is not None:
-                pair = before, token_at[child]
+            before, token = reading & NOTHING, token_at[child]
+            if whole is None and token is not None:
+                pair = before << 32 | token
                 if pair not in fits:
-                    fits[pair] = self._may_follow(*pair)
+                    fits[pair] = self._may_follow(before, token)
                 if fits[pair]:
-                    whole = 0, pair[1]
+                    whole = token
             if children[child]:
-                still_open.append((child, before))
+                still_open.append(child << 32 | before)
         readings = (whole, *still_open)
         found = self.states.get(readings)
         if found is None:
@@ -223,10 +225,18 @@ class TextCoder:
         return "".join(self.transducer.decode(memoryview(packed).cast("I")))
 
 
-@lru_cache(maxsize=2)
-def _coder(ranks: str) -> TextCoder:
-    """One coder for each Python worker and vocabulary."""
-    return TextCoder(ranks)
+_coders: WeakKeyDictionary[Broadcast, TextCoder] = WeakKeyDictionary()
+
+
+def _coder(ranks: Broadcast) -> TextCoder:
+    """One coder for each Python worker and broadcast vocabulary.
+
+    It goes when the worker drops the vocabulary for tasks that don't need it, so that
+    later steps have its memory.
+    """
+    if ranks not in _coders:
+        _coders[ranks] = TextCoder(ranks.value)
+    return _coders[ranks]
 
 
 def _broadcast_ranks(spark: SparkSession, ranks_path: str):
@@ -240,7 +250,7 @@ def encode(docs: DataFrame, ranks_path: str, text: Column, name: str = "ids") ->
 
     @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([_coder(ranks.value).encode(t) for t in texts], dtype=object)
+        return pd.Series([_coder(ranks).encode(t) for t in texts], dtype=object)
 
     return docs.withColumn(name, of(text))
 
@@ -251,7 +261,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: Column, name: str = "decoded")
 
     @F.pandas_udf("string")
     def of(packed: pd.Series) -> pd.Series:
-        return pd.Series([_coder(ranks.value).decode(i) for i in packed], dtype=object)
+        return pd.Series([_coder(ranks).decode(i) for i in packed], dtype=object)
 
     return docs.withColumn(name, of(ids))
 
@@ -262,7 +272,7 @@ def round_trip(docs: DataFrame, ranks_path: str, text: Column, name: str = "code
 
     @F.pandas_udf("ids binary, decoded string")
     def of(texts: pd.Series) -> pd.DataFrame:
-        coder = _coder(ranks.value)
+        coder = _coder(ranks)
         packed = [coder.encode(t) for t in texts]
         return pd.DataFrame({"ids": packed, "decoded": list(map(coder.decode, packed))})
 

@@ -3,14 +3,17 @@
 The documents are made up here: sentences from a few words, with copies, missing and odd rows.
 """
 
+import gc
 import hashlib
 import os
 import random
 import re
 
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from commitscope.llm import bpe, decontamination, simhash
@@ -96,3 +99,15 @@ def test_fingerprint_equals_its_definition(text):
     hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
     want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
     assert simhash.fingerprint(text, 3) & (2**64 - 1) == want
+
+
+def test_workers_keep_no_encoder_for_later_steps(spark):
+    def count(batches):
+        for _ in batches:
+            gc.collect()
+            yield pd.DataFrame({"n": [sum(type(x) is bpe.TextCoder for x in gc.get_objects())]})
+
+    texts = spark.range(400).selectExpr("concat('text ', id) as text").repartition(4)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
+    assert len(bpe.encode(texts, ranks, F.col("text")).collect()) == 400
+    assert {r.n for r in texts.mapInPandas(count, "n long").collect()} == {0}
