@@ -261,7 +261,8 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     bitmaps = good.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
     docs = docs.select("doc_id", "lang", "text")
     likely = docs.join(F.broadcast(bitmaps), bucket == F.col("bucket")).where(is_set(F.col("bitmap"), bit)).select(docs.columns)
-    return likely.join(good, "doc_id", "left_semi").select("lang", "text")
+    # The ids are distinct, so an inner join keeps each row once; Spark would move a semi join before the filter.
+    return likely.join(good, "doc_id").select("lang", "text")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

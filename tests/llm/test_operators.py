@@ -177,6 +177,9 @@ def test_trusted_documents_are_those_called_good(spark):
     labels = spark.range(3000).selectExpr("cast(if(id = 5, null, id) as int) as doc_id", "if(id % 10 < 1 or id = 7, 1, 0) as quality")
     trusted = quality.trusted_documents(docs, labels)
     assert sorted(r.text for r in trusted.collect()) == sorted([*map(str, range(0, 3000, 10)), "7", "again"])
+    # The filter comes before the join with the ids, which moves the texts.
+    ids, bits = [line for line in trusted._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert "bucket" in bits and "bucket" not in ids
 
 
 def test_only_rare_ngrams_move_and_sums_stay_the_same(spark, monkeypatch):
